@@ -97,12 +97,12 @@ def horizon_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipments.horizon_demand(_valid(spark, data_dir, "sales_plan"), FIRST_DAY, DAY_COUNT)
 
 
-def weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the weekly job stores for the plan week starting 2024-12-26."""
     return forecast.weekly_forecast(_valid(spark, data_dir, "sale"), PLAN_DAY)
 
 
-def shipment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the daily job computes for deliveries from 2024-12-26 (three days of cover)."""
     return shipments.shipment_plan(
         _valid(spark, data_dir, "sales_plan"), latest.kept_snapshots(_t(spark, data_dir, "remain")),
@@ -322,3 +322,31 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.learned_forecast(_valid(spark, data_dir, "sale"), "2024-12-19")
+
+
+def ingest_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows the sale feed load keeps (the stored sale table read as a raw feed)."""
+    from shelfplan.plans.ingest import split_sales_feed
+
+    clean, _ = split_sales_feed(_t(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
+                                _t(spark, data_dir, "branch"))
+    return clean
+
+
+def ingest_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows the snapshot feed load keeps (the stored remain table read as a raw feed)."""
+    from shelfplan.plans.ingest import split_stock_feed
+
+    clean, _ = split_stock_feed(_t(spark, data_dir, "remain"), _t(spark, data_dir, "product"),
+                                _t(spark, data_dir, "branch"))
+    return clean
+
+
+LAST_RUN = _dt.datetime(2024, 12, 25, 20, 0, tzinfo=_dt.timezone.utc)
+
+
+def incremental_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-of-2024-12-26 rows for pairs whose history was loaded after 2024-12-25 20:00 UTC."""
+    from shelfplan.plans.jobs import incremental_forecast
+
+    return incremental_forecast(_t(spark, data_dir, "sale"), PLAN_DAY, LAST_RUN)
