@@ -313,3 +313,55 @@ def plan_coverage_gaps(valid_sale: DataFrame, valid_plan: DataFrame, product: Da
     )
     unshippable = planned.join(shippable, "product_id", "left_anti").withColumn("gap", F.lit("unshippable"))
     return unplanned.unionByName(unshippable).select(*PAIR, "gap")
+
+
+def stock_reconciliation(kept_snapshots: DataFrame, valid_sale: DataFrame, valid_load: DataFrame, product: DataFrame,
+                         box_type: DataFrame, start: object, end: object, lead_days: int = 1) -> DataFrame:
+    """Units shipped to each store against the receipts its stock counts imply, to estimate loss.
+
+    Per pair, the span runs from its first to its last kept snapshot within
+    ``start``..``end``; implied receipts over the span are
+    last_count - first_count + units sold after the first snapshot through the
+    last.  Shipments count when they arrive in the span, ``lead_days`` after
+    their shipment date, in units of the product's box.  Per store:
+    pairs reconciled, units shipped, receipts implied, loss_units = shipped
+    minus implied (positive when goods went missing), and loss_share =
+    loss_units / shipped_units (null when nothing was shipped).
+    """
+    first, last = parse_date(start), parse_date(end)
+    snaps = kept_snapshots.where(_between("remain_date", first, last))
+    spans = snaps.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("remain_date").alias("_from"), F.min_by("remain_count", "remain_date").alias("_from_count"),
+        F.max("remain_date").alias("_to"), F.max_by("remain_count", "remain_date").alias("_to_count"),
+    ).where(F.col("_n") >= 2)
+    sales = valid_sale.where(_between("sale_date", first, last)).select(
+        *PAIR, F.col("sale_date").alias("_day"), _units().alias("_sold"), F.lit(None).cast("long").alias("_ship")
+    )
+    loads = _with_capacity(valid_load, product, box_type, "inner").where(F.col("count_of_units").isNotNull())
+    arrivals = loads.select(
+        *PAIR, F.date_add(F.col("load_plan_date"), int(lead_days)).alias("_day"),
+        F.lit(None).cast("long").alias("_sold"), _shipped_units().alias("_ship"),
+    ).where(_between("_day", first, last))
+    flows = sales.unionByName(arrivals).join(spans.select(*PAIR, "_from", "_to"), PAIR, "inner")
+    in_span = flows.where((F.col("_day") > F.col("_from")) & (F.col("_day") <= F.col("_to")))
+    moved = in_span.groupBy(*PAIR).agg(
+        F.coalesce(F.sum("_sold"), F.lit(0).cast("long")).alias("_sold"),
+        F.coalesce(F.sum("_ship"), F.lit(0).cast("long")).alias("_ship"),
+    )
+    per_pair = spans.join(moved, PAIR, "left").select(
+        *PAIR,
+        F.coalesce(F.col("_ship"), F.lit(0).cast("long")).alias("_ship"),
+        (F.col("_to_count").cast("long") - F.col("_from_count").cast("long")
+         + F.coalesce(F.col("_sold"), F.lit(0).cast("long"))).alias("_implied"),
+    )
+    per_branch = per_pair.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("_ship").cast("long").alias("shipped_units"),
+        F.sum("_implied").cast("long").alias("implied_receipts"),
+    )
+    loss = F.col("shipped_units") - F.col("implied_receipts")
+    return per_branch.select(
+        "branch_id", "pairs", "shipped_units", "implied_receipts", loss.alias("loss_units"),
+        F.when(F.col("shipped_units") != 0, loss / F.col("shipped_units")).alias("loss_share"),
+    )

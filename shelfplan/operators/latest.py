@@ -26,9 +26,15 @@ def latest_rows(df: DataFrame, key: Sequence[str], version: str, count: str) ->
     return df.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def valid_rows(df: DataFrame, table: str) -> DataFrame:
-    """Valid rows of fact ``table`` (sale, remain, sales_plan or load_plan)."""
+def valid_rows(df: DataFrame, table: str, keep: Sequence[str] | None = None) -> DataFrame:
+    """Valid rows of fact ``table`` (sale, remain, sales_plan or load_plan).
+
+    With ``keep``, only the key, load time, count and the ``keep`` columns are
+    read, so a query that does not show the other columns does not scan them.
+    """
     key, version, count = FACTS[table]
+    if keep is not None:
+        df = df.select(*key, version, count, *[c for c in keep if c not in set(key) | {version, count}])
     return latest_rows(df, key, version, count)
 
 

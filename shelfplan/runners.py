@@ -44,8 +44,9 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _valid(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return latest.valid_rows(_t(spark, data_dir, name), name)
+def _valid(spark: SparkSession, data_dir: str, name: str, full: bool = False) -> DataFrame:
+    """Valid rows; unless ``full``, only key, load time and count are read."""
+    return latest.valid_rows(_t(spark, data_dir, name), name, keep=None if full else ())
 
 
 def busiest_product(sale: DataFrame) -> int:
@@ -55,7 +56,7 @@ def busiest_product(sale: DataFrame) -> int:
 
 
 def weekday_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.weekday_sales_stats(_valid(spark, data_dir, "sale"))
+    return stats.weekday_sales_stats(_valid(spark, data_dir, "sale", full=True))
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def product_packaging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.named_sales(_valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
+    return dimensions.named_sales(_valid(spark, data_dir, "sale", full=True), _t(spark, data_dir, "product"),
                                   _t(spark, data_dir, "branch"))
 
 
@@ -114,7 +115,7 @@ def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = _t(spark, data_dir, "sale")
     return reports.actual_vs_forecast(
-        latest.valid_sale(sale), _valid(spark, data_dir, "sales_plan"), _t(spark, data_dir, "product"),
+        latest.valid_sale(sale), _valid(spark, data_dir, "sales_plan", full=True), _t(spark, data_dir, "product"),
         _t(spark, data_dir, "branch"), busiest_product(sale),
     )
 
@@ -129,11 +130,11 @@ def stock_forecast_shipment_report(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def latest_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir, "sales_plan")
+    return _valid(spark, data_dir, "sales_plan", full=True)
 
 
 def latest_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir, "load_plan")
+    return _valid(spark, data_dir, "load_plan", full=True)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +298,7 @@ def implied_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_stock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stock.negative_stock_audit(_valid(spark, data_dir, "remain"))
+    return stock.negative_stock_audit(_valid(spark, data_dir, "remain", full=True))
 
 
 def multi_day_shipment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,3 +351,12 @@ def incremental_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFram
     from shelfplan.plans.jobs import incremental_forecast
 
     return incremental_forecast(_t(spark, data_dir, "sale"), PLAN_DAY, LAST_RUN)
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss per store over the stored shipment period, 2024-12-16 to 2024-12-29."""
+    return analytics.stock_reconciliation(
+        latest.kept_snapshots(_t(spark, data_dir, "remain")), _valid(spark, data_dir, "sale"),
+        _valid(spark, data_dir, "load_plan"), _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"),
+        "2024-12-16", LAST_HISTORY_DAY,
+    )
