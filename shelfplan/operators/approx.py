@@ -6,7 +6,7 @@ or product is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import iso_weekday
@@ -37,11 +37,13 @@ def approx_sales_quantiles(valid_sale: DataFrame, accuracy: int = QUANTILE_ACCUR
 def top_products_by_share(valid_sale: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Products whose units are at least ``min_share`` of all units, with their units.
 
-    Product totals are exact (one grouped sum with partial aggregation; the
-    number of products is bounded by the catalogue), so the estimate carries
-    no error; the grand total is one scalar aggregate.
+    Product totals are exact (one grouped sum with partial aggregation), so
+    the estimate carries no error.  The grand total is summed over the
+    per-product rows, whose number is bounded by the catalogue (plus retired
+    ids), not by the sales.
     """
     per_product = valid_sale.groupBy("product_id").agg(F.sum(F.col("sale_count").cast("long")).alias("_u"))
-    total = valid_sale.agg(F.sum(F.col("sale_count").cast("long")).alias("t")).first()["t"] or 0
-    heavy = per_product.where(F.col("_u") >= F.lit(float(min_share) * float(total)))
+    total = F.sum("_u").over(Window.partitionBy())
+    shares = per_product.withColumn("_t", total)
+    heavy = shares.where(F.col("_u") >= F.lit(float(min_share)) * F.col("_t"))
     return heavy.select("product_id", F.col("_u").cast("double").alias("units_estimate"))

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_SIZES: dict[int, int] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``dim`` if it has at most ``max_rows`` rows."""
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    """Hint a broadcast of ``dim`` if it has at most ``max_rows`` rows.
+
+    The count stops at ``max_rows + 1`` and is remembered per query plan, so
+    a dimension used by several joins is counted once.
+    """
+    plan = dim.semanticHash()
+    if plan not in _SIZES:
+        _SIZES[plan] = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if _SIZES[plan] <= max_rows else dim
 
 
 def product_packaging(product: DataFrame, box_type: DataFrame) -> DataFrame:

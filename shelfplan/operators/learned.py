@@ -35,10 +35,10 @@ FEATURES = ("base", "median", "mean0", "recent")
 
 
 def candidate_blends() -> list[tuple[float, ...]]:
-    """Weight grids over the features (sums of quarters to 1) times a scale."""
-    steps = [0.0, 0.25, 0.5, 0.75, 1.0]
+    """Weight grids over the features (halves summing to 1) times a scale."""
+    steps = [0.0, 0.5, 1.0]
     weights = [w for w in itertools.product(steps, repeat=len(FEATURES)) if abs(sum(w) - 1.0) < 1e-9]
-    return [w + (scale,) for w in weights for scale in (0.8, 0.9, 1.0, 1.1)]
+    return [w + (scale,) for w in weights for scale in (0.8, 0.9, 1.0)]
 
 
 def _week_features(valid_sale: DataFrame, week_starts: list[_dt.date], with_actuals: bool) -> DataFrame:

@@ -34,10 +34,25 @@ def check_schema(found: StructType, declared: StructType, what: str = "table") -
         raise SchemaMismatch(f"{what}: stored columns {have} differ from declared {want}")
 
 
+# Paths whose stored schema was already checked in this process, with the
+# modification time seen then; a rewritten file is checked again.
+_CHECKED: dict[tuple[str, str], int] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType, what: str = "table") -> DataFrame:
     """Read Parquet at ``path`` with ``schema`` after checking the stored schema."""
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, what)
+    key = (path, schema.json())
+    stamp = _modified(spark, path)
+    if _CHECKED.get(key) != stamp:
+        check_schema(spark.read.parquet(path).schema, schema, what)
+        _CHECKED[key] = stamp
     return spark.read.schema(schema).parquet(path)
 
 
