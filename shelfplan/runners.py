@@ -360,3 +360,82 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         _valid(spark, data_dir, "load_plan"), _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"),
         "2024-12-16", LAST_HISTORY_DAY,
     )
+
+
+def busiest_pair(sale: DataFrame) -> tuple[int, int]:
+    """The product and store with the most stored sale rows (smallest ids on a tie)."""
+    row = sale.groupBy("product_id", "branch_id").count().orderBy(
+        F.col("count").desc(), "product_id", "branch_id").first()
+    return int(row["product_id"]), int(row["branch_id"])
+
+
+def filter_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sale rows of the product with the most rows."""
+    from shelfplan.operators.filters import filter_product as keep_product
+
+    sale = _t(spark, data_dir, "sale")
+    return keep_product(sale, busiest_product(sale))
+
+
+def filter_nonzero_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sale rows with a known, non-zero count."""
+    from shelfplan.operators.filters import filter_nonzero_sales as keep_nonzero
+
+    return keep_nonzero(_t(spark, data_dir, "sale"))
+
+
+def filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored sale rows of the busiest product and store, any weekday."""
+    from shelfplan.operators.filters import filter_scope as keep_scope
+
+    sale = _t(spark, data_dir, "sale")
+    product_id, branch_id = busiest_pair(sale)
+    return keep_scope(sale, product_id, branch_id, None)
+
+
+def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored plan rows dated 2024-12-26 to 2024-12-28, given in the compact date spelling."""
+    from shelfplan.operators.filters import filter_date_range as keep_dates
+
+    return keep_dates(_t(spark, data_dir, "sales_plan"), "sale_plan_date", "20241226", "20241228")
+
+
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan week from 2024-12-26 forecast from all earlier history, not only 35 days."""
+    return forecast.weekly_forecast(_valid(spark, data_dir, "sale"), PLAN_DAY, None)
+
+
+RUN_TIME = _dt.datetime(2024, 12, 25, 21, 0, tzinfo=_dt.timezone.utc)
+
+
+def _fresh_store(spark: SparkSession, label: str) -> str:
+    import uuid
+
+    from shelfplan.session import work_dir
+
+    return f"{work_dir(spark)}/stores/{label}-{uuid.uuid4().hex}"
+
+
+def write_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weekly forecast into a copy of the stored plans and read the table back."""
+    from shelfplan import schemas
+    from shelfplan.plans import jobs
+    from shelfplan.sources import store
+
+    path = _fresh_store(spark, "sales_plan")
+    store.seed_store(spark, _t(spark, data_dir, "sales_plan"), path, schemas.SALES_PLAN, "sale_plan_date")
+    jobs.weekly_forecast_job(spark, _t(spark, data_dir, "sale"), path, PLAN_DAY, run_time=RUN_TIME)
+    return jobs.read_plan_store(spark, path, "sales_plan")
+
+
+def write_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the day's shipments into a copy of the stored shipments and read the table back."""
+    from shelfplan import schemas
+    from shelfplan.plans import jobs
+    from shelfplan.sources import store
+
+    path = _fresh_store(spark, "load_plan")
+    store.seed_store(spark, _t(spark, data_dir, "load_plan"), path, schemas.LOAD_PLAN, "load_plan_date")
+    tables = {n: _t(spark, data_dir, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
+    jobs.daily_shipment_job(spark, tables, path, FIRST_DAY, DAY_COUNT, run_time=RUN_TIME)
+    return jobs.read_plan_store(spark, path, "load_plan")
