@@ -39,20 +39,27 @@ def round_to_boxes(df: DataFrame, need_col: str, capacity_col: str, out_col: str
 
 def shipment_plan(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_sale: DataFrame, product: DataFrame,
                   box_type: DataFrame, first_day: object, day_count: int = 3, product_id: int | None = None,
-                  branch_id: int | None = None, lead_days: int = 1) -> DataFrame:
+                  branch_id: int | None = None, lead_days: int = 1, stock: DataFrame | None = None) -> DataFrame:
     """Boxes to ship per pair for the delivery covering ``day_count`` days from ``first_day``.
 
     Stock is taken at the end of ``first_day - 1``; the shipment is dated
     ``first_day - lead_days``.  Returns the load_plan columns plus
     demand_count, stock_count and need_count.
+
+    ``stock`` (product_id, branch_id, stock_count at the end of
+    ``first_day - 1``) may be passed in, for example from the running stock
+    estimate that the streaming job keeps; otherwise it is computed from the
+    snapshots and the full sale history.
     """
     first, _ = plan_days(first_day, day_count)
     as_of = first - _dt.timedelta(days=1)
     load_date = first - _dt.timedelta(days=int(lead_days))
     demand = horizon_demand(filter_scope(valid_plan, product_id, branch_id), first, day_count)
-    stock = stock_on_hand(
-        filter_scope(kept_snapshots, product_id, branch_id), filter_scope(valid_sale, product_id, branch_id), as_of
-    ).select(*PAIR, "stock_count")
+    if stock is None:
+        stock = stock_on_hand(
+            filter_scope(kept_snapshots, product_id, branch_id), filter_scope(valid_sale, product_id, branch_id), as_of
+        )
+    stock = stock.select(*PAIR, "stock_count")
     capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
     joined = demand.join(stock, PAIR, "left").join(capacity, "product_id", "inner")
     stock_count = F.coalesce(F.col("stock_count"), F.lit(0).cast("long"))
