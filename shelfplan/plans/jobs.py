@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from shelfplan import schemas
 from shelfplan.functions.dates import instant_lit, parse_date, plan_days
 from shelfplan.operators import forecast, latest, shipments
-from shelfplan.operators.filters import filter_scope
 from shelfplan.sources import store
 
 
@@ -125,7 +124,3 @@ def compact_plan_store(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_plan_store(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = schemas.SCHEMAS[table]
     return store.read_store(spark, path, schema, schemas.FACTS[table][0][-1])
-
-
-def scoped(df: DataFrame, product_id: int | None, branch_id: int | None) -> DataFrame:
-    return filter_scope(df, product_id, branch_id)

@@ -1,12 +1,9 @@
 """Box rounding, case by case, and its properties."""
 
-import datetime as dt
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from shelfplan.operators.shipments import round_to_boxes
 
