@@ -117,21 +117,39 @@ def _prediction(blend: tuple[float, ...]) -> Column:
     return F.greatest(F.lit(0.0), mix * float(scale))
 
 
-def fit_blend(valid_sale: DataFrame, first_plan_day: _dt.date, train_weeks: int = TRAIN_WEEKS) -> tuple[float, ...]:
-    """The blend with the smallest absolute error over the weeks before the plan day."""
-    weeks = [first_plan_day - _dt.timedelta(days=7 * k) for k in range(train_weeks, 0, -1)]
-    train = _week_features(valid_sale.where(F.col("sale_date") < F.lit(first_plan_day)), weeks, with_actuals=True)
+def _best_blend(train: DataFrame) -> tuple[float, ...]:
+    """The candidate blend with the smallest total absolute error on ``train``."""
     blends = candidate_blends()
     errors = train.agg(*[F.sum(F.abs(_prediction(b) - F.col("actual"))).alias(f"e{j}") for j, b in enumerate(blends)])
-    row = errors.first()
+    row = errors.first()  # one row of len(blends) sums
     scores = [row[f"e{j}"] if row[f"e{j}"] is not None else float("inf") for j in range(len(blends))]
     return blends[min(range(len(blends)), key=scores.__getitem__)]
 
 
-def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple[float, ...] | None = None) -> DataFrame:
-    """Predicted daily units for the seven days from ``first_plan_day``; fitted if no blend is given."""
+def fit_blend(valid_sale: DataFrame, first_plan_day: _dt.date, train_weeks: int = TRAIN_WEEKS) -> tuple[float, ...]:
+    """The blend with the smallest absolute error over the weeks before the plan day."""
+    weeks = [first_plan_day - _dt.timedelta(days=7 * k) for k in range(train_weeks, 0, -1)]
+    train = _week_features(valid_sale.where(F.col("sale_date") < F.lit(first_plan_day)), weeks, with_actuals=True)
+    return _best_blend(train)
+
+
+def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple[float, ...] | None = None,
+                     train_weeks: int = TRAIN_WEEKS) -> DataFrame:
+    """Predicted daily units for the seven days from ``first_plan_day``; fitted if no blend is given.
+
+    Features of the training weeks and of the plan week come out of one pass
+    over the history, which is staged in the shared work folder; fitting and
+    predicting then read that copy.
+    """
+    from shelfplan.sources.store import stage
+
     day = parse_date(first_plan_day)
     history = valid_sale.where(F.col("sale_date") < F.lit(day))
-    chosen = blend or fit_blend(history, day)
-    features = _week_features(history, [day], with_actuals=False)
-    return features.select(*PAIR, "sale_plan_date", _prediction(chosen).alias("predicted_count"))
+    if blend is not None:
+        features = _week_features(history, [day], with_actuals=False)
+        return features.select(*PAIR, "sale_plan_date", _prediction(blend).alias("predicted_count"))
+    weeks = [day - _dt.timedelta(days=7 * k) for k in range(train_weeks, -1, -1)]
+    features = stage(_week_features(history, weeks, with_actuals=True), valid_sale.sparkSession, "learned-features")
+    chosen = _best_blend(features.where(F.col("week") < F.lit(day)))
+    target = features.where(F.col("week") == F.lit(day))
+    return target.select(*PAIR, "sale_plan_date", _prediction(chosen).alias("predicted_count"))
