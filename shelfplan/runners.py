@@ -49,7 +49,7 @@ def _valid(spark: SparkSession, data_dir: str, name: str, full: bool = False) ->
     return latest.valid_rows(_t(spark, data_dir, name), name, keep=None if full else ())
 
 
-def busiest_product(sale: DataFrame) -> int:
+def _busiest_product(sale: DataFrame) -> int:
     """The product with the most stored sale rows (smallest id on a tie)."""
     row = sale.groupBy("product_id").count().orderBy(F.col("count").desc(), "product_id").first()
     return int(row["product_id"])
@@ -116,7 +116,7 @@ def actual_vs_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = _t(spark, data_dir, "sale")
     return reports.actual_vs_forecast(
         latest.valid_sale(sale), _valid(spark, data_dir, "sales_plan", full=True), _t(spark, data_dir, "product"),
-        _t(spark, data_dir, "branch"), busiest_product(sale),
+        _t(spark, data_dir, "branch"), _busiest_product(sale),
     )
 
 
@@ -125,7 +125,7 @@ def stock_forecast_shipment_report(spark: SparkSession, data_dir: str) -> DataFr
     return reports.stock_forecast_shipment(
         _valid(spark, data_dir, "remain"), _valid(spark, data_dir, "sales_plan"), _valid(spark, data_dir, "load_plan"),
         _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"), _t(spark, data_dir, "branch"),
-        busiest_product(sale), FIRST_DAY, DAY_COUNT,
+        _busiest_product(sale), FIRST_DAY, DAY_COUNT,
     )
 
 
@@ -362,7 +362,7 @@ def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def busiest_pair(sale: DataFrame) -> tuple[int, int]:
+def _busiest_pair(sale: DataFrame) -> tuple[int, int]:
     """The product and store with the most stored sale rows (smallest ids on a tie)."""
     row = sale.groupBy("product_id", "branch_id").count().orderBy(
         F.col("count").desc(), "product_id", "branch_id").first()
@@ -374,7 +374,7 @@ def filter_product(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfplan.operators.filters import filter_product as keep_product
 
     sale = _t(spark, data_dir, "sale")
-    return keep_product(sale, busiest_product(sale))
+    return keep_product(sale, _busiest_product(sale))
 
 
 def filter_nonzero_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +389,7 @@ def filter_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfplan.operators.filters import filter_scope as keep_scope
 
     sale = _t(spark, data_dir, "sale")
-    product_id, branch_id = busiest_pair(sale)
+    product_id, branch_id = _busiest_pair(sale)
     return keep_scope(sale, product_id, branch_id, None)
 
 

@@ -10,7 +10,7 @@ BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNe
 
 RUNNERS = {
     name: fn for name, fn in inspect.getmembers(runners, inspect.isfunction)
-    if fn.__module__ == runners.__name__ and not name.startswith("_") and name != "busiest_product"
+    if fn.__module__ == runners.__name__ and not name.startswith("_")
 }
 
 

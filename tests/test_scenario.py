@@ -117,3 +117,19 @@ def test_stock_forecast_shipment_report(spark, t):
     assert (kinds.count("closing_stock"), kinds.count("planned_load"), kinds.count("predicted_sale")) == (4, 2, 6)
     order = [(r["branch"], r["comment"]) for r in rows]
     assert order == sorted(order)
+
+
+def test_scoped_shipment_equals_filtered_full_run(spark, data_dirs):
+    from shelfplan.sources.tables import read_table
+
+    folder = data_dirs["sf0.01"]
+    t = {n: read_table(spark, folder, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
+    args = (latest.valid_sales_plan(t["sales_plan"]), latest.kept_snapshots(t["remain"]), latest.valid_sale(t["sale"]),
+            t["product"], t["box_type"], "2024-12-26", 3)
+    full = shipments.shipment_plan(*args)
+    pair = full.orderBy("product_id", "branch_id").first()
+    scoped = shipments.shipment_plan(*args, product_id=pair["product_id"], branch_id=pair["branch_id"])
+    filtered = full.where((full.product_id == pair["product_id"]) & (full.branch_id == pair["branch_id"]))
+    assert sorted(scoped.collect()) == sorted(filtered.collect())
+    by_product = shipments.shipment_plan(*args, product_id=pair["product_id"])
+    assert sorted(by_product.collect()) == sorted(full.where(full.product_id == pair["product_id"]).collect())
