@@ -43,8 +43,25 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet"):
+            return True
+    return False
+
+
 def read_store(spark: SparkSession, path: str, schema: StructType, date_col: str) -> DataFrame:
-    """Read a partitioned table with its declared schema, columns in declared order."""
+    """Read a partitioned table with its declared schema, columns in declared order.
+
+    A table that has never received a row reads as empty.
+    """
+    if not _has_data_files(spark, path):
+        return _empty(spark, schema)
     stored = spark.read.parquet(path).schema
     have = {f.name: f.dataType.simpleString() for f in stored.fields}
     want = {f.name: f.dataType.simpleString() for f in schema.fields}

@@ -174,3 +174,11 @@ def test_declared_schema_mismatch_fails(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "product")
+
+
+def test_first_run_with_no_rows_leaves_an_empty_table(spark, t, scratch_dir):
+    path = os.path.join(scratch_dir, "sales_plan")
+    jobs.weekly_forecast_job(spark, t["sale"].where("false"), path, S.PLAN_DAY, S.ANALYZE_DAY, run_time=RUN)
+    assert jobs.read_plan_store(spark, path, "sales_plan").count() == 0
+    jobs.weekly_forecast_job(spark, t["sale"], path, S.PLAN_DAY, S.ANALYZE_DAY, run_time=RUN)
+    assert jobs.read_plan_store(spark, path, "sales_plan").count() == 28
