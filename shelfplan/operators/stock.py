@@ -26,49 +26,80 @@ from shelfplan.functions.dates import parse_date
 PAIR = ["product_id", "branch_id"]
 
 
-def stock_events(kept_snapshots: DataFrame, valid_sale: DataFrame, through: _dt.date) -> DataFrame:
-    """Per pair, every snapshot and sale row up to ``through`` with the running state."""
-    snaps = kept_snapshots.where(F.col("remain_date") <= F.lit(through)).select(
+def stock_events(kept_snapshots: DataFrame, valid_sale: DataFrame, through: _dt.date,
+                 seed: DataFrame | None = None, seed_day: _dt.date | None = None,
+                 since: _dt.date | None = None) -> DataFrame:
+    """Per pair, every snapshot and sale row up to ``through`` with the running state.
+
+    With ``seed`` (product_id, branch_id, snapshot_date, open_count: the
+    unfloored stock at the end of ``seed_day``), only facts dated after
+    ``seed_day`` (or ``since``) are read and each pair starts from its seed row.
+    """
+    snaps = kept_snapshots.where(F.col("remain_date") <= F.lit(through))
+    sales = valid_sale.where(F.col("sale_date") <= F.lit(through))
+    if since is not None:
+        snaps = snaps.where(F.col("remain_date") >= F.lit(since))
+        sales = sales.where(F.col("sale_date") >= F.lit(since))
+    snaps = snaps.select(
         *PAIR, F.col("remain_date").alias("day"), F.lit(1).alias("_kind"),
-        F.col("remain_count").cast("long").alias("_snap"), F.lit(0).cast("long").alias("_units"),
+        F.col("remain_count").cast("long").alias("_snap"), F.col("remain_date").alias("_snap_day"),
+        F.lit(0).cast("long").alias("_units"),
     )
-    sales = valid_sale.where(F.col("sale_date") <= F.lit(through)).select(
+    sales = sales.select(
         *PAIR, F.col("sale_date").alias("day"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("_snap"), F.coalesce(F.col("sale_count").cast("long"), F.lit(0)).alias("_units"),
+        F.lit(None).cast("long").alias("_snap"), F.lit(None).cast("date").alias("_snap_day"),
+        F.coalesce(F.col("sale_count").cast("long"), F.lit(0)).alias("_units"),
     )
     events = snaps.unionByName(sales)
+    if seed is not None:
+        events = events.unionByName(seed.select(
+            *PAIR, F.lit(seed_day).alias("day"), F.lit(1).alias("_kind"),
+            F.col("open_count").cast("long").alias("_snap"), F.col("snapshot_date").alias("_snap_day"),
+            F.lit(0).cast("long").alias("_units"),
+        ))
     ordered = Window.partitionBy(*PAIR).orderBy("day", "_kind")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_snap = F.col("_kind") == 1
+    is_snap = (F.col("_kind") == 1) & F.col("_snap").isNotNull()
     with_sold = events.withColumn("_sold", F.sum("_units").over(running))
     state = with_sold.select(
         *PAIR, "day", "_kind", "_snap", "_sold",
-        F.last(F.when(is_snap, F.col("day")), ignorenulls=True).over(running).alias("snapshot_date"),
+        F.last(F.when(is_snap, F.col("_snap_day")), ignorenulls=True).over(running).alias("snapshot_date"),
         F.last(F.when(is_snap, F.col("_snap")), ignorenulls=True).over(running).alias("_snap_count"),
         F.last(F.when(is_snap, F.col("_sold")), ignorenulls=True).over(running).alias("_sold_at_snap"),
         F.lead("day").over(ordered).alias("_next_day"),
     )
-    return state.withColumn(
+    open_count = F.col("_snap_count") - (F.col("_sold") - F.col("_sold_at_snap"))
+    return state.withColumn("open_count", open_count).withColumn(
         "stock_count",
         F.when(F.col("snapshot_date").isNull(), F.lit(0).cast("long")).otherwise(
-            F.greatest(F.lit(0).cast("long"), F.col("_snap_count") - (F.col("_sold") - F.col("_sold_at_snap")))
+            F.greatest(F.lit(0).cast("long"), open_count)
         ),
     )
 
 
-def daily_stock(kept_snapshots: DataFrame, valid_sale: DataFrame, start: object, end: object) -> DataFrame:
-    """End-of-day stock for every day of ``start``..``end`` and every pair seen by then."""
+def daily_stock(kept_snapshots: DataFrame, valid_sale: DataFrame, start: object, end: object,
+                seed: DataFrame | None = None, with_open_count: bool = False) -> DataFrame:
+    """End-of-day stock for every day of ``start``..``end`` and every pair seen by then.
+
+    ``seed`` is the state at the end of ``start - 1`` (the rows of a stored
+    daily stock table for that day); with it, only facts dated ``start`` to
+    ``end`` are read.  ``with_open_count`` adds the unfloored stock, which is
+    what a later run needs as its seed.
+    """
     first, last = parse_date(start), parse_date(end)
     if last < first:
         raise ValueError(f"end {last} is before start {first}")
-    events = stock_events(kept_snapshots, valid_sale, last)
+    seed_day = first - _dt.timedelta(days=1)
+    events = stock_events(kept_snapshots, valid_sale, last, seed, seed_day, first if seed is not None else None)
     span_start = F.greatest(F.col("day"), F.lit(first))
     span_end = F.least(F.coalesce(F.date_sub(F.col("_next_day"), 1), F.lit(last)), F.lit(last))
     spans = events.where(span_start <= span_end)
     days = spans.select(
-        *PAIR, F.explode(F.sequence(span_start, span_end)).alias("stock_date"), "snapshot_date", "stock_count"
+        *PAIR, F.explode(F.sequence(span_start, span_end)).alias("stock_date"), "snapshot_date", "stock_count",
+        "open_count",
     )
-    return days.select(*PAIR, "stock_date", "snapshot_date", "stock_count")
+    columns = [*PAIR, "stock_date", "snapshot_date", "stock_count"] + (["open_count"] if with_open_count else [])
+    return days.select(*columns)
 
 
 def stock_on_hand(kept_snapshots: DataFrame, valid_sale: DataFrame, as_of: object) -> DataFrame:

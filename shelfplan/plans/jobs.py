@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfplan import schemas
 from shelfplan.functions.dates import instant_lit, parse_date, plan_days
 from shelfplan.operators import forecast, latest, shipments
+from shelfplan.operators.filters import filter_scope
 from shelfplan.sources import store
 
 
@@ -49,17 +50,25 @@ def weekly_forecast_job(spark: SparkSession, sale: DataFrame, plan_store: str, f
 
 def daily_shipment_job(spark: SparkSession, tables: dict[str, DataFrame], load_store: str, first_day: object,
                        day_count: int = 3, product_id: int | None = None, branch_id: int | None = None,
-                       lead_days: int = 1, run_time: object = None) -> DataFrame:
+                       lead_days: int = 1, run_time: object = None, stock_table: str | None = None) -> DataFrame:
     """Compute shipments and store them in the load_plan table at ``load_store``.
 
-    ``tables`` holds sale, remain, sales_plan, product and box_type.  Returns
-    the computed rows, with demand, stock and need, of this run.
+    ``tables`` holds sale, remain, sales_plan, product and box_type.  With
+    ``stock_table`` (a daily stock table kept by ``stock_job.daily_stock_job``
+    through ``first_day - 1``) the stock is read from it instead of being
+    rolled forward over the whole sale history.  Returns the computed rows,
+    with demand, stock and need, of this run.
     """
     first, _ = plan_days(first_day, day_count)
+    stock = None
+    if stock_table is not None:
+        from shelfplan.plans.stock_job import stored_stock
+
+        stock = filter_scope(stored_stock(spark, stock_table, first - _dt.timedelta(days=1)), product_id, branch_id)
     result = shipments.shipment_plan(
         latest.valid_sales_plan(tables["sales_plan"]), latest.kept_snapshots(tables["remain"]),
         latest.valid_sale(tables["sale"]), tables["product"], tables["box_type"], first, day_count,
-        product_id, branch_id, lead_days,
+        product_id, branch_id, lead_days, stock=stock,
     )
     staged = store.stage(result, spark, "shipments")
     stored = _stamp(staged.select("product_id", "branch_id", "load_plan_date", "load_plan_box_count"), run_time)

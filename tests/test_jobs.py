@@ -182,3 +182,32 @@ def test_first_run_with_no_rows_leaves_an_empty_table(spark, t, scratch_dir):
     assert jobs.read_plan_store(spark, path, "sales_plan").count() == 0
     jobs.weekly_forecast_job(spark, t["sale"], path, S.PLAN_DAY, S.ANALYZE_DAY, run_time=RUN)
     assert jobs.read_plan_store(spark, path, "sales_plan").count() == 28
+
+
+def test_daily_stock_table_continues_from_stored_state(spark, data_dirs, scratch_dir):
+    from shelfplan.operators import stock
+    from shelfplan.plans import stock_job
+
+    folder = data_dirs["odd"]
+    remain, sale = read_table(spark, folder, "remain"), read_table(spark, folder, "sale")
+    path = os.path.join(scratch_dir, "daily_stock")
+    stock_job.daily_stock_job(spark, remain, sale, path, "2024-12-01", "2024-12-10")
+    stock_job.daily_stock_job(spark, remain, sale, path, "2024-12-11", "2024-12-29")
+    stock_job.daily_stock_job(spark, remain, sale, path, "2024-12-20", "2024-12-29")
+    stored = store.read_store(spark, path, stock_job.DAILY_STOCK, "stock_date").drop("open_count")
+    full = stock.daily_stock(latest.kept_snapshots(remain), latest.valid_sale(sale), "2024-12-01", "2024-12-29")
+    assert rows_of(stored) == rows_of(full)
+
+
+def test_shipment_from_stock_table_equals_full_history(spark, data_dirs, scratch_dir):
+    from shelfplan.plans import stock_job
+
+    folder = data_dirs["sf0.01"]
+    t = {n: read_table(spark, folder, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
+    stock_path = os.path.join(scratch_dir, "daily_stock")
+    stock_job.daily_stock_job(spark, t["remain"], t["sale"], stock_path, "2024-12-20", "2024-12-22")
+    stock_job.daily_stock_job(spark, t["remain"], t["sale"], stock_path, "2024-12-23", "2024-12-25")
+    with_table = jobs.daily_shipment_job(spark, t, os.path.join(scratch_dir, "a"), "2024-12-26", 3, run_time=RUN,
+                                         stock_table=stock_path)
+    without = jobs.daily_shipment_job(spark, t, os.path.join(scratch_dir, "b"), "2024-12-26", 3, run_time=RUN)
+    assert rows_of(with_table) == rows_of(without)
