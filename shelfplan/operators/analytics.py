@@ -170,22 +170,39 @@ def date_bounds(df: DataFrame, column: str) -> tuple[_dt.date | None, _dt.date |
     return row["lo"], row["hi"]
 
 
-def forecast_accuracy(valid_plan: DataFrame, valid_sale: DataFrame, last_day: object) -> DataFrame:
-    """Stored forecast against actual sales per pair and Thursday plan week, up to ``last_day``."""
+def plan_vs_actual(valid_plan: DataFrame, valid_sale: DataFrame, last_day: object) -> DataFrame:
+    """Valid plan rows dated up to ``last_day`` with ``_plan`` and ``_actual`` units of the same pair and day.
+
+    Sales are first narrowed to the plan rows' date range (one small
+    aggregate), which reaches the scan; a missing or null sale counts 0.
+    """
     plans = valid_plan.where(F.col("sale_plan_date") <= F.lit(parse_date(last_day)))
     lo, hi = date_bounds(plans, "sale_plan_date")
     actual = valid_sale.select(*PAIR, F.col("sale_date").alias("sale_plan_date"), F.col("sale_count").alias("_act"))
     if lo is not None:
         actual = actual.where(F.col("sale_plan_date").between(F.lit(lo), F.lit(hi)))
     joined = plans.join(actual, PAIR + ["sale_plan_date"], "left")
-    act = F.coalesce(F.col("_act").cast("long"), F.lit(0).cast("long"))
-    plan = F.col("sale_plan_count").cast("long")
-    grouped = joined.groupBy(*PAIR, thursday_on_or_before(F.col("sale_plan_date")).alias("plan_week_start")).agg(
+    return joined.select(
+        *PAIR, "sale_plan_date", F.col("sale_plan_count").cast("long").alias("_plan"),
+        F.coalesce(F.col("_act").cast("long"), F.lit(0).cast("long")).alias("_actual"),
+    )
+
+
+def _error_aggregates():
+    plan, act = F.col("_plan"), F.col("_actual")
+    return [
         F.count(F.lit(1)).alias("plan_days"),
         F.sum(plan).alias("planned_units"),
         F.sum(act).alias("actual_units"),
         F.sum(F.abs(plan - act)).alias("abs_error"),
-    )
+    ]
+
+
+def forecast_accuracy(valid_plan: DataFrame, valid_sale: DataFrame, last_day: object) -> DataFrame:
+    """Stored forecast against actual sales per pair and Thursday plan week, up to ``last_day``."""
+    rows = plan_vs_actual(valid_plan, valid_sale, last_day)
+    week = thursday_on_or_before(F.col("sale_plan_date")).alias("plan_week_start")
+    grouped = rows.groupBy(*PAIR, week).agg(*_error_aggregates())
     return grouped.withColumn("bias", F.col("planned_units") - F.col("actual_units"))
 
 
@@ -365,3 +382,19 @@ def stock_reconciliation(kept_snapshots: DataFrame, valid_sale: DataFrame, valid
         "branch_id", "pairs", "shipped_units", "implied_receipts", loss.alias("loss_units"),
         F.when(F.col("shipped_units") != 0, loss / F.col("shipped_units")).alias("loss_share"),
     )
+
+
+def forecast_accuracy_by_weekday(valid_plan: DataFrame, valid_sale: DataFrame, last_day: object) -> DataFrame:
+    """Stored forecasts against actual sales per ISO weekday, to see which days the forecast misjudges.
+
+    Over valid plan rows dated up to ``last_day``: plan_days, planned_units,
+    actual_units (a missing or null sale counts 0), abs_error, bias =
+    planned - actual, and wape = abs_error / actual_units (null without sales).
+    """
+    rows = plan_vs_actual(valid_plan, valid_sale, last_day)
+    grouped = rows.groupBy(iso_weekday(F.col("sale_plan_date")).alias("dw")).agg(*_error_aggregates())
+    return grouped.select(
+        "dw", "plan_days", "planned_units", "actual_units", "abs_error",
+        (F.col("planned_units") - F.col("actual_units")).alias("bias"),
+        F.when(F.col("actual_units") != 0, F.col("abs_error") / F.col("actual_units")).alias("wape"),
+    )

@@ -439,3 +439,9 @@ def write_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {n: _t(spark, data_dir, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
     jobs.daily_shipment_job(spark, tables, path, FIRST_DAY, DAY_COUNT, run_time=RUN_TIME)
     return jobs.read_plan_store(spark, path, "load_plan")
+
+
+def forecast_accuracy_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the stored forecasts per ISO weekday, up to the last day of history."""
+    return analytics.forecast_accuracy_by_weekday(_valid(spark, data_dir, "sales_plan"),
+                                                  _valid(spark, data_dir, "sale"), LAST_HISTORY_DAY)
