@@ -135,3 +135,52 @@ def multi_day_schedule(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_s
         F.col("_r.demand").alias("demand_count"),
         F.col("_r.boxes").cast("int").alias("load_plan_box_count"),
     )
+
+
+def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
+                            valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
+                            day_count: int = 3) -> DataFrame:
+    """Stored shipments whose box count differs from a recomputation from stored plans and stock.
+
+    For a shipment dated d the delivery covers d + 1 .. d + ``day_count`` and
+    stock is taken at the end of d.  The recomputed count is NULL when the pair
+    has no plan row in that horizon or its box capacity is unknown, 0 when the
+    need is not positive, else the ceiling of need / capacity.  Stock for all
+    shipment dates comes from one daily stock pass over their date range, and
+    each plan row is spread to the shipment dates whose horizon holds it, so no
+    range join is needed.
+    """
+    from shelfplan.operators.analytics import date_bounds
+    from shelfplan.operators.stock import daily_stock
+
+    n = int(day_count)
+    if n < 1:
+        raise ValueError(f"day_count must be at least 1, got {day_count!r}")
+    lo, hi = date_bounds(valid_load, "load_plan_date")
+    loads = valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"))
+    if lo is None:
+        return loads.select(*PAIR, "load_plan_date", "stored_boxes", F.lit(None).cast("int").alias("recomputed_boxes"))
+    stock = daily_stock(kept_snapshots, valid_sale, lo, hi).select(
+        *PAIR, F.col("stock_date").alias("load_plan_date"), "stock_count"
+    )
+    plans = valid_plan.where(F.col("sale_plan_date").between(F.lit(lo + _dt.timedelta(days=1)),
+                                                            F.lit(hi + _dt.timedelta(days=n))))
+    first_ship = F.greatest(F.date_sub(F.col("sale_plan_date"), n), F.lit(lo))
+    last_ship = F.least(F.date_sub(F.col("sale_plan_date"), 1), F.lit(hi))
+    spread = plans.where(first_ship <= last_ship).select(
+        *PAIR, F.col("sale_plan_count").cast("long").alias("_p"),
+        F.explode(F.sequence(first_ship, last_ship)).alias("load_plan_date"),
+    )
+    demand = spread.groupBy(*PAIR, "load_plan_date").agg(F.sum("_p").alias("_demand"))
+    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    joined = (
+        loads.join(demand, PAIR + ["load_plan_date"], "left")
+        .join(stock, PAIR + ["load_plan_date"], "left")
+        .join(capacity, "product_id", "left")
+    )
+    need = F.col("_demand") - F.coalesce(F.col("stock_count"), F.lit(0).cast("long"))
+    recomputed = F.when(F.col("_demand").isNull() | F.col("count_of_units").isNull(), F.lit(None).cast("int")).otherwise(
+        boxes_for_need(need, F.col("count_of_units"), zero_need_is_surplus=True)
+    )
+    out = joined.select(*PAIR, "load_plan_date", "stored_boxes", recomputed.alias("recomputed_boxes"))
+    return out.where(F.col("recomputed_boxes").isNull() | (F.col("recomputed_boxes") != F.col("stored_boxes")))

@@ -445,3 +445,12 @@ def forecast_accuracy_by_weekday(spark: SparkSession, data_dir: str) -> DataFram
     """Error of the stored forecasts per ISO weekday, up to the last day of history."""
     return analytics.forecast_accuracy_by_weekday(_valid(spark, data_dir, "sales_plan"),
                                                   _valid(spark, data_dir, "sale"), LAST_HISTORY_DAY)
+
+
+def shipment_recompute_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shipments whose box count a recomputation (three days of cover) does not reproduce."""
+    return shipments.shipment_recompute_diff(
+        _valid(spark, data_dir, "load_plan"), _valid(spark, data_dir, "sales_plan"),
+        latest.kept_snapshots(_t(spark, data_dir, "remain")), _valid(spark, data_dir, "sale"),
+        _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"), 3,
+    )
