@@ -137,18 +137,18 @@ def multi_day_schedule(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_s
     )
 
 
-def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
-                            valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
-                            day_count: int = 3) -> DataFrame:
-    """Stored shipments whose box count differs from a recomputation from stored plans and stock.
+def _shipments_with_cover(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
+                          valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
+                          day_count: int) -> DataFrame | None:
+    """Valid shipments with the demand of the days they cover, stock at their date and box capacity.
 
     For a shipment dated d the delivery covers d + 1 .. d + ``day_count`` and
-    stock is taken at the end of d.  The recomputed count is NULL when the pair
-    has no plan row in that horizon or its box capacity is unknown, 0 when the
-    need is not positive, else the ceiling of need / capacity.  Stock for all
-    shipment dates comes from one daily stock pass over their date range, and
-    each plan row is spread to the shipment dates whose horizon holds it, so no
-    range join is needed.
+    stock is taken at the end of d.  Stock for all shipment dates comes from
+    one daily stock pass over their date range, and each plan row is spread to
+    the shipment dates whose horizon holds it, so no range join is needed.
+    Columns: the key, stored_boxes, _demand (NULL without a plan row in the
+    horizon), stock_count and count_of_units (NULL when unknown).  None when
+    there are no shipments.
     """
     from shelfplan.operators.analytics import date_bounds
     from shelfplan.operators.stock import daily_stock
@@ -157,9 +157,9 @@ def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_s
     if n < 1:
         raise ValueError(f"day_count must be at least 1, got {day_count!r}")
     lo, hi = date_bounds(valid_load, "load_plan_date")
-    loads = valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"))
     if lo is None:
-        return loads.select(*PAIR, "load_plan_date", "stored_boxes", F.lit(None).cast("int").alias("recomputed_boxes"))
+        return None
+    loads = valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"))
     stock = daily_stock(kept_snapshots, valid_sale, lo, hi).select(
         *PAIR, F.col("stock_date").alias("load_plan_date"), "stock_count"
     )
@@ -178,9 +178,50 @@ def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_s
         .join(stock, PAIR + ["load_plan_date"], "left")
         .join(capacity, "product_id", "left")
     )
-    need = F.col("_demand") - F.coalesce(F.col("stock_count"), F.lit(0).cast("long"))
+    return joined.withColumn("stock_count", F.coalesce(F.col("stock_count"), F.lit(0).cast("long")))
+
+
+def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
+                            valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
+                            day_count: int = 3) -> DataFrame:
+    """Stored shipments whose box count differs from a recomputation from stored plans and stock.
+
+    The recomputed count is NULL when the pair has no plan row in the horizon
+    or its box capacity is unknown, 0 when the need is not positive, else the
+    ceiling of need / capacity.
+    """
+    rows = _shipments_with_cover(valid_load, valid_plan, kept_snapshots, valid_sale, product, box_type, day_count)
+    if rows is None:
+        return valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"),
+                                 F.lit(None).cast("int").alias("recomputed_boxes"))
+    need = F.col("_demand") - F.col("stock_count")
     recomputed = F.when(F.col("_demand").isNull() | F.col("count_of_units").isNull(), F.lit(None).cast("int")).otherwise(
         boxes_for_need(need, F.col("count_of_units"), zero_need_is_surplus=True)
     )
-    out = joined.select(*PAIR, "load_plan_date", "stored_boxes", recomputed.alias("recomputed_boxes"))
+    out = rows.select(*PAIR, "load_plan_date", "stored_boxes", recomputed.alias("recomputed_boxes"))
     return out.where(F.col("recomputed_boxes").isNull() | (F.col("recomputed_boxes") != F.col("stored_boxes")))
+
+
+def shipment_fill_rate(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
+                       valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
+                       day_count: int = 3) -> DataFrame:
+    """Per store and shipment date, the share of the covered days' planned demand that stock plus the shipment meets.
+
+    Over stored shipments of products with a known capacity and a plan in the
+    horizon: demand_units, covered_units = sum over pairs of
+    min(demand, stock + boxes * capacity), short_units = demand - covered,
+    fill_rate = covered / demand (NULL when demand is 0).
+    """
+    rows = _shipments_with_cover(valid_load, valid_plan, kept_snapshots, valid_sale, product, box_type, day_count)
+    if rows is None:
+        raise ValueError("no stored shipments")
+    usable = rows.where(F.col("_demand").isNotNull() & F.col("count_of_units").isNotNull())
+    supply = F.col("stock_count") + F.col("stored_boxes").cast("long") * F.col("count_of_units").cast("long")
+    grouped = usable.groupBy("branch_id", "load_plan_date").agg(
+        F.sum("_demand").alias("demand_units"), F.sum(F.least(F.col("_demand"), supply)).alias("covered_units")
+    )
+    return grouped.select(
+        "branch_id", "load_plan_date", "demand_units", "covered_units",
+        (F.col("demand_units") - F.col("covered_units")).alias("short_units"),
+        F.when(F.col("demand_units") != 0, F.col("covered_units") / F.col("demand_units")).alias("fill_rate"),
+    )

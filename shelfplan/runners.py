@@ -454,3 +454,12 @@ def shipment_recompute_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         latest.kept_snapshots(_t(spark, data_dir, "remain")), _valid(spark, data_dir, "sale"),
         _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"), 3,
     )
+
+
+def shipment_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the next three days' planned demand that stock plus each stored shipment covers, per store and day."""
+    return shipments.shipment_fill_rate(
+        _valid(spark, data_dir, "load_plan"), _valid(spark, data_dir, "sales_plan"),
+        latest.kept_snapshots(_t(spark, data_dir, "remain")), _valid(spark, data_dir, "sale"),
+        _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"), 3,
+    )
