@@ -6,7 +6,7 @@ or product is reduced before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import iso_weekday
@@ -38,12 +38,14 @@ def top_products_by_share(valid_sale: DataFrame, min_share: float = 0.005) -> Da
     """Products whose units are at least ``min_share`` of all units, with their units.
 
     Product totals are exact (one grouped sum with partial aggregation), so
-    the estimate carries no error.  The grand total is summed over the
-    per-product rows, whose number is bounded by the catalogue (plus retired
-    ids), not by the sales.
+    the estimate carries no error.  They are staged in the shared work folder;
+    the grand total is then one scalar summed from that small copy, so the
+    sales are read once and no task sees more than its share of products.
     """
+    from shelfplan.sources.store import stage
+
     per_product = valid_sale.groupBy("product_id").agg(F.sum(F.col("sale_count").cast("long")).alias("_u"))
-    total = F.sum("_u").over(Window.partitionBy())
-    shares = per_product.withColumn("_t", total)
-    heavy = shares.where(F.col("_u") >= F.lit(float(min_share)) * F.col("_t"))
+    staged = stage(per_product, valid_sale.sparkSession, "product-units")
+    total = staged.agg(F.sum("_u")).first()[0] or 0
+    heavy = staged.where(F.col("_u") >= F.lit(float(min_share) * float(total)))
     return heavy.select("product_id", F.col("_u").cast("double").alias("units_estimate"))
