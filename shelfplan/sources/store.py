@@ -24,6 +24,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,31 +44,24 @@ def store_exists(spark: SparkSession, path: str) -> bool:
     return _fs_exists(spark, path)
 
 
-def _has_data_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if name.endswith(".parquet"):
-            return True
-    return False
-
-
 def read_store(spark: SparkSession, path: str, schema: StructType, date_col: str) -> DataFrame:
-    """Read a partitioned table with its declared schema, columns in declared order.
+    """Read a partitioned table, checking its stored columns against the declared schema.
 
-    A table that has never received a row reads as empty.
+    The files are listed once; the stored schema must equal the declared one
+    (the date comes from the folder names), and columns come in declared
+    order.  A table that has never received a row reads as empty.
     """
-    if not _has_data_files(spark, path):
-        return _empty(spark, schema)
-    stored = spark.read.parquet(path).schema
-    have = {f.name: f.dataType.simpleString() for f in stored.fields}
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as error:
+        if "UNABLE_TO_INFER_SCHEMA" in str(error) or "PATH_NOT_FOUND" in str(error):
+            return _empty(spark, schema)
+        raise
+    have = {f.name: f.dataType.simpleString() for f in table.schema.fields}
     want = {f.name: f.dataType.simpleString() for f in schema.fields}
-    if set(have) != set(want) or any(have[k] != want[k] for k in want if k != date_col):
+    if set(have) != set(want) or any(have[k] != want[k] for k in want):
         raise SchemaMismatch(f"{path}: stored columns {have} differ from declared {want}")
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return table.select(*schema.fieldNames())
 
 
 def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -81,12 +75,25 @@ def stage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def _clustered_by_date(spark: SparkSession, rows: DataFrame, date_col: str) -> DataFrame:
+    """Range-partition rows by date, then by a hash of product and store.
+
+    Each task then holds a contiguous run of dates, so a date partition is
+    written as one file or a few instead of one file per task, while a large
+    date is still split over several tasks by the hash.
+    """
+    spread = [c for c in ("product_id", "branch_id") if c in rows.columns]
+    keys = [F.col(date_col)] + ([F.xxhash64(*spread)] if spread else [])
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(parts, *keys)
+
+
 def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
                      dates: Iterable[_dt.date]) -> None:
     """Make the partitions ``dates`` of ``path`` hold exactly ``rows`` (already staged)."""
     dates = sorted(set(dates))
     (
-        rows.select(*schema.fieldNames())
+        _clustered_by_date(spark, rows.select(*schema.fieldNames()), date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
@@ -144,4 +151,5 @@ def rewrite_all(spark: SparkSession, path: str, rows: DataFrame, schema: StructT
 
 def seed_store(spark: SparkSession, table: DataFrame, path: str, schema: StructType, date_col: str) -> None:
     """Write a flat table into the partitioned layout (first load of a store)."""
-    table.select(*schema.fieldNames()).write.mode("error").partitionBy(date_col).parquet(path)
+    rows = _clustered_by_date(spark, table.select(*schema.fieldNames()), date_col)
+    rows.write.mode("error").partitionBy(date_col).parquet(path)
