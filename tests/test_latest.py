@@ -1,4 +1,4 @@
-"""The valid-row rule on small rows built here, including odd ones."""
+"""The valid-row rule on small rows built here, including odd ones (all made up for the tests)."""
 
 import datetime as dt
 
