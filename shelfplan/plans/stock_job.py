@@ -62,6 +62,12 @@ def daily_stock_job(spark: SparkSession, remain: DataFrame, sale: DataFrame, pat
 
 
 def stored_stock(spark: SparkSession, path: str, day: object) -> DataFrame:
-    """Stock at the end of ``day`` from the daily stock table (for ``shipment_plan(stock=...)``)."""
-    rows = store.read_store(spark, path, DAILY_STOCK, "stock_date").where(F.col("stock_date") == F.lit(parse_date(day)))
+    """Stock at the end of ``day`` from the daily stock table (for ``shipment_plan(stock=...)``).
+
+    Fails when the table has no partition for ``day``, rather than letting
+    every pair look empty.
+    """
+    rows = _stored_day(spark, path, parse_date(day))
+    if rows is None:
+        raise ValueError(f"the daily stock table at {path} has no day {parse_date(day)}; run daily_stock_job first")
     return rows.select("product_id", "branch_id", "snapshot_date", "stock_count")

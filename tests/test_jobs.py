@@ -211,3 +211,17 @@ def test_shipment_from_stock_table_equals_full_history(spark, data_dirs, scratch
                                          stock_table=stock_path)
     without = jobs.daily_shipment_job(spark, t, os.path.join(scratch_dir, "b"), "2024-12-26", 3, run_time=RUN)
     assert rows_of(with_table) == rows_of(without)
+
+
+def test_shipment_refuses_a_stock_table_without_the_day(spark, t, scratch_dir):
+    from shelfplan.plans import stock_job
+
+    stock_path = os.path.join(scratch_dir, "daily_stock")
+    stock_job.daily_stock_job(spark, t["remain"], t["sale"], stock_path, "2020-02-01", "2020-02-03")
+    with pytest.raises(ValueError):
+        jobs.daily_shipment_job(spark, t, os.path.join(scratch_dir, "load"), S.PLAN_DAY, 3, stock_table=stock_path)
+    stock_job.daily_stock_job(spark, t["remain"], t["sale"], stock_path, "2020-02-04", "2020-02-05")
+    out = jobs.daily_shipment_job(spark, t, os.path.join(scratch_dir, "load"), S.PLAN_DAY, 3, stock_table=stock_path,
+                                  run_time=RUN)
+    assert {(r["product_id"], r["branch_id"]): r["load_plan_box_count"] for r in out.collect()} == {
+        k: v[5] for k, v in S.SHIPMENT.items()}
