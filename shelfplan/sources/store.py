@@ -80,12 +80,12 @@ def _clustered_by_date(spark: SparkSession, rows: DataFrame, date_col: str) -> D
 
     Each task then holds a contiguous run of dates, so a date partition is
     written as one file or a few instead of one file per task, while a large
-    date is still split over several tasks by the hash.
+    date is still split over several tasks by the hash.  No partition count
+    is fixed, so adaptive execution can merge the tasks of a small write.
     """
     spread = [c for c in ("product_id", "branch_id") if c in rows.columns]
     keys = [F.col(date_col)] + ([F.xxhash64(*spread)] if spread else [])
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(parts, *keys)
+    return rows.repartitionByRange(*keys)
 
 
 def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
