@@ -225,3 +225,13 @@ def test_shipment_refuses_a_stock_table_without_the_day(spark, t, scratch_dir):
                                   run_time=RUN)
     assert {(r["product_id"], r["branch_id"]): r["load_plan_box_count"] for r in out.collect()} == {
         k: v[5] for k, v in S.SHIPMENT.items()}
+
+
+def test_partitioned_writes_make_few_files_per_date(spark, data_dirs, scratch_dir):
+    sale = read_table(spark, data_dirs["sf0.01"], "sale")
+    path = os.path.join(scratch_dir, "sale")
+    store.seed_store(spark, sale, path, schemas.SALE, "sale_date")
+    dates = [d for d in os.listdir(path) if d.startswith("sale_date=")]
+    files = sum(len([f for f in names if f.endswith(".parquet")]) for _, _, names in os.walk(path))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert files <= len(dates) + tasks
