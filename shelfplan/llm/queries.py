@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfplan.llm import mixing, packing, quality, simhash, urls
+from shelfplan.llm import (
+    extract, interpolation, mixing, neighbours, packing, quality, simhash, urls, vector_groups, warc,
+)
+from shelfplan.session import ensure_checkpoint_dir, work_dir
 
 #: A document is good from this score on.
 GOOD = 0.3
 SHINGLE, RADIUS = 4, 4
+SAME_VECTOR = 0.93
 SEQUENCE, END_ID = 1024, 2
 WEIGHTS, BUDGET, REPEATS = (5, 2, 1), 1.5, 2
 URL_RULES = [
@@ -59,3 +65,41 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document stands in sequences of 1024 tokens."""
     packed = packing.pack_documents(_table(spark, sf_dir, "documents"), SEQUENCE, END_ID)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back, and report what they hold."""
+    ensure_checkpoint_dir(spark)
+    folder = f"{work_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(_table(spark, sf_dir, "pages"), folder, date="2024-12-29T00:00:00Z")
+    found = warc.read_payloads(spark, folder).drop("payload").checkpoint()
+    sizes = found.where("kind = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.first("payload_bytes").alias("stored_bytes"))
+    page, refers_to = (F.regexp_extract(name, "^<urn:page:(.*)>$", 1).try_cast("long") for name in ("record_id", "refers_to"))
+    return found.join(sizes, "refers_to", "left").select(
+        page.alias("page_id"), F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"), refers_to.alias("refers_to"))
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract.extract_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near duplicates among the vectors of each label, and which vector of each group is kept."""
+    groups = vector_groups.near_vectors(_table(spark, sf_dir, "embeddings"), SAME_VECTOR)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log probability of each document; a fifth of the documents is held out from learning."""
+    held_out = _fold(F.col("doc_id")) == 1
+    scores = interpolation.score_texts(_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
