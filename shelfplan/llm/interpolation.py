@@ -29,7 +29,7 @@ from shelfplan.llm.words import words
 from shelfplan.session import ensure_checkpoint_dir
 
 #: Tokens in a block, about; and bytes of text for each range of hashes.
-BLOCK, RANGE = 3_000_000, 32 << 20
+BLOCK, RANGE = 2_000_000, 32 << 20
 #: What a document is used for.
 SCORED, COUNTED, HELD = 0, 1, 2
 #: Ratios of probabilities are kept in steps of an eighth of a doubling while weights are learned.

@@ -26,38 +26,55 @@ ROWS, QUERIES = 8192, 512
 
 
 class InvertedFile:
-    """The vectors of one block by pivot."""
+    """The distinct vectors of one block by pivot, each with the ids that have it."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
-        self.ids, self.vectors, self.pivots = ids, vectors, pivots
+        self.vectors, owner = np.unique(vectors, axis=0, return_inverse=True)
+        order = np.argsort(owner, kind="stable")
+        self.ids, self.first = ids[order], np.searchsorted(owner[order], np.arange(len(self.vectors) + 1))
+        self.pivots = pivots
         self.near = min(NEAREST, len(pivots))
-        order = self.permutation(vectors)
-        posts = np.argsort(order.ravel(), kind="stable")
+        places = self.permutation(self.vectors).ravel()
+        posts = np.argsort(places, kind="stable")
         self.owner = posts // self.near
         self.weight = (self.near - posts % self.near).astype(np.int32)
-        self.start = np.searchsorted(order.ravel()[posts], np.arange(len(pivots) + 1))
+        self.start = np.searchsorted(places[posts], np.arange(len(pivots) + 1))
 
     def permutation(self, vectors: np.ndarray) -> np.ndarray:
         return np.argsort(-(unit(vectors) @ self.pivots.T), axis=1, kind="stable")[:, :self.near]
 
     def search(self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the ``k`` best after comparing the nearest ``share`` by footrule exactly.
+        """Ids and inner products of the ``k`` best after comparing the nearest ``share`` by footrule exactly.
 
         With pivots outside the nearest ones placed right after them, the footrule
         distance is a constant minus twice the sum, over shared pivots, of how far the
         later of both places is from the end; that sum is what the lists add up.
         """
-        shared = np.zeros(len(self.ids), np.int32)
+        shared = np.zeros(len(self.vectors), np.int32)
         for place, pivot in enumerate(order):
             part = slice(self.start[pivot], self.start[pivot + 1])
             shared[self.owner[part]] += np.minimum(self.weight[part], self.near - place)
-        shared[self.ids == query_id] = -1
         count = min(len(shared), max(50 * k, int(np.ceil(share * len(shared)))))
-        least = max(0, np.partition(shared, len(shared) - count)[len(shared) - count])
-        found = np.flatnonzero(shared >= least)  # all that tie with the last one
+        found = np.flatnonzero(shared >= np.partition(shared, len(shared) - count)[len(shared) - count])  # with all ties
         scores = np.einsum("ij,j->i", self.vectors[found], query)
-        best = np.lexsort((self.ids[found], -scores))[:k]
-        return found[best], scores[best]
+        if len(found) > k + 1:  # one of them may be the query alone
+            best = scores >= np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]
+            found, scores = found[best], scores[best]
+        ids = np.concatenate([self.ids[self.first[i]:self.first[i + 1]] for i in found])
+        scores = np.repeat(scores, self.first[found + 1] - self.first[found])
+        other = ids != query_id
+        ids, scores = ids[other], scores[other]
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
+
+
+def spread_out(sample: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` rows of ``sample`` that aren't near each other, so a crowded spot has one pivot."""
+    chosen = sample[:1]
+    for row in sample[1:]:
+        if len(chosen) < PIVOTS and (chosen @ row).max() < 0.8:
+            chosen = np.vstack((chosen, row))
+    return chosen
 
 
 def _blocks(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
@@ -67,21 +84,21 @@ def _blocks(vectors: DataFrame, rows: int) -> tuple[DataFrame, int]:
     return packed.select("block", F.col("rows.vec_id").alias("ids"), F.flatten("rows.embedding").alias("values")), blocks
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float = 0.15) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float = 0.3) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` found with the largest inner product.
 
     Both tables have vec_id and embedding.  A query never finds rows of its own id;
     ties go to the smaller id; fewer candidates give fewer rows.  Vectors that are
-    null, zero, or hold null or non-finite components take no part.  The pivots are
-    ``PIVOTS`` distinct vectors with the smallest hash; all rows are indexed.
+    null, zero, or hold null or non-finite components take no part.  Pivots come from
+    the ``4 * PIVOTS`` distinct vectors with the smallest hash; all rows are indexed.
     """
     columns = F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
     usable = comparable(vectors).where("vec_id is not null").select(*columns)
-    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(PIVOTS).collect()
+    sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding").limit(4 * PIVOTS).collect()
     schema = "query_id long, vec_id long, score double"
     if not sample:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = np.unique(unit(np.array([row.embedding for row in sample])), axis=0)
+    pivots = spread_out(unit(np.array([row.embedding for row in sample])))
     width = pivots.shape[1]
     asked = comparable(queries).where((F.size("embedding") == width) & F.col("vec_id").isNotNull()).select(*columns)
     index, blocks = _blocks(usable, ROWS)
@@ -101,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, share: float = 0.15)
                 out = []
                 for query_id, query, order in zip(asked.values.to_numpy(), x, file.permutation(x)):
                     found, scores = file.search(query_id, query, order, k, share)
-                    out.append((np.full(len(found), query_id), file.ids[found], scores))
+                    out.append((np.full(len(found), query_id), found, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in zip(*out)],
                                                  names=["query_id", "vec_id", "score"])
 
