@@ -32,6 +32,7 @@ _MARKS = frozenset(
     "notices pagination popup promo promoted promotion related replies respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split())
 _WORDS = re.compile(r"[a-z]+")
+_TAG = re.compile(r"</?[a-zA-Z]")
 
 
 class _Lines(HTMLParser):
@@ -127,8 +128,13 @@ def main_text(html: str | None) -> str:
     is a surge.  Without a surge the lines with text are the article, as on a page
     that is one short note.
     """
+    html = html or ""
+    for mark, end in (("<!--", "-->"), ("<", ">")):  # a page may be cut off inside a comment or a tag
+        at = html.rfind(mark)
+        if at >= 0 and html.find(end, at) < 0 and (mark != "<" or _TAG.match(html, at)):
+            html = html[:at]
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(html)
     parser.close()
     parser.end_line()
     marked = any(length and inside for _, length, inside in parser.lines)

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from shelfplan.llm.words import WORD
 from shelfplan.session import ensure_checkpoint_dir
 
-#: Size of a document: its number of words.
-SIZE = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 _RANGES_BITS = 12
 
 
@@ -54,9 +52,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
 
 
 def _positions(docs: DataFrame) -> DataFrame:
-    """Each document's size, and the words of its source before it in the shuffled order."""
+    """Each document's size in words, and the words of its source before it in the shuffled order."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     order = F.xxhash64("doc_id", F.lit("mix"))
-    sized = docs.select("doc_id", "source", SIZE.alias("size"), order.alias("place")).withColumn(
+    sized = docs.select("doc_id", "source", size.alias("size"), order.alias("place")).withColumn(
         "range", F.shiftrightunsigned("place", 64 - _RANGES_BITS)).checkpoint()
     in_source = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size")).select(

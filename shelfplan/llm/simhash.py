@@ -136,7 +136,7 @@ def near_links(classes: DataFrame, radius: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 left, left_ids, right, right_ids = (c[row].values.to_numpy(zero_copy_only=False) for c in batch.columns)
-                i, j = compare_tiles(left, right, radius)
+                i, j = compare_tiles(left.view(np.uint64), right.view(np.uint64), radius)
                 ids = np.concatenate((left_ids, right_ids))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], names=["a", "b"])
 
