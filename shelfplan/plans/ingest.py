@@ -16,13 +16,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelfplan import schemas
 from shelfplan.functions.dates import iso_weekday
 from shelfplan.operators import latest
-from shelfplan.operators.dimensions import bounded_broadcast
 from shelfplan.sources import store
 
 
 def _reasons(feed: DataFrame, product: DataFrame, branch: DataFrame, count_rules: list[tuple[str, object]]) -> DataFrame:
-    known_products = bounded_broadcast(product.select("product_id").distinct().withColumn("_known_p", F.lit(True)))
-    known_branches = bounded_broadcast(branch.select("branch_id").distinct().withColumn("_known_b", F.lit(True)))
+    known_products = product.select("product_id").distinct().withColumn("_known_p", F.lit(True))
+    known_branches = branch.select("branch_id").distinct().withColumn("_known_b", F.lit(True))
     tagged = feed.join(known_products, "product_id", "left").join(known_branches, "branch_id", "left")
     rules = [F.when(F.col("_known_p").isNull(), F.lit("unknown_product")),
              F.when(F.col("_known_b").isNull(), F.lit("unknown_branch"))]
@@ -63,6 +62,7 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, table: str) ->
     schema = schemas.SCHEMAS[table]
     key, _, _ = schemas.FACTS[table]
     date_col = key[-1]
+    store.finish_overwrites(spark, path, schema, date_col)
     staged = store.stage(rows.select(*schema.fieldNames()), spark, f"{table}-merge")
     dates = [r[0] for r in staged.select(date_col).distinct().collect()]  # dates touched by this load
     if not dates:
@@ -78,6 +78,7 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, table: str) ->
 
 def append_distinct(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, date_col: str) -> None:
     """Add ``rows`` to a date-partitioned table, keeping each distinct row once."""
+    store.finish_overwrites(spark, path, schema, date_col)
     staged = store.stage(rows.select(*schema.fieldNames()), spark, "quarantine")
     dates = [r[0] for r in staged.select(date_col).distinct().collect()]
     if not dates:

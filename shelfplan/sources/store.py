@@ -13,14 +13,17 @@ dates it owns within its scope and keeps every other row:
 4. give an affected date left without rows an empty partition, so the old
    rows do not survive an empty result.
 
-Every step is a function of the stored rows and the new rows, so re-running a
-job, or restarting it after a stop at any point, leaves the same table as one
-clean run.  One writer per table is assumed.
+An overwrite deletes a date's old files before the new ones are in place, so a
+stop in between would lose them.  Step 3 therefore first records the copy and its
+dates in the table's folder, and every job begins by finishing recorded overwrites
+(``finish_overwrites``).  Re-running a job, or restarting it after a stop at any
+point, then leaves the same table as one clean run.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -88,10 +91,21 @@ def _clustered_by_date(spark: SparkSession, rows: DataFrame, date_col: str) -> D
     return rows.repartitionByRange(*keys)
 
 
-def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
-                     dates: Iterable[_dt.date]) -> None:
-    """Make the partitions ``dates`` of ``path`` hold exactly ``rows`` (already staged)."""
-    dates = sorted(set(dates))
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def _overwrite(spark: SparkSession, folder: str, path: str, date_col: str, schema: StructType, dates: list[_dt.date]) -> None:
+    """Make the partitions ``dates`` of ``path`` hold exactly the rows of the staged copy in ``folder``."""
+    rows = spark.read.schema(schema).parquet(folder)
     (
         _clustered_by_date(spark, rows.select(*schema.fieldNames()), date_col)
         .write.mode("overwrite")
@@ -106,6 +120,40 @@ def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col:
             _empty(spark, data_schema).write.mode("overwrite").parquet(f"{path}/{date_col}={day.isoformat()}")
 
 
+def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
+                     dates: Iterable[_dt.date]) -> None:
+    """Make the partitions ``dates`` of ``path`` hold exactly ``rows``, which ``stage`` returned.
+
+    The overwrite is recorded in the table's folder until it is complete.
+    """
+    dates = sorted(set(dates))
+    folder = rows.inputFiles()[0].rpartition("/")[0]
+    record = f"{path}/_overwrite-{uuid.uuid4().hex}"
+    _write_note(spark, record, json.dumps({"folder": folder, "dates": [day.isoformat() for day in dates]}))
+    _overwrite(spark, folder, path, date_col, schema, dates)
+    fs, hpath = _file_system(spark, record)
+    fs.delete(hpath, False)
+
+
+def finish_overwrites(spark: SparkSession, path: str, schema: StructType, date_col: str) -> None:
+    """Complete every overwrite of ``path`` that an earlier run recorded but did not finish.
+
+    The record of that run stays; a second file beside it says that it is done.
+    """
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return
+    names = {status.getPath().getName() for status in fs.listStatus(hpath)}
+    for name in sorted(n for n in names if n.startswith("_overwrite-") and f"_done{n}" not in names):
+        stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}"))
+        text = bytes(stream.readAllBytes()).decode()
+        stream.close()
+        if text.endswith("}"):  # else the run stopped while writing the record, before it changed the table
+            found = json.loads(text)
+            _overwrite(spark, found["folder"], path, date_col, schema, [_dt.date.fromisoformat(day) for day in found["dates"]])
+        _write_note(spark, f"{path}/_done{name}", "")
+
+
 def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: StructType, date_col: str,
                  dates: Iterable[_dt.date], scope: DataFrame | None = None, product_id: int | None = None,
                  branch_id: int | None = None) -> DataFrame:
@@ -116,9 +164,9 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
     ``scope`` when given.  Returns the staged new rows.
     """
     dates = sorted(set(dates))
-    bad = new_rows.where(~F.col(date_col).isin(dates))
+    finish_overwrites(spark, path, schema, date_col)
     new_staged = stage(new_rows.select(*schema.fieldNames()), spark, "new")
-    if bad.limit(1).count():
+    if not new_staged.where(~F.col(date_col).isin(dates)).isEmpty():
         raise ValueError(f"new rows fall outside the dates {dates[0]}..{dates[-1]} of this run")
     if store_exists(spark, path):
         stored = read_store(spark, path, schema, date_col).where(F.col(date_col).isin(dates))
@@ -141,6 +189,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
 
 def rewrite_all(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, date_col: str) -> None:
     """Replace every date partition present in ``path`` or ``rows`` by ``rows``."""
+    finish_overwrites(spark, path, schema, date_col)
     staged = stage(rows.select(*schema.fieldNames()), spark, "rewrite")
     stored_dates = []
     if store_exists(spark, path):

@@ -268,6 +268,7 @@ def _emit_days(spark: SparkSession, accepted_path: str, out_path: str, first: _d
     staged = store.stage(daily_units(rows), spark, "daily-units")
     dates = [r[0] for r in staged.select("sale_date").distinct().collect()]  # days closed by this batch
     if dates:
+        store.finish_overwrites(spark, out_path, DAILY_UNITS, "sale_date")
         store.write_partitions(spark, staged, out_path, "sale_date", DAILY_UNITS, dates)
 
 
