@@ -11,8 +11,8 @@ For each pair and plan day the model blends four weekday features of the
 * ``recent``: the mean daily units of the last 14 days.
 
 The blend weights and an overall scale are chosen from a fixed grid by the
-smallest total absolute error over the four weeks before the plan week, whose
-outcomes are known.  Fitting is one grouped aggregation that scores every
+smallest total absolute error over all weeks before the plan week that have a
+full history window.  Fitting is one grouped aggregation that scores every
 candidate at once; applying it is a projection.  Only rows dated before the
 plan day are read.
 """
@@ -29,7 +29,6 @@ from shelfplan.functions.boxes import truncated_mean
 from shelfplan.functions.dates import iso_weekday, parse_date
 
 HISTORY_DAYS = 35
-TRAIN_WEEKS = 4
 PAIR = ["product_id", "branch_id"]
 FEATURES = ("base", "median", "mean0", "recent")
 
@@ -126,17 +125,20 @@ def _best_blend(train: DataFrame) -> tuple[float, ...]:
     return blends[min(range(len(blends)), key=scores.__getitem__)]
 
 
-def fit_blend(valid_sale: DataFrame, first_plan_day: _dt.date, train_weeks: int = TRAIN_WEEKS) -> tuple[float, ...]:
-    """The blend with the smallest absolute error over the weeks before the plan day."""
-    weeks = [first_plan_day - _dt.timedelta(days=7 * k) for k in range(train_weeks, 0, -1)]
-    train = _week_features(valid_sale.where(F.col("sale_date") < F.lit(first_plan_day)), weeks, with_actuals=True)
-    return _best_blend(train)
+def _training_weeks(history: DataFrame, day: _dt.date, train_weeks: int | None) -> list[_dt.date]:
+    """Starts of the weeks before ``day`` that have a full history window, oldest first."""
+    first = history.agg(F.min("sale_date")).first()[0] or day
+    full = max(0, ((day - first).days - HISTORY_DAYS) // 7)
+    count = full if train_weeks is None else min(train_weeks, full)
+    return [day - _dt.timedelta(days=7 * k) for k in range(count, 0, -1)]
 
 
 def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple[float, ...] | None = None,
-                     train_weeks: int = TRAIN_WEEKS) -> DataFrame:
+                     train_weeks: int | None = None) -> DataFrame:
     """Predicted daily units for the seven days from ``first_plan_day``; fitted if no blend is given.
 
+    By default every week with a full history window is used for fitting.
+
     Features of the training weeks and of the plan week come out of one pass
     over the history, which is staged in the shared work folder; fitting and
     predicting then read that copy.
@@ -148,7 +150,7 @@ def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple
     if blend is not None:
         features = _week_features(history, [day], with_actuals=False)
         return features.select(*PAIR, "sale_plan_date", _prediction(blend).alias("predicted_count"))
-    weeks = [day - _dt.timedelta(days=7 * k) for k in range(train_weeks, -1, -1)]
+    weeks = [*_training_weeks(history, day, train_weeks), day]
     features = stage(_week_features(history, weeks, with_actuals=True), valid_sale.sparkSession, "learned-features")
     chosen = _best_blend(features.where(F.col("week") < F.lit(day)))
     target = features.where(F.col("week") == F.lit(day))
