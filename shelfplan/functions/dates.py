@@ -57,10 +57,6 @@ def instant_lit(value: object) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def date_lit(value: object) -> Column:
-    return F.lit(parse_date(value))
-
-
 def iso_weekday(day: Column) -> Column:
     """ISO weekday number, Monday = 1 ... Sunday = 7."""
     return (F.weekday(day) + 1).cast("int")

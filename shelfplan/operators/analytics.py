@@ -21,7 +21,7 @@ from shelfplan.functions.dates import (
     parse_date,
     thursday_on_or_before,
 )
-from shelfplan.operators.dimensions import bounded_broadcast, product_capacity
+from shelfplan.operators.dimensions import product_capacity
 from shelfplan.operators.stock import stock_on_hand
 
 PAIR = ["product_id", "branch_id"]
@@ -207,7 +207,7 @@ def forecast_accuracy(valid_plan: DataFrame, valid_sale: DataFrame, last_day: ob
 
 
 def _with_capacity(valid_load: DataFrame, product: DataFrame, box_type: DataFrame, how: str) -> DataFrame:
-    capacity = bounded_broadcast(product_capacity(product, box_type))
+    capacity = product_capacity(product, box_type)
     return valid_load.join(capacity, "product_id", how)
 
 
@@ -238,7 +238,7 @@ def shipment_by_branch_day(valid_load: DataFrame, product: DataFrame, box_type:
 
 def box_type_demand_week(valid_plan: DataFrame, product: DataFrame, box_type: DataFrame) -> DataFrame:
     """Weekly planned units per box type, and whole boxes summed over stores."""
-    capacity = bounded_broadcast(product_capacity(product, box_type).where(F.col("count_of_units") > 0))
+    capacity = product_capacity(product, box_type).where(F.col("count_of_units") > 0)
     rows = valid_plan.join(capacity, "product_id", "inner")
     per_pair = rows.groupBy(
         thursday_on_or_before(F.col("sale_plan_date")).alias("plan_week_start"), "box_type_id", *PAIR
@@ -325,7 +325,7 @@ def plan_coverage_gaps(valid_sale: DataFrame, valid_plan: DataFrame, product: Da
     ).select(*PAIR).distinct()
     planned = valid_plan.where(_between("sale_plan_date", day, day + _dt.timedelta(days=6))).select(*PAIR).distinct()
     unplanned = recent.join(planned, PAIR, "left_anti").withColumn("gap", F.lit("unplanned"))
-    shippable = bounded_broadcast(
+    shippable = (
         product_capacity(product, box_type).where(F.col("count_of_units").isNotNull()).select("product_id")
     )
     unshippable = planned.join(shippable, "product_id", "left_anti").withColumn("gap", F.lit("unshippable"))

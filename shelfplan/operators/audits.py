@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import iso_weekday, month_start, utc_date
 from shelfplan.functions.text import normalize_name
-from shelfplan.operators.dimensions import bounded_broadcast
 
 PAIR = ["product_id", "branch_id"]
 
@@ -62,8 +61,8 @@ def sales_duplicate_audit(sale: DataFrame) -> DataFrame:
 def orphan_reference_audit(facts: dict[str, DataFrame], product: DataFrame, branch: DataFrame) -> DataFrame:
     """Per fact table and id column, ids missing from the referenced dimension, with row counts."""
     refs = {
-        "product_id": bounded_broadcast(product.select("product_id").distinct()),
-        "branch_id": bounded_broadcast(branch.select("branch_id").distinct()),
+        "product_id": product.select("product_id").distinct(),
+        "branch_id": branch.select("branch_id").distinct(),
     }
     parts = []
     for table_name, df in facts.items():
@@ -122,7 +121,7 @@ def _blank(name_col: str):
 
 def validate_catalogue(product: DataFrame, box_type: DataFrame, branch: DataFrame) -> DataFrame:
     """Every broken catalogue rule as (table_name, id, rule)."""
-    known_types = bounded_broadcast(box_type.select("box_type_id").distinct())
+    known_types = box_type.select("box_type_id").distinct()
 
     def rule(df: DataFrame, table_name: str, id_col: str, name: str) -> DataFrame:
         return df.select(F.lit(table_name).alias("table_name"), F.col(id_col).alias("id"), F.lit(name).alias("rule"))

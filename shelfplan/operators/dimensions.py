@@ -1,8 +1,7 @@
 """Joining facts to the product, store and packaging dimensions.
 
-Dimensions are broadcast only after their row count has been checked against a
-bound; a larger dimension is left to Spark's own join selection (sort-merge,
-or a runtime broadcast chosen by adaptive execution).
+The joins carry no hints: Spark broadcasts a dimension whose size in bytes is
+below its threshold, as planned or as measured while the query runs.
 """
 
 from __future__ import annotations
@@ -10,25 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast by hint.  A product row is well under 1 KB, so
-# this keeps a broadcast below a few hundred megabytes.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_SIZES: dict[int, int] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``dim`` if it has at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1`` and is remembered per query plan, so
-    a dimension used by several joins is counted once.
-    """
-    plan = dim.semanticHash()
-    if plan not in _SIZES:
-        _SIZES[plan] = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if _SIZES[plan] <= max_rows else dim
-
 
 def product_packaging(product: DataFrame, box_type: DataFrame) -> DataFrame:
     """Products with the units per box of their box type.
@@ -36,7 +16,7 @@ def product_packaging(product: DataFrame, box_type: DataFrame) -> DataFrame:
     Products whose box type is null or unknown give no row; a box type with an
     unknown capacity gives a null ``count_of_units``.
     """
-    boxes = bounded_broadcast(box_type.select("box_type_id", "count_of_units"))
+    boxes = box_type.select("box_type_id", "count_of_units")
     return product.select("product_id", "name", "box_type_id").join(boxes, "box_type_id", "inner").select(
         "product_id", "name", "box_type_id", "count_of_units"
     )
@@ -50,8 +30,8 @@ def product_capacity(product: DataFrame, box_type: DataFrame) -> DataFrame:
 def attach_names(facts: DataFrame, product: DataFrame, branch: DataFrame,
                  product_col: str = "product", branch_col: str = "branch") -> DataFrame:
     """Inner-join facts to product and branch by id and add their names."""
-    products = bounded_broadcast(product.select("product_id", F.col("name").alias(product_col)))
-    branches = bounded_broadcast(branch.select("branch_id", F.col("name").alias(branch_col)))
+    products = product.select("product_id", F.col("name").alias(product_col))
+    branches = branch.select("branch_id", F.col("name").alias(branch_col))
     return facts.join(products, "product_id", "inner").join(branches, "branch_id", "inner")
 
 
@@ -64,7 +44,7 @@ def named_sales(valid_sale: DataFrame, product: DataFrame, branch: DataFrame) ->
 def shipment_units(valid_load_plan: DataFrame, product: DataFrame, box_type: DataFrame,
                    branch: DataFrame) -> DataFrame:
     """Stored shipments with names, box capacity and units shipped."""
-    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    capacity = product_capacity(product, box_type).select("product_id", "count_of_units")
     with_cap = valid_load_plan.join(capacity, "product_id", "inner")
     named = attach_names(with_cap, product, branch)
     return named.select(

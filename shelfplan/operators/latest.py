@@ -3,9 +3,9 @@
 Fact rows can arrive twice (exact repeats) or be corrected by a later load.
 The valid row of a key is the one with the latest load time; ties go to the
 largest count with nulls lowest, then to the remaining columns, so the choice
-is deterministic.  ``row_number() = 1`` lets Spark place a partial
-``WindowGroupLimit`` before the shuffle, so a key sent many times is cut down
-on the map side.
+is deterministic.  Rows are partitioned by product and store, not by the whole
+key, so that what follows per pair (totals, windows over days) needs no second
+shuffle.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from shelfplan.schemas import FACTS
 
+PAIR = ("product_id", "branch_id")
+
 
 def latest_rows(df: DataFrame, key: Sequence[str], version: str, count: str) -> DataFrame:
     rest = [c for c in df.columns if c not in set(key) | {version, count}]
     order = [F.col(version).desc_nulls_last(), F.col(count).desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in rest]
+    if set(PAIR) < set(key):
+        df = df.repartition(*PAIR)
     window = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """One row per column: row count, null count and exact distinct non-null count.
+    """One row per column, also of an empty table: row count, null count and exact distinct non-null count.
 
     The table is unpivoted to (column, value) pairs and reduced to distinct
     pairs with their multiplicity, so every column's distinct count comes out
@@ -29,10 +29,10 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_count"),
         F.count(F.col("v")).alias("distinct_count"),
     )
-    return per_column.select(
-        F.lit(table_name).alias("table_name"), F.col("c").alias("column_name"), F.col("rows").cast("long"),
-        "null_count", "distinct_count",
-    )
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("rows", "null_count", "distinct_count")]
+    return names.join(per_column, F.col("column_name") == F.col("c"), "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *counts)
 
 
 def data_quality_profile(tables: dict[str, DataFrame]) -> DataFrame:

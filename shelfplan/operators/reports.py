@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import plan_days
-from shelfplan.operators.dimensions import attach_names, bounded_broadcast, product_capacity
+from shelfplan.operators.dimensions import attach_names, product_capacity
 from shelfplan.operators.filters import filter_product
 
 ACTUAL = "actual_sale"
@@ -49,7 +49,7 @@ def stock_forecast_shipment(valid_remain: DataFrame, valid_plan: DataFrame, vali
         F.lit(PREDICTED).alias("comment"), "branch", "product", F.col("sale_plan_date").alias("date"),
         F.col("sale_plan_count").cast("long").alias("count"), F.lit(None).cast("int").alias("box_count"),
     )
-    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    capacity = product_capacity(product, box_type).select("product_id", "count_of_units")
     loads = filter_product(valid_load, product_id).join(capacity, "product_id", "inner")
     shipped = attach_names(loads, product, branch).select(
         F.lit(LOAD).alias("comment"), "branch", "product", F.col("load_plan_date").alias("date"),

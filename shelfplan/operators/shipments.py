@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions.boxes import boxes_for_need
 from shelfplan.functions.dates import parse_date, plan_days
-from shelfplan.operators.dimensions import bounded_broadcast, product_capacity
+from shelfplan.operators.dimensions import product_capacity
 from shelfplan.operators.filters import filter_scope
 from shelfplan.operators.stock import stock_on_hand
 
@@ -60,7 +60,7 @@ def shipment_plan(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_sale:
             filter_scope(kept_snapshots, product_id, branch_id), filter_scope(valid_sale, product_id, branch_id), as_of
         )
     stock = stock.select(*PAIR, "stock_count")
-    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    capacity = product_capacity(product, box_type).select("product_id", "count_of_units")
     joined = demand.join(stock, PAIR, "left").join(capacity, "product_id", "inner")
     stock_count = F.coalesce(F.col("stock_count"), F.lit(0).cast("long"))
     need = F.col("demand_count") - stock_count
@@ -94,7 +94,7 @@ def multi_day_schedule(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_s
     plans = rows.groupBy(*PAIR).agg(
         *[F.sum(F.when(offset == i, F.col("sale_plan_count").cast("long"))).alias(f"p{i}") for i in range(span)]
     )
-    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    capacity = product_capacity(product, box_type).select("product_id", "count_of_units")
     as_of = first - _dt.timedelta(days=1)
     stock = stock_on_hand(kept_snapshots, valid_sale, as_of).select(*PAIR, "stock_count")
     base = (
@@ -139,7 +139,7 @@ def multi_day_schedule(valid_plan: DataFrame, kept_snapshots: DataFrame, valid_s
 
 def _shipments_with_cover(valid_load: DataFrame, valid_plan: DataFrame, kept_snapshots: DataFrame,
                           valid_sale: DataFrame, product: DataFrame, box_type: DataFrame,
-                          day_count: int) -> DataFrame | None:
+                          day_count: int) -> DataFrame:
     """Valid shipments with the demand of the days they cover, stock at their date and box capacity.
 
     For a shipment dated d the delivery covers d + 1 .. d + ``day_count`` and
@@ -147,8 +147,7 @@ def _shipments_with_cover(valid_load: DataFrame, valid_plan: DataFrame, kept_sna
     one daily stock pass over their date range, and each plan row is spread to
     the shipment dates whose horizon holds it, so no range join is needed.
     Columns: the key, stored_boxes, _demand (NULL without a plan row in the
-    horizon), stock_count and count_of_units (NULL when unknown).  None when
-    there are no shipments.
+    horizon), stock_count and count_of_units (NULL when unknown).
     """
     from shelfplan.operators.analytics import date_bounds
     from shelfplan.operators.stock import daily_stock
@@ -157,10 +156,13 @@ def _shipments_with_cover(valid_load: DataFrame, valid_plan: DataFrame, kept_sna
     if n < 1:
         raise ValueError(f"day_count must be at least 1, got {day_count!r}")
     lo, hi = date_bounds(valid_load, "load_plan_date")
-    if lo is None:
-        return None
+    if lo is None:  # no shipments: any day gives no rows
+        lo = hi = _dt.date(2000, 1, 1)
+    shipped = valid_load.select(*PAIR).distinct()
     loads = valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"))
-    stock = daily_stock(kept_snapshots, valid_sale, lo, hi).select(
+    stock = daily_stock(
+        kept_snapshots.join(shipped, PAIR, "left_semi"), valid_sale.join(shipped, PAIR, "left_semi"), lo, hi
+    ).select(
         *PAIR, F.col("stock_date").alias("load_plan_date"), "stock_count"
     )
     plans = valid_plan.where(F.col("sale_plan_date").between(F.lit(lo + _dt.timedelta(days=1)),
@@ -172,7 +174,7 @@ def _shipments_with_cover(valid_load: DataFrame, valid_plan: DataFrame, kept_sna
         F.explode(F.sequence(first_ship, last_ship)).alias("load_plan_date"),
     )
     demand = spread.groupBy(*PAIR, "load_plan_date").agg(F.sum("_p").alias("_demand"))
-    capacity = bounded_broadcast(product_capacity(product, box_type).select("product_id", "count_of_units"))
+    capacity = product_capacity(product, box_type).select("product_id", "count_of_units")
     joined = (
         loads.join(demand, PAIR + ["load_plan_date"], "left")
         .join(stock, PAIR + ["load_plan_date"], "left")
@@ -191,9 +193,6 @@ def shipment_recompute_diff(valid_load: DataFrame, valid_plan: DataFrame, kept_s
     ceiling of need / capacity.
     """
     rows = _shipments_with_cover(valid_load, valid_plan, kept_snapshots, valid_sale, product, box_type, day_count)
-    if rows is None:
-        return valid_load.select(*PAIR, "load_plan_date", F.col("load_plan_box_count").alias("stored_boxes"),
-                                 F.lit(None).cast("int").alias("recomputed_boxes"))
     need = F.col("_demand") - F.col("stock_count")
     recomputed = F.when(F.col("_demand").isNull() | F.col("count_of_units").isNull(), F.lit(None).cast("int")).otherwise(
         boxes_for_need(need, F.col("count_of_units"), zero_need_is_surplus=True)
@@ -213,8 +212,6 @@ def shipment_fill_rate(valid_load: DataFrame, valid_plan: DataFrame, kept_snapsh
     fill_rate = covered / demand (NULL when demand is 0).
     """
     rows = _shipments_with_cover(valid_load, valid_plan, kept_snapshots, valid_sale, product, box_type, day_count)
-    if rows is None:
-        raise ValueError("no stored shipments")
     usable = rows.where(F.col("_demand").isNotNull() & F.col("count_of_units").isNotNull())
     supply = F.col("stock_count") + F.col("stored_boxes").cast("long") * F.col("count_of_units").cast("long")
     grouped = usable.groupBy("branch_id", "load_plan_date").agg(
