@@ -90,8 +90,9 @@ def forecast_backfill_job(spark: SparkSession, sale: DataFrame, plan_store: str,
     rows = forecast.multi_week_forecast(latest.valid_sale(sale), starts)
     stamped = _stamp(rows.drop("plan_week_start"), run_time)
     dates = [d for w in starts for d in week_dates(w)]
-    store.replace_rows(spark, plan_store, stamped, schemas.SALES_PLAN, "sale_plan_date", dates)
-    return rows
+    written = store.replace_rows(spark, plan_store, stamped, schemas.SALES_PLAN, "sale_plan_date", dates)
+    into_week = F.pmod(F.datediff("sale_plan_date", F.lit(starts[0])), F.lit(7))
+    return written.withColumn("plan_week_start", F.date_sub("sale_plan_date", into_week)).select(*rows.columns)
 
 
 def changed_pairs(sale: DataFrame, first_plan_day: object, last_run: object, history_days: int = 35) -> DataFrame:

@@ -10,10 +10,12 @@ the jobs in ``shelfplan.plans`` directly for other parameters.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfplan import schemas
 from shelfplan.functions.dates import weekly_starts
 from shelfplan.operators import (
     analytics,
@@ -29,6 +31,9 @@ from shelfplan.operators import (
     stats,
     stock,
 )
+from shelfplan.plans import ingest, jobs
+from shelfplan.session import work_dir
+from shelfplan.sources import store
 from shelfplan.sources.tables import preview_rows as _preview, read_table
 
 # Standard parameters of the planning cycle over the stored history
@@ -99,17 +104,16 @@ def horizon_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the weekly job stores for the plan week starting 2024-12-26."""
-    return forecast.weekly_forecast(_valid(spark, data_dir, "sale"), PLAN_DAY)
+    """Store the forecast of the plan week from 2024-12-26 in a copy of the stored plans; the rows written."""
+    path = _plan_copy(spark, data_dir, "sales_plan")
+    return jobs.weekly_forecast_job(spark, _t(spark, data_dir, "sale"), path, PLAN_DAY, run_time=RUN_TIME).drop("planned_at")
 
 
 def daily_shipment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the daily job computes for deliveries from 2024-12-26 (three days of cover)."""
-    return shipments.shipment_plan(
-        _valid(spark, data_dir, "sales_plan"), latest.kept_snapshots(_t(spark, data_dir, "remain")),
-        _valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"),
-        FIRST_DAY, DAY_COUNT,
-    )
+    """Store the shipments for deliveries from 2024-12-26 in a copy of the stored ones; the rows computed."""
+    path = _plan_copy(spark, data_dir, "load_plan")
+    tables = {n: _t(spark, data_dir, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
+    return jobs.daily_shipment_job(spark, tables, path, FIRST_DAY, DAY_COUNT, run_time=RUN_TIME)
 
 
 def actual_vs_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +133,21 @@ def stock_forecast_shipment_report(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _compacted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    path = _plan_copy(spark, data_dir, name)
+    stored = jobs.read_plan_store(spark, path, name)
+    store.rewrite_all(spark, path, latest.valid_rows(stored, name), schemas.SCHEMAS[name], schemas.FACTS[name][0][-1])
+    return jobs.read_plan_store(spark, path, name)
+
+
 def latest_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir, "sales_plan", full=True)
+    """Rewrite a copy of the stored forecasts with one row per key, and read it back."""
+    return _compacted(spark, data_dir, "sales_plan")
 
 
 def latest_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _valid(spark, data_dir, "load_plan", full=True)
+    """Rewrite a copy of the stored shipments with one row per key, and read it back."""
+    return _compacted(spark, data_dir, "load_plan")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +165,9 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the backfill job stores for the plan weeks 2024-07-04 to 2024-12-26."""
-    return forecast.multi_week_forecast(_valid(spark, data_dir, "sale"), BACKFILL_WEEKS)
+    """Store the forecasts of the plan weeks 2024-07-04 to 2024-12-26 in a copy of the stored plans; the rows written."""
+    path = _plan_copy(spark, data_dir, "sales_plan")
+    return jobs.forecast_backfill_job(spark, _t(spark, data_dir, "sale"), path, BACKFILL_WEEKS[0], BACKFILL_WEEKS[-1], run_time=RUN_TIME)
 
 
 def shipment_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,24 +340,15 @@ def learned_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows the sale feed load keeps (the stored sale table read as a raw feed)."""
-    from shelfplan.plans.ingest import split_sales_feed
-
-    clean, _ = split_sales_feed(_t(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
-                                _t(spark, data_dir, "branch"))
-    return clean
+    """Load the sale feed into a new clean table and quarantine; the clean rows."""
+    return ingest.ingest_sales_feed(spark, *[_t(spark, data_dir, n) for n in ("sale", "product", "branch")],
+                                    _fresh_store(spark, "sale"), _fresh_store(spark, "sale-quarantine"))
 
 
 def ingest_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows the snapshot feed load keeps (the stored remain table read as a raw feed)."""
-    from shelfplan.plans.ingest import split_stock_feed
-
-    clean, _ = split_stock_feed(_t(spark, data_dir, "remain"), _t(spark, data_dir, "product"),
-                                _t(spark, data_dir, "branch"))
-    return clean
-
-
-LAST_RUN = _dt.datetime(2024, 12, 25, 20, 0, tzinfo=_dt.timezone.utc)
+    """Load the snapshot feed into a new clean table and quarantine; the clean rows."""
+    return ingest.ingest_stock_snapshots(spark, *[_t(spark, data_dir, n) for n in ("remain", "product", "branch")],
+                                         _fresh_store(spark, "remain"), _fresh_store(spark, "remain-quarantine"))
 
 
 def incremental_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,33 +414,26 @@ RUN_TIME = _dt.datetime(2024, 12, 25, 21, 0, tzinfo=_dt.timezone.utc)
 
 
 def _fresh_store(spark: SparkSession, label: str) -> str:
-    import uuid
+    return f"{work_dir(spark)}/stores/{label}-{uuid.uuid4().hex}"
 
-    from shelfplan.session import work_dir
 
-    return f"{work_dir(spark)}/stores/{label}-{uuid.uuid4().hex}"
+def _plan_copy(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new partitioned store that holds the stored plans of table ``name``."""
+    path = _fresh_store(spark, name)
+    store.seed_store(spark, _t(spark, data_dir, name), path, schemas.SCHEMAS[name], schemas.FACTS[name][0][-1])
+    return path
 
 
 def write_sales_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly forecast into a copy of the stored plans and read the table back."""
-    from shelfplan import schemas
-    from shelfplan.plans import jobs
-    from shelfplan.sources import store
-
-    path = _fresh_store(spark, "sales_plan")
-    store.seed_store(spark, _t(spark, data_dir, "sales_plan"), path, schemas.SALES_PLAN, "sale_plan_date")
+    path = _plan_copy(spark, data_dir, "sales_plan")
     jobs.weekly_forecast_job(spark, _t(spark, data_dir, "sale"), path, PLAN_DAY, run_time=RUN_TIME)
     return jobs.read_plan_store(spark, path, "sales_plan")
 
 
 def write_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the day's shipments into a copy of the stored shipments and read the table back."""
-    from shelfplan import schemas
-    from shelfplan.plans import jobs
-    from shelfplan.sources import store
-
-    path = _fresh_store(spark, "load_plan")
-    store.seed_store(spark, _t(spark, data_dir, "load_plan"), path, schemas.LOAD_PLAN, "load_plan_date")
+    path = _plan_copy(spark, data_dir, "load_plan")
     tables = {n: _t(spark, data_dir, n) for n in ("sale", "remain", "sales_plan", "product", "box_type")}
     jobs.daily_shipment_job(spark, tables, path, FIRST_DAY, DAY_COUNT, run_time=RUN_TIME)
     return jobs.read_plan_store(spark, path, "load_plan")
