@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfplan import schemas
 from shelfplan.functions.dates import weekly_starts
 from shelfplan.operators import (
+    allocation,
     analytics,
     approx,
     audits,
@@ -25,7 +26,9 @@ from shelfplan.operators import (
     forecast,
     latest,
     learned,
+    openings,
     quality,
+    replay,
     reports,
     shipments,
     stats,
@@ -461,3 +464,20 @@ def shipment_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         latest.kept_snapshots(_t(spark, data_dir, "remain")), _valid(spark, data_dir, "sale"),
         _t(spark, data_dir, "product"), _t(spark, data_dir, "box_type"), 3,
     )
+
+
+def scarce_supply_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored shipments shared out so that no product ships more boxes a day than it needs on average."""
+    return allocation.scarce_supply_allocation(_valid(spark, data_dir, "load_plan"))
+
+
+def new_store_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivery of each store opened since the history began, for its first three days."""
+    return openings.new_store_first_delivery(_valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
+                                             _t(spark, data_dir, "box_type"))
+
+
+def replenishment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost sales and surplus stock per pair, had the planning rules run since the first full history window."""
+    return replay.replenishment_replay(_valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
+                                       _t(spark, data_dir, "box_type"), "2023-02-09", LAST_HISTORY_DAY)
