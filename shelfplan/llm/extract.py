@@ -3,7 +3,7 @@
 A page becomes a list of lines, one per block of the page, with markup stripped.
 Menus, forms, adverts and the like are lines of length zero, and so are lines that
 are mostly links.  The main text begins where the text within a window of lines
-surges and ends where it dives to nothing.
+surges and ends where it dives to nothing; a line of links amid text belongs to it.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ _MARKS = frozenset(
     "contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted promotion related replies respond search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Blocks of an article whose links are part of its text, unlike lists of links.
+_PROSE = frozenset("blockquote dd h1 h2 h3 h4 h5 h6 p td".split())
+#: A class that says what the page around the article has, or names the article's own heading.
+_NO_MARK = re.compile(r"(has|no|with|without)[-_]|.*(article|entry|post|story)[-_]*header")
+_UNSEEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _TAG = re.compile(r"</?[a-zA-Z]")
 
@@ -44,21 +49,24 @@ class _Lines(HTMLParser):
         self.text: list[str] = []
         self.links = self.in_link = self.article = 0
         self.skipped, self.depth = "", 0
-        self.title = False
+        self.block = ""
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, len(text) if 2 * self.links <= len(text) else 0, self.article > 0))
-        self.text, self.links = [], 0
+            prose = 2 * self.links <= len(text) or self.block == "h1" or (self.article and self.block in _PROSE)
+            self.lines.append((text, len(text) if prose else 0, self.article > 0))
+        self.text, self.links, self.block = [], 0, ""
 
     def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in _LEFT_OUT:
             return not (tag == "header" and self.article)
         if tag in ("article", "main", "body", "html") or tag in _VOID:
             return False
-        marks = {w for name, value in attrs if name in ("class", "id", "role") for w in _WORDS.findall((value or "").lower())}
-        return bool(marks & _MARKS) or any(name == "hidden" for name, _ in attrs)
+        names = [n for name, value in attrs if name in ("class", "id", "role") for n in (value or "").lower().split()]
+        return any(_MARKS.intersection(_WORDS.findall(n)) for n in names if not _NO_MARK.match(n)) or any(
+            name == "hidden" or (name, value) == ("aria-hidden", "true") or (name == "style" and _UNSEEN.search(value or ""))
+            for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -69,6 +77,7 @@ class _Lines(HTMLParser):
                 return
         if tag in _BLOCKS or tag in _LEFT_OUT:
             self.end_line()
+            self.block = tag
         if self.left_out(tag, attrs):
             self.end_line()
             self.lines.append(("", 0, self.article > 0))
@@ -140,7 +149,8 @@ def main_text(html: str | None) -> str:
     marked = any(length and inside for _, length, inside in parser.lines)
     lengths = [length if inside or not marked else 0 for _, length, inside in parser.lines]
     spans = text_spans(lengths, 1 if marked else SURGE) or [(0, len(lengths))]
-    return "\n\n".join(parser.lines[i][0] for start, end in spans for i in range(start, end) if lengths[i])
+    return "\n\n".join(parser.lines[i][0] for start, end in spans for i in range(start, end)
+                       if parser.lines[i][0] and (parser.lines[i][2] or not marked))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -81,6 +81,15 @@ def test_main_text_of_a_marked_article():
     assert extract.main_text(page) == "Tea & cake\n\nShort.\n\nOne bold word more\n\n<End>"
 
 
+def test_main_text_keeps_links_within_the_article():
+    long = "plain sentence " * 10
+    page = f"""<div class="page with-sidebar"><div class="entry-header"><h1><a href=/p>Tea</a></h1></div><p>{long}</p>
+    <h2><a href=#a>Cups</a></h2><p>{long}</p><p style="display: none">unseen</p><div class="sidebar"><p>{long}</p></div></div>"""
+    assert extract.main_text(page) == "\n\n".join(["Tea", long.strip(), "Cups", long.strip()])
+    page = f"<article><p>{long}</p><p><a href=x>The source</a></p></article><div class=comments><p>{long}</p></div>"
+    assert extract.main_text(page) == f"{long.strip()}\n\nThe source"
+
+
 def test_main_text_by_surge_and_dive_where_nothing_is_marked():
     long = "plain sentence " * 10
     page = "<div>Menu</div><div></div><hr>" + "<div><a href=x>a link somewhere</a></div>" * 5 + f"<div>{long}</div><div>Short.</div><div>{long}</div>"
