@@ -13,11 +13,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfplan.llm.components import connected_components
@@ -43,37 +43,45 @@ def _best(near: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return row[kept], column.ravel()[kept]
 
 
-def first_neighbours(nodes: DataFrame, seed: int, threshold: float) -> DataFrame:
-    """Neighbours from one random order: by label, then by the sides of random planes that a vector is on.
+def _sides(seed: int) -> Column:
+    """The sides of 16 random planes that a vector is on."""
+    width = F.size("vector")
+    planes = [F.zip_with("vector", F.transform(F.sequence(F.lit(1), width), lambda i, p=p: F.pmod(F.xxhash64(i, F.lit(seed), F.lit(p)), F.lit(2001)) - 1000),
+                         lambda x, y: x * y) for p in range(16)]
+    return F.concat(*[F.when(F.aggregate(p, F.lit(0.0), lambda a, x: a + x) > 0, "1").otherwise("0") for p in planes])
+
+
+def first_neighbours(nodes: DataFrame, seeds: Sequence[int], threshold: float) -> DataFrame:
+    """Neighbours from one random order per seed: by label, then by the sides of random planes that a vector is on.
 
     Besides each node's best of its stretch, there are links that hold together what
     is above the threshold there, however many that are.
     """
-    width = F.size("vector")
-    planes = [F.zip_with("vector", F.transform(F.sequence(F.lit(1), width), lambda i, p=p: F.pmod(F.xxhash64(i, F.lit(seed), F.lit(p)), F.lit(2001)) - 1000),
-                         lambda x, y: x * y) for p in range(16)]
-    sides = F.concat(*[F.when(F.aggregate(p, F.lit(0.0), lambda a, x: a + x) > 0, "1").otherwise("0") for p in planes])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, STRETCH):
                 part = batch.slice(at, STRETCH)
                 ids, labels, x = part.column(0).to_numpy(), part.column(1).to_numpy(), matrix(part.column(2))
-                near = np.where(labels[:, None] == labels[None, :], x @ x.T, -2)
-                np.fill_diagonal(near, -2)
+                apart = (labels[:, None] == labels[None, :]) & (ids[:, None] != ids[None, :])  # two orders may meet
+                near = np.where(apart, x @ x.T, -2)
                 i, j = _best(near, LIST)
                 a, b = spanning_links(*np.nonzero(near >= threshold), len(ids))
                 i, j = np.concatenate((i, a)), np.concatenate((j, b))
-                yield _edges(ids[i], ids[j], np.maximum(near[i, j], np.where(np.arange(len(i)) >= len(i) - len(a), threshold, -2)))
+                near = np.maximum(near[i, j], np.where(np.arange(len(i)) >= len(i) - len(a), threshold, -2))
+                other = ids[i] != ids[j]
+                yield _edges(ids[i][other], ids[j][other], near[other])
 
-    order = nodes.select("id", "label", "vector", sides.alias("sides"))
-    return order.repartitionByRange("label", "sides", "id").sortWithinPartitions("label", "sides", "id").drop("sides").mapInArrow(run, _EDGE)
+    orders = F.explode(F.array(*[F.struct(F.lit(seed).alias("seed"), _sides(seed).alias("sides")) for seed in seeds]))
+    rows = nodes.select("id", "label", "vector", orders.alias("order"))
+    return rows.repartitionByRange("order", "label", "id").sortWithinPartitions("order", "label", "id").drop("order").mapInArrow(run, _EDGE)
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
     """The nearest ``LIST`` neighbours of each node."""
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("near"), "other"))
-    return edges.groupBy("id", "other").agg(F.max("near").alias("near")).withColumn("place", place).where(F.col("place") <= LIST).drop("place")
+    best = edges.repartition("id").groupBy("id", "other").agg(F.max("near").alias("near"))
+    return best.withColumn("place", place).where(F.col("place") <= LIST).drop("place")
 
 
 def introduce(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
@@ -84,10 +92,10 @@ def introduce(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
     """
     last = graph.groupBy("id").agg(F.when(F.count("*") >= LIST, F.min("near")).otherwise(-2.0).alias("last"))
     guests = graph.select(F.col("id").alias("host"), F.col("other").alias("id")).unionByName(
-        graph.select(F.col("other").alias("host"), "id")).distinct()
-    tables = guests.groupBy("host").agg(F.ceil(F.count("*") / _HOSTED).alias("tables"))
+        graph.select(F.col("other").alias("host"), "id")).repartition("host").distinct()
+    tables = F.ceil(F.count("*").over(Window.partitionBy("host")) / _HOSTED)
     seated = (
-        guests.join(tables, "host").join(nodes.select("id", "vector"), "id").join(last, "id", "left")
+        guests.withColumn("tables", tables).join(nodes.select("id", "vector"), "id").join(last, "id", "left")
         .groupBy("host", F.pmod(F.xxhash64("id", F.lit(seed)), "tables").alias("table"))
         .agg(F.collect_list(F.struct("id", F.coalesce("last", F.lit(-2.0)).alias("last"), "vector")).alias("guests"))
         .select(F.col("guests.id").alias("ids"), F.col("guests.last").alias("last"), F.flatten("guests.vector").alias("values"))
@@ -181,20 +189,18 @@ def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4, audits:
     labels = F.xxhash64("label").alias("label")  # labels of any type, as numbers
     nodes = classes.select("id", labels, "copies", "embedding").mapInArrow(
         scaled, "id long, label long, copies long, vector array<double>").checkpoint()
+    size = nodes.count()
     links = graph = vectors.sparkSession.createDataFrame([], _EDGE)
     for audit in range(audits):
-        found = graph
-        for order in range(ORDERS):
-            found = found.unionByName(first_neighbours(nodes, audit * ORDERS + order, threshold))
-        found = found.checkpoint()
+        found = graph.unionByName(first_neighbours(nodes, range(audit * ORDERS, (audit + 1) * ORDERS), threshold)).checkpoint()
         links = links.unionByName(found.where(F.col("near") >= threshold))
         graph = _shortened(found).checkpoint()
         for turn in range(rounds):
             better = introduce(graph, nodes, turn).distinct().checkpoint()
             links = links.unionByName(better.where(F.col("near") >= threshold))
-            changed = better.select("id").distinct().count()
+            changed = better.agg(F.approx_count_distinct("id")).first()[0]
             graph = _shortened(graph.unionByName(better)).checkpoint()
-            if changed <= 0.01 * nodes.count():
+            if changed <= 0.01 * size:
                 break
         links = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"), "near").distinct().checkpoint()
         groups = connected_components(links, "id", "other").checkpoint()
