@@ -202,7 +202,6 @@ def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4, audits:
         if missed.isEmpty():
             break
         links = links.unionByName(missed)
-    else:
         groups = connected_components(links, "id", "other").checkpoint()
     counted = nodes.join(_link_counts(nodes, groups, threshold), "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
