@@ -1,20 +1,18 @@
-"""Approximate aggregates: distinct series per day, sales quantiles, heavy hitters.
+"""Distinct series per day (estimated), sales quantiles and best-selling products.
 
-Each is a mergeable aggregate with map-side partial aggregation, so a hot day
-or product is reduced before the shuffle.
+Each starts with an aggregate that is reduced before the shuffle, so a hot day
+or product does not end up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import iso_weekday
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
-# Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_active_series(valid_sale: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -24,14 +22,23 @@ def approx_active_series(valid_sale: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     return selling.groupBy("sale_date").agg(F.approx_count_distinct(pair, rsd).cast("double").alias("active_series"))
 
 
-def approx_sales_quantiles(valid_sale: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Median and 90th percentile of non-zero daily sales per product and ISO weekday."""
+def approx_sales_quantiles(valid_sale: DataFrame) -> DataFrame:
+    """Median and 90th percentile of non-zero daily sales per product and ISO weekday.
+
+    Sales repeat a few small counts, so rows are first counted per value; the smallest value
+    whose running total reaches the wanted rank is then exact, without a sketch.
+    """
+    group = ["product_id", "dw"]
     rows = valid_sale.where(F.col("sale_count").isNotNull() & (F.col("sale_count") != 0))
-    grouped = rows.groupBy("product_id", iso_weekday(F.col("sale_date")).alias("dw")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("sale_count", [0.5, 0.9], accuracy).alias("_q"),
+    values = rows.groupBy("product_id", iso_weekday(F.col("sale_date")).alias("dw"), "sale_count").agg(
+        F.count(F.lit(1)).alias("_rows"))
+    upward = Window.partitionBy(*group).orderBy("sale_count")
+    ranked = values.withColumn("_upto", F.sum("_rows").over(upward)).withColumn(
+        "n", F.sum("_rows").over(Window.partitionBy(*group)))
+    return ranked.groupBy(*group, "n").agg(
+        F.min(F.when(F.col("_upto") * 2 >= F.col("n"), F.col("sale_count"))).alias("p50"),
+        F.min(F.when(F.col("_upto") * 10 >= F.col("n") * 9, F.col("sale_count"))).alias("p90"),
     )
-    return grouped.select("product_id", "dw", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
 def top_products_by_share(valid_sale: DataFrame, min_share: float = 0.005) -> DataFrame:

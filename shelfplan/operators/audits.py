@@ -35,9 +35,10 @@ def sales_duplicate_audit(sale: DataFrame) -> DataFrame:
     Identical whole rows are collapsed with a count first, then rows sharing a
     count value, then keys; each level is a plain grouped count, so there is
     no distinct aggregation and no collected list, however many copies a key has.
+    Rows are partitioned by key once, which serves all three levels.
     """
     key = PAIR + ["sale_date"]
-    copies = sale.groupBy(*sale.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = sale.repartition(*key).groupBy(*sale.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_count = copies.groupBy(*key, "sale_count").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),

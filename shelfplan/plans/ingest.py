@@ -71,8 +71,7 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, table: str) ->
     if store.store_exists(spark, path):
         stored = store.read_store(spark, path, schema, date_col).where(F.col(date_col).isin(dates))
         merged = stored.unionByName(staged)
-    final = store.stage(latest.valid_rows(merged, table), spark, f"{table}-merged")
-    store.write_partitions(spark, final, path, date_col, schema, dates)
+    store.write_partitions(spark, latest.valid_rows(merged, table), path, date_col, schema, dates)
     return staged
 
 
@@ -86,8 +85,7 @@ def append_distinct(spark: SparkSession, path: str, rows: DataFrame, schema: Str
     merged = staged
     if store.store_exists(spark, path):
         merged = store.read_store(spark, path, schema, date_col).where(F.col(date_col).isin(dates)).unionByName(staged)
-    final = store.stage(merged.distinct(), spark, "quarantine-merged")
-    store.write_partitions(spark, final, path, date_col, schema, dates)
+    store.write_partitions(spark, merged.distinct(), path, date_col, schema, dates)
 
 
 def ingest_sales_feed(spark: SparkSession, feed: DataFrame, product: DataFrame, branch: DataFrame,
@@ -104,8 +102,3 @@ def ingest_stock_snapshots(spark: SparkSession, feed: DataFrame, product: DataFr
     clean, bad = split_stock_feed(feed, product, branch)
     append_distinct(spark, quarantine_path, bad, _with_reason(schemas.REMAIN), "remain_date")
     return merge_latest(spark, clean_path, clean, "remain")
-
-
-def merge_corrections(existing: DataFrame, update: DataFrame) -> DataFrame:
-    """Each key's latest row over an existing deduplicated table and newly loaded rows."""
-    return latest.valid_sale(existing.unionByName(update))

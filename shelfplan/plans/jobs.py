@@ -4,8 +4,8 @@
   stored sales_plan rows within the product and store scope.
 * ``daily_shipment_job`` computes the day's shipments and replaces the stored
   load_plan rows of the shipment date within the scope.
-* ``forecast_backfill_job`` recomputes many plan weeks in one pass and
-  replaces all of their dates in one write.
+* ``forecast_backfill_job`` recomputes many plan weeks in a few passes; a
+  restart goes on with the weeks not yet stored.
 * ``incremental_forecast_job`` refreshes a stored week only for the pairs
   whose history gained late or corrected rows since the last run.
 * ``compact_plan_store`` keeps only the latest run per key.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan import schemas
-from shelfplan.functions.dates import instant_lit, parse_date, plan_days
+from shelfplan.functions.dates import instant_lit, parse_date, plan_days, weekly_starts
 from shelfplan.operators import forecast, latest, shipments
 from shelfplan.operators.filters import filter_scope
 from shelfplan.sources import store
@@ -78,21 +78,30 @@ def daily_shipment_job(spark: SparkSession, tables: dict[str, DataFrame], load_s
 
 
 def forecast_backfill_job(spark: SparkSession, sale: DataFrame, plan_store: str, first_week: object,
-                          last_week: object, run_time: object = None) -> DataFrame:
-    """Recompute and store every plan week from ``first_week`` through ``last_week``.
+                          last_week: object, run_time: object = None, weeks_per_pass: int = 26) -> DataFrame:
+    """Recompute and store every plan week from ``first_week`` through ``last_week``; returns their stored rows.
 
-    All weeks come out of one aggregation and go into one partition
-    overwrite, so a restart simply repeats the run and cannot duplicate a week.
+    ``weeks_per_pass`` weeks come out of one aggregation and go into one overwrite.  A
+    restart with the same ``run_time`` skips the weeks that already hold rows of that run
+    and goes on with the others.
     """
-    from shelfplan.functions.dates import weekly_starts
-
     starts = weekly_starts(first_week, last_week)
-    rows = forecast.multi_week_forecast(latest.valid_sale(sale), starts)
-    stamped = _stamp(rows.drop("plan_week_start"), run_time)
-    dates = [d for w in starts for d in week_dates(w)]
-    written = store.replace_rows(spark, plan_store, stamped, schemas.SALES_PLAN, "sale_plan_date", dates)
+    store.finish_overwrites(spark, plan_store, schemas.SALES_PLAN, "sale_plan_date")
+    dates = F.col("sale_plan_date").between(F.lit(starts[0]), F.lit(week_dates(starts[-1])[-1]))
     into_week = F.pmod(F.datediff("sale_plan_date", F.lit(starts[0])), F.lit(7))
-    return written.withColumn("plan_week_start", F.date_sub("sale_plan_date", into_week)).select(*rows.columns)
+    week = F.date_sub("sale_plan_date", into_week).alias("plan_week_start")
+    left = starts
+    if run_time is not None:
+        stored = read_plan_store(spark, plan_store, "sales_plan").where(dates & (F.col("planned_at") == instant_lit(run_time)))
+        done = {r[0] for r in stored.select(week).distinct().collect()}  # one value per week
+        left = [start for start in starts if start not in done]
+    for i in range(0, len(left), weeks_per_pass):
+        weeks = left[i:i + weeks_per_pass]
+        rows = forecast.multi_week_forecast(latest.valid_sale(sale), weeks).drop("plan_week_start")
+        store.replace_rows(spark, plan_store, _stamp(rows, run_time), schemas.SALES_PLAN, "sale_plan_date",
+                           [day for start in weeks for day in week_dates(start)])
+    written = read_plan_store(spark, plan_store, "sales_plan").where(dates)
+    return written.select(week, "product_id", "branch_id", "sale_plan_date", "dw", "sale_plan_count")
 
 
 def changed_pairs(sale: DataFrame, first_plan_day: object, last_run: object, history_days: int = 35) -> DataFrame:
@@ -104,20 +113,19 @@ def changed_pairs(sale: DataFrame, first_plan_day: object, last_run: object, his
     return window.where(F.col("loaded_at") > instant_lit(last_run)).select("product_id", "branch_id").distinct()
 
 
-def incremental_forecast(sale: DataFrame, first_plan_day: object, last_run: object,
+def incremental_forecast(sale: DataFrame, first_plan_day: object, pairs: DataFrame,
                          history_days: int = 35) -> DataFrame:
-    """Forecast rows of the week for the changed pairs only; equal to the full run's rows for them."""
-    pairs = changed_pairs(sale, first_plan_day, last_run, history_days)
-    valid = latest.valid_sale(sale).join(pairs, ["product_id", "branch_id"], "left_semi")
+    """Forecast rows of the week for ``pairs`` only; equal to the full run's rows for them."""
+    valid = latest.valid_sale(sale.join(pairs, ["product_id", "branch_id"], "left_semi"))
     day = parse_date(first_plan_day)
     return forecast.weekly_forecast(valid, day, day - _dt.timedelta(days=history_days))
 
 
 def incremental_forecast_job(spark: SparkSession, sale: DataFrame, plan_store: str, first_plan_day: object,
                              last_run: object, run_time: object = None) -> DataFrame:
-    """Replace the stored week only for pairs whose history changed since ``last_run``."""
+    """Replace the stored week only for pairs whose history changed since ``last_run``; returns their new rows."""
     pairs = store.stage(changed_pairs(sale, first_plan_day, last_run), spark, "changed")
-    rows = _stamp(incremental_forecast(sale, first_plan_day, last_run), run_time)
+    rows = _stamp(incremental_forecast(sale, first_plan_day, pairs), run_time)
     return store.replace_rows(spark, plan_store, rows, schemas.SALES_PLAN, "sale_plan_date",
                               week_dates(first_plan_day), scope=pairs)
 

@@ -355,10 +355,10 @@ def ingest_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week-of-2024-12-26 rows for pairs whose history was loaded after 2024-12-25 20:00 UTC."""
-    from shelfplan.plans.jobs import incremental_forecast
-
-    return incremental_forecast(_t(spark, data_dir, "sale"), PLAN_DAY, LAST_RUN)
+    """Refresh the week of 2024-12-26 in a copy of the stored plans for pairs with history loaded after 2024-12-25 20:00 UTC."""
+    path = _plan_copy(spark, data_dir, "sales_plan")
+    rows = jobs.incremental_forecast_job(spark, _t(spark, data_dir, "sale"), path, PLAN_DAY, LAST_RUN, run_time=RUN_TIME)
+    return rows.drop("planned_at")
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,9 +71,13 @@ def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _new_folder(spark: SparkSession, label: str) -> str:
+    return f"{work_dir(spark)}/staging/{label}-{uuid.uuid4().hex}"
+
+
 def stage(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared work folder and read it back."""
-    folder = f"{work_dir(spark)}/staging/{label}-{uuid.uuid4().hex}"
+    folder = _new_folder(spark, label)
     df.write.mode("error").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
@@ -121,18 +125,24 @@ def _overwrite(spark: SparkSession, folder: str, path: str, date_col: str, schem
 
 
 def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
-                     dates: Iterable[_dt.date]) -> None:
-    """Make the partitions ``dates`` of ``path`` hold exactly ``rows``, which ``stage`` returned.
+                     dates: Iterable[_dt.date] = ()) -> None:
+    """Make the partitions ``dates`` of ``path``, and those of every date in ``rows``, hold exactly ``rows``.
 
-    The overwrite is recorded in the table's folder until it is complete.
+    The rows are first copied to the work folder, and the overwrite is recorded in the
+    table's folder until it is complete; then the copy is deleted.
     """
-    dates = sorted(set(dates))
-    folder = rows.inputFiles()[0].rpartition("/")[0]
-    record = f"{path}/_overwrite-{uuid.uuid4().hex}"
-    _write_note(spark, record, json.dumps({"folder": folder, "dates": [day.isoformat() for day in dates]}))
-    _overwrite(spark, folder, path, date_col, schema, dates)
-    fs, hpath = _file_system(spark, record)
-    fs.delete(hpath, False)
+    folder = _new_folder(spark, "overwrite")
+    rows.select(*schema.fieldNames()).write.mode("error").parquet(folder)
+    copied = spark.read.schema(schema).parquet(folder).select(date_col).distinct().collect()  # one value per date
+    dates = sorted(set(dates) | {r[0] for r in copied})
+    if dates:
+        record = f"{path}/_overwrite-{uuid.uuid4().hex}"
+        _write_note(spark, record, json.dumps({"folder": folder, "dates": [day.isoformat() for day in dates]}))
+        _overwrite(spark, folder, path, date_col, schema, dates)
+        fs, hpath = _file_system(spark, record)
+        fs.delete(hpath, False)
+    fs, hpath = _file_system(spark, folder)
+    fs.delete(hpath, True)
 
 
 def finish_overwrites(spark: SparkSession, path: str, schema: StructType, date_col: str) -> None:
@@ -180,7 +190,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
         if scope is not None:
             pairs = scope.select("product_id", "branch_id").distinct()
             outside = outside.unionByName(inside.join(pairs, ["product_id", "branch_id"], "left_anti"))
-        final = stage(outside.unionByName(new_staged), spark, "final")
+        final = outside.unionByName(new_staged)
     else:
         final = new_staged
     write_partitions(spark, final, path, date_col, schema, dates)
@@ -190,12 +200,8 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
 def rewrite_all(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, date_col: str) -> None:
     """Replace every date partition present in ``path`` or ``rows`` by ``rows``."""
     finish_overwrites(spark, path, schema, date_col)
-    staged = stage(rows.select(*schema.fieldNames()), spark, "rewrite")
-    stored_dates = []
-    if store_exists(spark, path):
-        stored_dates = [r[0] for r in read_store(spark, path, schema, date_col).select(date_col).distinct().collect()]
-    new_dates = [r[0] for r in staged.select(date_col).distinct().collect()]
-    write_partitions(spark, staged, path, date_col, schema, set(stored_dates) | set(new_dates))
+    stored_dates = read_store(spark, path, schema, date_col).select(date_col).distinct().collect()
+    write_partitions(spark, rows, path, date_col, schema, [r[0] for r in stored_dates])
 
 
 def seed_store(spark: SparkSession, table: DataFrame, path: str, schema: StructType, date_col: str) -> None:

@@ -95,11 +95,36 @@ def test_backfill_restart_does_not_duplicate(spark, data_dirs, scratch_dir):
     assert rows_of(stored_week) == rows_of(week)
 
 
+def test_backfill_restart_goes_on_with_the_remaining_weeks(spark, data_dirs, scratch_dir, monkeypatch):
+    sale = read_table(spark, data_dirs["sf0.001"], "sale")
+    tables, computed = [], []
+    whole = forecast.multi_week_forecast
+
+    def stop_at_third_pass(valid, weeks):
+        if len(computed) == 2:
+            raise KeyboardInterrupt
+        computed.append(weeks)
+        return whole(valid, weeks)
+
+    for name in ("clean", "stopped"):
+        path = os.path.join(scratch_dir, name)
+        run = lambda: jobs.forecast_backfill_job(spark, sale, path, "2024-11-28", "2024-12-19", RUN, weeks_per_pass=1)
+        if name == "stopped":
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(forecast, "multi_week_forecast", stop_at_third_pass)
+                run()
+            later = []
+            monkeypatch.setattr(forecast, "multi_week_forecast", lambda v, w: later.append(w) or whole(v, w))
+        tables.append(rows_of(run()))
+    assert tables[0] == tables[1] and len({row[0] for row in tables[0]}) == 4
+    assert len(later) == 2 and not [week for week in later if week in computed]
+
+
 def test_incremental_refresh_matches_full_run_for_changed_pairs(spark, data_dirs, scratch_dir):
     sale = read_table(spark, data_dirs["sf0.01"], "sale")
     last_run = dt.datetime(2024, 12, 25, 20, 0, tzinfo=dt.timezone.utc)
     changed = jobs.changed_pairs(sale, "2024-12-26", last_run)
-    refreshed = jobs.incremental_forecast(sale, "2024-12-26", last_run)
+    refreshed = jobs.incremental_forecast(sale, "2024-12-26", changed)
     full = forecast.weekly_forecast(latest.valid_sale(sale), "2024-12-26").join(
         changed, ["product_id", "branch_id"], "left_semi"
     )
