@@ -7,49 +7,36 @@ so a restart neither loses nor doubles anything.
 
 * ``sales_ingest_stream``: upsert each batch into a clean, date-partitioned
   sale table, latest load per key.
-* ``weekday_stats_stream``: per product, store and ISO weekday, keep the
-  latest value of every day in state (``applyInPandasWithState``) and emit the
-  group's statistics whenever it changes.
-* ``stock_estimate_stream``: per product and store, keep the latest snapshot
-  and sale of every day in state and emit the stock at the end of ``as_of``.
+* ``weekday_stats_stream``: keep sales statistics per product, store and ISO weekday.
+* ``stock_estimate_stream``: keep the stock at the end of ``as_of`` per product and store.
 * ``daily_units_stream``: accept rows that arrive before their day's grace
   period ends, keep the latest per key, and emit a day's units per product
   once the feed has moved past its grace period.
 
-Stateful results are appended as a change log, one partition per batch; the
-current value of a key is its row from the latest batch (``current_rows``).
+The last three append each batch's rows to a log, one folder per batch, and pick the
+valid row of a key when they read it, so a late row rewrites nothing.  The two that keep
+values per product and store recompute them for the pairs in the batch, from all their
+logged rows.  A batch reads the log once: feed such a stream in few large batches.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from shelfplan import schemas
-from shelfplan.functions.dates import MICROS_PER_DAY, iso_weekday, parse_date, utc_date
+from shelfplan.functions.dates import MICROS_PER_DAY, parse_date, utc_date
+from shelfplan.operators import latest
+from shelfplan.operators.stats import sales_summary
+from shelfplan.operators.stock import stock_on_hand
 from shelfplan.plans.ingest import merge_latest
 from shelfplan.sources import store
 
-EPOCH = _dt.date(1970, 1, 1)
-
-# The state functions below run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+PAIR = ["product_id", "branch_id"]
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -69,25 +56,43 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _append_changelog(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
+def _log_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write the rows of one batch to the log at ``path`` and read them back."""
+    folder = f"{path}/batch_id={int(batch_id)}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-    return write
 
+def _refresh_pairs(path: str, compute: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Log each batch, and log what ``compute`` makes of all rows of the pairs in it.
 
-def current_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Each key's row from the latest batch of a change log."""
-    log = spark.read.parquet(path)
-    pick = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(pick)).where("_r = 1").drop("_r", "batch_id")
+    A pair without a result gets one row of nulls, which replaces its earlier result.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pairs = _log_batch(batch, f"{path}/rows", batch_id).select(*PAIR).distinct()
+        history = _read_log(spark, f"{path}/rows", batch.schema).join(pairs, PAIR, "left_semi")
+        _log_batch(pairs.join(compute(history), PAIR, "left"), f"{path}/results", batch_id)
+
+    return update
+
+
+def _current_results(spark: SparkSession, path: str) -> DataFrame:
+    """Each pair's results from the latest batch that held the pair."""
+    newest = F.max("batch_id").over(Window.partitionBy(*PAIR))
+    results = spark.read.parquet(f"{path}/results").withColumn("_newest", newest)
+    return results.where(F.col("batch_id") == F.col("_newest")).drop("batch_id", "_newest")
 
 
 # ---------------------------------------------------------------- sales ingest
 
 
 def sales_ingest_stream(spark: SparkSession, feed_dir: str, sink_path: str, checkpoint: str,
-                        files_per_batch: int | None = 1, available_now: bool = True):
+                        files_per_batch: int | None = None, available_now: bool = True):
     """Upsert every batch of the sale feed into the clean table at ``sink_path``."""
     stream = read_feed(spark, feed_dir, "sale", files_per_batch)
 
@@ -99,144 +104,49 @@ def sales_ingest_stream(spark: SparkSession, feed_dir: str, sink_path: str, chec
 
 # ------------------------------------------------------------- weekday stats
 
-STATS_STATE = StructType([
-    StructField("days", ArrayType(IntegerType())),
-    StructField("loaded", ArrayType(LongType())),
-    StructField("counts", ArrayType(IntegerType())),
-])
-
-STATS_OUT = StructType([
-    StructField("product_id", LongType()), StructField("branch_id", LongType()), StructField("dw", IntegerType()),
-    StructField("sale_days", LongType()), StructField("total_count", LongType()),
-    StructField("avg_dw_count", IntegerType()), StructField("min_dw_count", IntegerType()),
-    StructField("max_dw_count", IntegerType()),
-])
-
 
-def _latest_by_day(old_days, old_loaded, old_counts, new: pd.DataFrame, day_col: str) -> dict:
-    """Merge new rows into day -> (loaded, count); latest load wins, ties to the larger count."""
-    best: dict[int, tuple[int, int | None]] = {}
-
-    def offer(day: int, loaded: int, count) -> None:
-        count = None if count is None or pd.isna(count) else int(count)
-        rank = (loaded, count is not None, count if count is not None else 0)
-        current = best.get(day)
-        if current is None or rank > (current[0], current[1] is not None, current[1] or 0):
-            best[day] = (loaded, count)
-
-    for day, loaded, count in zip(old_days or [], old_loaded or [], old_counts or []):
-        offer(int(day), int(loaded), count)
-    for day, loaded, count in zip(new[day_col], new["_loaded"], new["_count"]):
-        offer(int(day), int(loaded), count)
-    return best
-
-
-def _trunc_div(total: int, days: int) -> int:
-    quotient = abs(total) // days
-    return quotient if total >= 0 else -quotient
-
-
-def _update_stats(key, batches: Iterator[pd.DataFrame], state):
-    new = pd.concat(list(batches), ignore_index=True)
-    old = state.get if state.exists else (None, None, None)
-    best = _latest_by_day(old[0], old[1], old[2], new, "_day")
-    days = sorted(best)
-    state.update(([int(d) for d in days], [best[d][0] for d in days], [best[d][1] for d in days]))
-    values = [best[d][1] for d in days if best[d][1] not in (None, 0)]
-    product_id, branch_id, dw = (int(k) for k in key)
-    if values:
-        total = sum(values)
-        row = (product_id, branch_id, dw, len(values), total, _trunc_div(total, len(values)), min(values), max(values))
-    else:
-        row = (product_id, branch_id, dw, 0, 0, None, None, None)
-    yield pd.DataFrame([row], columns=STATS_OUT.fieldNames())
-
-
-def weekday_stats_stream(spark: SparkSession, feed_dir: str, changelog: str, checkpoint: str,
-                         files_per_batch: int | None = 1, available_now: bool = True):
-    """Keep per product, store and ISO weekday statistics of the latest daily sales."""
-    stream = read_feed(spark, feed_dir, "sale", files_per_batch).select(
-        "product_id", "branch_id", iso_weekday(F.col("sale_date")).alias("dw"),
-        F.unix_date("sale_date").alias("_day"), F.unix_micros("loaded_at").alias("_loaded"),
-        F.col("sale_count").alias("_count"),
-    )
-    stats = stream.groupBy("product_id", "branch_id", "dw").applyInPandasWithState(
-        _update_stats, STATS_OUT, STATS_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _run(stats.writeStream.outputMode("update").foreachBatch(_append_changelog(changelog)), checkpoint,
-                available_now)
+def weekday_stats_stream(spark: SparkSession, feed_dir: str, path: str, checkpoint: str,
+                         files_per_batch: int | None = None, available_now: bool = True):
+    """Keep statistics of the valid daily sales per product, store and ISO weekday under ``path``."""
+    stream = read_feed(spark, feed_dir, "sale", files_per_batch)
+    refresh = _refresh_pairs(path, lambda sale: sales_summary(latest.valid_sale(sale)))
+    return _run(stream.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
-def weekday_stats_result(spark: SparkSession, changelog: str) -> DataFrame:
-    rows = current_rows(spark, changelog, ["product_id", "branch_id", "dw"])
-    return rows.where(F.col("sale_days") > 0).select(*STATS_OUT.fieldNames())
+def weekday_stats_result(spark: SparkSession, path: str) -> DataFrame:
+    return _current_results(spark, path).where(F.col("sale_days").isNotNull()).select(
+        *PAIR, "dw", "sale_days", "total_count", "avg_dw_count", "min_dw_count", "max_dw_count")
 
 
 # ------------------------------------------------------------ stock estimate
 
-STOCK_STATE = StructType([
-    StructField("snap_days", ArrayType(IntegerType())), StructField("snap_loaded", ArrayType(LongType())),
-    StructField("snap_counts", ArrayType(IntegerType())), StructField("sale_days", ArrayType(IntegerType())),
-    StructField("sale_loaded", ArrayType(LongType())), StructField("sale_counts", ArrayType(IntegerType())),
-])
 
-STOCK_OUT = StructType([
-    StructField("product_id", LongType()), StructField("branch_id", LongType()),
-    StructField("snapshot_date", DateType()), StructField("stock_count", LongType()),
-    StructField("seen", IntegerType()),
-])
+def stock_estimate_stream(spark: SparkSession, remain_dir: str, sale_dir: str, path: str, checkpoint: str,
+                          as_of: object, files_per_batch: int | None = None, available_now: bool = True):
+    """Keep the stock at the end of ``as_of`` per pair under ``path`` while snapshots and sales stream in."""
+    day = parse_date(as_of)
 
+    def facts(table: str, dir_: str) -> DataFrame:
+        key, loaded, count = schemas.FACTS[table]
+        return read_feed(spark, dir_, table, files_per_batch).select(
+            F.lit(table).alias("feed"), *PAIR, F.col(key[-1]).alias("day"), F.col(count).alias("count"), loaded)
 
-def stock_from_state(snaps: dict, sales: dict, as_of_day: int) -> tuple[int | None, int, bool]:
-    """(snapshot day, stock at the end of ``as_of_day``, pair seen by then) from day -> (loaded, count)."""
-    kept = [d for d, (_, c) in snaps.items() if c is not None and d <= as_of_day]
-    seen = bool(kept) or any(d <= as_of_day for d in sales)
-    if not kept:
-        return None, 0, seen
-    snap_day = max(kept)
-    sold = sum(c for d, (_, c) in sales.items() if c is not None and snap_day < d <= as_of_day)
-    return snap_day, max(0, snaps[snap_day][1] - sold), seen
-
-
-def _update_stock_fn(as_of_day: int):
-    def update(key, batches: Iterator[pd.DataFrame], state):
-        new = pd.concat(list(batches), ignore_index=True)
-        old = state.get if state.exists else (None,) * 6
-        is_snap = new["_kind"] == 1
-        snaps = _latest_by_day(old[0], old[1], old[2], new[is_snap], "_day")
-        sales = _latest_by_day(old[3], old[4], old[5], new[~is_snap], "_day")
-        sd, sl = sorted(snaps), sorted(sales)
-        state.update(([int(d) for d in sd], [snaps[d][0] for d in sd], [snaps[d][1] for d in sd],
-                      [int(d) for d in sl], [sales[d][0] for d in sl], [sales[d][1] for d in sl]))
-        snap_day, stock, seen = stock_from_state(snaps, sales, as_of_day)
-        snap_date = EPOCH + _dt.timedelta(days=snap_day) if snap_day is not None else None
-        yield pd.DataFrame([(int(key[0]), int(key[1]), snap_date, stock, int(seen))], columns=STOCK_OUT.fieldNames())
-
-    return update
+    def valid(rows: DataFrame, table: str) -> DataFrame:
+        key, loaded, count = schemas.FACTS[table]
+        own = rows.where(F.col("feed") == table)
+        return latest.valid_rows(own.select(*PAIR, F.col("day").alias(key[-1]), F.col("count").alias(count), loaded), table)
 
+    def stock(rows: DataFrame) -> DataFrame:
+        kept = valid(rows, "remain").where(F.col("remain_count").isNotNull())
+        return stock_on_hand(kept, valid(rows, "sale"), day)
 
-def stock_estimate_stream(spark: SparkSession, remain_dir: str, sale_dir: str, changelog: str, checkpoint: str,
-                          as_of: object, files_per_batch: int | None = 1, available_now: bool = True):
-    """Keep the end-of-day stock at ``as_of`` per pair while snapshots and sales stream in."""
-    as_of_day = (parse_date(as_of) - EPOCH).days
-    snaps = read_feed(spark, remain_dir, "remain", files_per_batch).select(
-        "product_id", "branch_id", F.lit(1).alias("_kind"), F.unix_date("remain_date").alias("_day"),
-        F.unix_micros("loaded_at").alias("_loaded"), F.col("remain_count").alias("_count"),
-    )
-    sales = read_feed(spark, sale_dir, "sale", files_per_batch).select(
-        "product_id", "branch_id", F.lit(0).alias("_kind"), F.unix_date("sale_date").alias("_day"),
-        F.unix_micros("loaded_at").alias("_loaded"), F.col("sale_count").alias("_count"),
-    )
-    estimate = snaps.unionByName(sales).groupBy("product_id", "branch_id").applyInPandasWithState(
-        _update_stock_fn(as_of_day), STOCK_OUT, STOCK_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return _run(estimate.writeStream.outputMode("update").foreachBatch(_append_changelog(changelog)), checkpoint,
-                available_now)
+    both = facts("remain", remain_dir).unionByName(facts("sale", sale_dir))
+    return _run(both.writeStream.foreachBatch(_refresh_pairs(path, stock)), checkpoint, available_now)
 
 
-def stock_estimate_result(spark: SparkSession, changelog: str) -> DataFrame:
-    rows = current_rows(spark, changelog, ["product_id", "branch_id"])
-    return rows.where(F.col("seen") == 1).select("product_id", "branch_id", "snapshot_date", "stock_count")
+def stock_estimate_result(spark: SparkSession, path: str) -> DataFrame:
+    return _current_results(spark, path).where(F.col("stock_count").isNotNull()).select(
+        *PAIR, "snapshot_date", "stock_count")
 
 
 # -------------------------------------------------------- daily units, grace
@@ -253,23 +163,21 @@ def accepted_rows(sale: DataFrame, grace_days: int) -> DataFrame:
     return sale.where(F.unix_micros("loaded_at") < deadline)
 
 
-def daily_units(accepted_latest: DataFrame) -> DataFrame:
-    return accepted_latest.groupBy("product_id", "sale_date").agg(
+def daily_units(valid_sale: DataFrame) -> DataFrame:
+    """Units and stores per product and day; a valid row stands for one store."""
+    return valid_sale.groupBy("product_id", "sale_date").agg(
         F.coalesce(F.sum(F.col("sale_count").cast("long")), F.lit(0).cast("long")).alias("units"),
-        F.countDistinct("branch_id").alias("stores"),
+        F.count("branch_id").alias("stores"),
     )
 
 
 def _emit_days(spark: SparkSession, accepted_path: str, out_path: str, first: _dt.date | None,
                last: _dt.date) -> None:
-    rows = store.read_store(spark, accepted_path, schemas.SALE, "sale_date").where(F.col("sale_date") <= F.lit(last))
+    rows = _read_log(spark, accepted_path, schemas.SALE).where(F.col("sale_date") <= F.lit(last))
     if first is not None:
         rows = rows.where(F.col("sale_date") > F.lit(first))
-    staged = store.stage(daily_units(rows), spark, "daily-units")
-    dates = [r[0] for r in staged.select("sale_date").distinct().collect()]  # days closed by this batch
-    if dates:
-        store.finish_overwrites(spark, out_path, DAILY_UNITS, "sale_date")
-        store.write_partitions(spark, staged, out_path, "sale_date", DAILY_UNITS, dates)
+    store.finish_overwrites(spark, out_path, DAILY_UNITS, "sale_date")
+    store.write_partitions(spark, daily_units(latest.valid_sale(rows)), out_path, "sale_date", DAILY_UNITS)
 
 
 def _closed_through(spark: SparkSession, progress: str) -> _dt.date | None:
@@ -280,10 +188,10 @@ def _closed_through(spark: SparkSession, progress: str) -> _dt.date | None:
 
 
 def daily_units_stream(spark: SparkSession, feed_dir: str, accepted_path: str, out_path: str, checkpoint: str,
-                       grace_days: int = 3, files_per_batch: int | None = 1, available_now: bool = True):
+                       grace_days: int = 3, files_per_batch: int | None = None, available_now: bool = True):
     """Stream daily units per product, closing each day once its grace period has passed.
 
-    Each batch upserts its accepted rows (latest per key) and then emits the
+    Each batch logs its accepted rows and then emits the
     days whose grace period ended before the latest load seen, that is every
     day d with d + grace_days <= the UTC date of the newest ``loaded_at``.
     Rows that arrive later than their grace period are dropped, corrections
@@ -294,12 +202,12 @@ def daily_units_stream(spark: SparkSession, feed_dir: str, accepted_path: str, o
 
     def process(batch: DataFrame, batch_id: int) -> None:
         newest_day = batch.agg(F.max(utc_date(F.col("loaded_at")))).first()[0]
-        merge_latest(spark, accepted_path, accepted_rows(batch, grace_days), "sale")
+        _log_batch(accepted_rows(batch, grace_days), accepted_path, batch_id)
         if newest_day is None:
             return
         last_closed = newest_day - _dt.timedelta(days=grace_days)
         before = _closed_through(spark, progress)
-        if store.store_exists(spark, accepted_path) and (before is None or last_closed > before):
+        if before is None or last_closed > before:
             _emit_days(spark, accepted_path, out_path, before, last_closed)
             spark.createDataFrame([(int(batch_id), last_closed)], "batch_id long, closed_through date").write.mode(
                 "overwrite").parquet(f"{progress}/batch_id={int(batch_id)}")
