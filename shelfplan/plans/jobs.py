@@ -42,7 +42,7 @@ def weekly_forecast_job(spark: SparkSession, sale: DataFrame, plan_store: str, f
                         first_analyze_day: object = "default", product_id: int | None = None,
                         branch_id: int | None = None, run_time: object = None) -> DataFrame:
     """Forecast the week from ``first_plan_day`` and store it in the sales_plan table at ``plan_store``."""
-    rows = forecast.weekly_forecast(latest.valid_sale(sale), first_plan_day, first_analyze_day, product_id, branch_id)
+    rows = forecast.weekly_forecast(latest.valid_rows(sale, "sale", keep=()), first_plan_day, first_analyze_day, product_id, branch_id)
     stamped = _stamp(rows, run_time)
     return store.replace_rows(spark, plan_store, stamped, schemas.SALES_PLAN, "sale_plan_date",
                               week_dates(first_plan_day), product_id=product_id, branch_id=branch_id)
@@ -66,8 +66,8 @@ def daily_shipment_job(spark: SparkSession, tables: dict[str, DataFrame], load_s
 
         stock = filter_scope(stored_stock(spark, stock_table, first - _dt.timedelta(days=1)), product_id, branch_id)
     result = shipments.shipment_plan(
-        latest.valid_sales_plan(tables["sales_plan"]), latest.kept_snapshots(tables["remain"]),
-        latest.valid_sale(tables["sale"]), tables["product"], tables["box_type"], first, day_count,
+        latest.valid_rows(tables["sales_plan"], "sales_plan", keep=()), latest.kept_snapshots(tables["remain"]),
+        latest.valid_rows(tables["sale"], "sale", keep=()), tables["product"], tables["box_type"], first, day_count,
         product_id, branch_id, lead_days, stock=stock,
     )
     staged = store.stage(result, spark, "shipments")
@@ -97,7 +97,7 @@ def forecast_backfill_job(spark: SparkSession, sale: DataFrame, plan_store: str,
         left = [start for start in starts if start not in done]
     for i in range(0, len(left), weeks_per_pass):
         weeks = left[i:i + weeks_per_pass]
-        rows = forecast.multi_week_forecast(latest.valid_sale(sale), weeks).drop("plan_week_start")
+        rows = forecast.multi_week_forecast(latest.valid_rows(sale, "sale", keep=()), weeks).drop("plan_week_start")
         store.replace_rows(spark, plan_store, _stamp(rows, run_time), schemas.SALES_PLAN, "sale_plan_date",
                            [day for start in weeks for day in week_dates(start)])
     written = read_plan_store(spark, plan_store, "sales_plan").where(dates)
@@ -116,7 +116,7 @@ def changed_pairs(sale: DataFrame, first_plan_day: object, last_run: object, his
 def incremental_forecast(sale: DataFrame, first_plan_day: object, pairs: DataFrame,
                          history_days: int = 35) -> DataFrame:
     """Forecast rows of the week for ``pairs`` only; equal to the full run's rows for them."""
-    valid = latest.valid_sale(sale.join(pairs, ["product_id", "branch_id"], "left_semi"))
+    valid = latest.valid_rows(sale.join(pairs, ["product_id", "branch_id"], "left_semi"), "sale", keep=())
     day = parse_date(first_plan_day)
     return forecast.weekly_forecast(valid, day, day - _dt.timedelta(days=history_days))
 

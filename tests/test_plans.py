@@ -35,8 +35,13 @@ def test_weekday_filters_reach_the_scan(spark, data_dirs):
     assert "PushedFilters: [IsNotNull(product_id), IsNotNull(branch_id), EqualTo(product_id,6), EqualTo(branch_id,3)" in plan
 
 
-def test_forecast_reads_only_needed_columns(spark, data_dirs):
-    df = runners.weekly_forecast_run(spark, data_dirs["sf0.001"])
-    plan = executed_plan(df)
+def test_forecast_job_reads_only_needed_columns(spark, data_dirs, monkeypatch):
+    from shelfplan.plans import jobs
+    from shelfplan.sources.tables import read_table
+
+    monkeypatch.setattr(jobs.store, "replace_rows", lambda spark, path, rows, *rest, **scope: rows)
+    sale = read_table(spark, data_dirs["sf0.001"], "sale")
+    plan = executed_plan(jobs.weekly_forecast_job(spark, sale, "not written", "2024-12-26"))
     assert "ReadSchema: struct<product_id:bigint,branch_id:bigint,sale_date:date,sale_count:int,loaded_at:timestamp>" in plan
     assert "GreaterThanOrEqual(sale_date,2024-11-21)" in plan
+    assert plan.count("Exchange") == 1  # deduplication and weekday totals share one shuffle
