@@ -67,11 +67,6 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every stored row of a table, unchanged, with its declared columns in order."""
-    return read_table(spark, data_dir, name)
-
-
 def preview_rows(table: DataFrame, n: int = 8) -> DataFrame:
     """The first ``n`` rows in ascending order of all columns, nulls first."""
     return table.orderBy(*[table[c].asc_nulls_first() for c in table.columns]).limit(int(n))
