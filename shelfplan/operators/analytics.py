@@ -1,8 +1,7 @@
 """Sales, plan and shipment analytics over the valid rows.
 
 All of these are grouped aggregations (partial aggregation before the
-shuffle) or per-group windows over already aggregated rows; dimensions are
-joined only after their size is checked.
+shuffle) or per-group windows over already aggregated rows.
 """
 
 from __future__ import annotations
