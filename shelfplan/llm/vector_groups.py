@@ -5,15 +5,18 @@
    together; every stretch of an order is compared within itself.
 3. Each node then introduces its neighbours, and those it is a neighbour of, to each
    other; whoever finds someone nearer updates its list, until few lists change.
-4. Pairs above the threshold are the links.  An audit compares a few hundred nodes with
-   all others; if links between groups were missed, the search goes on from new orders.
+4. Pairs above the threshold are the links.  All nodes then go through new random orders,
+   and a few hundred of them are compared with all others, again and again until that
+   joins no two groups.  So the effort grows with what the search has missed.
 5. A list too short for all of a node's links is saturated.  It is enlarged to the
    node's whole group, which is compared in tiles, so no link inside a group is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,8 @@ from shelfplan.llm.vectors import comparable, matrix, unit
 from shelfplan.session import ensure_checkpoint_dir
 
 LIST, STRETCH, ORDERS = 8, 512, 6
+#: New orders at a time that must join no two groups before the search ends.
+CHECKED = 12
 _HOSTED, _TILE, _AUDITED = 48, 1024, 256
 _EDGE = "id long, other long, near double"
 
@@ -49,10 +54,13 @@ def first_neighbours(nodes: DataFrame, seed: int, threshold: float) -> DataFrame
     Besides each node's best of its stretch, there are links that hold together what
     is above the threshold there, however many that are.
     """
-    width = F.size("vector")
-    planes = [F.zip_with("vector", F.transform(F.sequence(F.lit(1), width), lambda i, p=p: F.pmod(F.xxhash64(i, F.lit(seed), F.lit(p)), F.lit(2001)) - 1000),
-                         lambda x, y: x * y) for p in range(16)]
-    sides = F.concat(*[F.when(F.aggregate(p, F.lit(0.0), lambda a, x: a + x) > 0, "1").otherwise("0") for p in planes])
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = matrix(batch.column(2))
+                planes = np.random.default_rng(seed).normal(size=(x.shape[1], 16))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((x @ planes > 0) @ (1 << np.arange(16)))],
+                                                 names=["id", "label", "vector", "sides"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,10 +74,23 @@ def first_neighbours(nodes: DataFrame, seed: int, threshold: float) -> DataFrame
                 i, j = np.concatenate((i, a)), np.concatenate((j, b))
                 yield _edges(ids[i], ids[j], np.maximum(near[i, j], np.where(np.arange(len(i)) >= len(i) - len(a), threshold, -2)))
 
-    order = nodes.select("id", "label", "vector", sides.alias("sides"))
+    order = nodes.select("id", "label", "vector").mapInArrow(sides, "id long, label long, vector array<double>, sides long")
     return order.repartitionByRange("label", "sides", "id").sortWithinPartitions("label", "sides", "id").drop("sides").mapInArrow(run, _EDGE)
 
 
+def _ordered(nodes: DataFrame, seeds: Iterable[int], threshold: float) -> DataFrame:
+    """Neighbours from one random order for each seed."""
+    return reduce(DataFrame.unionByName, [first_neighbours(nodes, seed, threshold) for seed in seeds])
+
+
+def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links (id, other) whose ends are in different groups."""
+    ends = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
+    for end in ("id", "other"):
+        ends = ends.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    return ends.where(F.coalesce("id_group", "id") != F.coalesce("other_group", "other")).select("id", "other")
+
+
 def _shortened(edges: DataFrame) -> DataFrame:
     """The nearest ``LIST`` neighbours of each node."""
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("near"), "other"))
@@ -110,11 +131,11 @@ def introduce(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
     return seated.mapInArrow(run, _EDGE)
 
 
-def _missed(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links (id, other) between different groups, from comparing the audited nodes with all nodes."""
+def _missed(nodes: DataFrame, groups: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links (id, other) between different groups, from comparing the audited nodes, other ones for each seed, with all nodes."""
     placed = nodes.join(groups, nodes.id == groups.node, "left").select(
         "id", "label", "vector", F.coalesce("component", "id").alias("component"))
-    chosen = placed.orderBy(F.xxhash64("id", F.lit("audit"))).limit(_AUDITED).collect()
+    chosen = placed.orderBy(F.xxhash64("id", F.lit(seed))).limit(_AUDITED).collect()
     if not chosen:
         return nodes.sparkSession.createDataFrame([], _EDGE)
     y = np.array([row.vector for row in chosen])
@@ -158,7 +179,7 @@ def _link_counts(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataF
     return pairs.mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4, audits: int = 3) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4) -> DataFrame:
     """(vec_id, n_links, component_id): the near duplicates of each vector among those of its label.
 
     Two vectors are linked if their labels are equal and not null and their cosine, in
@@ -181,28 +202,24 @@ def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4, audits:
     labels = F.xxhash64("label").alias("label")  # labels of any type, as numbers
     nodes = classes.select("id", labels, "copies", "embedding").mapInArrow(
         scaled, "id long, label long, copies long, vector array<double>").checkpoint()
-    links = graph = vectors.sparkSession.createDataFrame([], _EDGE)
-    for audit in range(audits):
-        found = graph
-        for order in range(ORDERS):
-            found = found.unionByName(first_neighbours(nodes, audit * ORDERS + order, threshold))
-        found = found.checkpoint()
-        links = links.unionByName(found.where(F.col("near") >= threshold))
-        graph = _shortened(found).checkpoint()
-        for turn in range(rounds):
-            better = introduce(graph, nodes, turn).distinct().checkpoint()
-            links = links.unionByName(better.where(F.col("near") >= threshold))
-            changed = better.select("id").distinct().count()
-            graph = _shortened(graph.unionByName(better)).checkpoint()
-            if changed <= 0.01 * nodes.count():
-                break
-        links = links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other"), "near").distinct().checkpoint()
-        groups = connected_components(links, "id", "other").checkpoint()
-        missed = _missed(nodes, groups, threshold).checkpoint()
-        if missed.isEmpty():
+    found = _ordered(nodes, range(ORDERS), threshold).checkpoint()
+    links = found.where(F.col("near") >= threshold)
+    graph = _shortened(found).checkpoint()
+    for turn in range(rounds):
+        better = introduce(graph, nodes, turn).distinct().checkpoint()
+        links = links.unionByName(better.where(F.col("near") >= threshold))
+        changed = better.select("id").distinct().count()
+        graph = _shortened(graph.unionByName(better)).checkpoint()
+        if changed <= 0.01 * nodes.count():
+            break
+    groups = connected_components(links, "id", "other").checkpoint()
+    for again in count(1):
+        orders = range(again * CHECKED, (again + 1) * CHECKED)
+        found = _ordered(nodes, orders, threshold).where(F.col("near") >= threshold)
+        joins = _between(found, groups).unionByName(_missed(nodes, groups, threshold, again).select("id", "other")).checkpoint()
+        if joins.isEmpty():
             break
-        links = links.unionByName(missed)
-        groups = connected_components(links, "id", "other").checkpoint()
+        groups = connected_components(groups.toDF("id", "other").unionByName(joins), "id", "other").checkpoint()
     counted = nodes.join(_link_counts(nodes, groups, threshold), "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     member = usable.join(classes.select(F.col("label").alias("l"), F.col("embedding").alias("e"), "id"),

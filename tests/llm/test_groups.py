@@ -97,6 +97,19 @@ def test_vector_groups_equal_brute_force(spark):
     assert vector_groups.near_vectors(table.limit(0), 0.93).count() == 0
 
 
+def test_search_for_vector_groups_goes_on_until_none_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "STRETCH", 32)
+    monkeypatch.setattr(vector_groups, "_AUDITED", 1)
+    rng = np.random.default_rng(13)
+    x = rng.normal(size=(2000, 32))
+    x = np.concatenate((x, x[:600] + rng.normal(size=(600, 32)) * 0.3))
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id int, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    want = {(int(i), int(j)) for i, j in zip(*np.nonzero(np.triu(x @ x.T >= 0.93, 1)))}
+    found = vector_groups.near_vectors(table, 0.93, rounds=0).where("vec_id <> component_id").collect()
+    assert {(r.component_id, r.vec_id) for r in found} == want and len(want) > 400
+
+
 def test_nearest_vectors_recall_and_order(spark):
     data, usable, table = vectors(spark)
     x = np.array([row[1] for row in data[:usable]])
