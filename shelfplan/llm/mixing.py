@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfplan.llm.rows import numbered
 from shelfplan.llm.words import WORD
 from shelfplan.session import ensure_checkpoint_dir
 
@@ -52,34 +53,41 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
 
 
 def _positions(docs: DataFrame) -> DataFrame:
-    """Each document's size in words, and the words of its source before it in the shuffled order."""
+    """Each row's size in words, and the words of its source before it in the shuffled order."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    order = F.xxhash64("doc_id", F.lit("mix"))
-    sized = docs.select("doc_id", "source", size.alias("size"), order.alias("place")).withColumn(
+    content = F.xxhash64("text")
+    order = F.when(F.col("doc_id").isNull(), content).otherwise(F.xxhash64("doc_id", F.lit("mix")))
+    sized = docs.select("row_id", "doc_id", "source", size.alias("size"), content.alias("content"), order.alias("place")).withColumn(
         "range", F.shiftrightunsigned("place", 64 - _RANGES_BITS)).checkpoint()
     in_source = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size")).select(
         F.col("source").alias("s"), F.col("range").alias("r"),
         F.coalesce(F.sum("range_size").over(in_source), F.lit(0)).alias("earlier"))
-    in_range = Window.partitionBy("source", "range").orderBy("place", "doc_id", "size").rowsBetween(
+    in_range = Window.partitionBy("source", "range").orderBy("place", "doc_id", "size", "content", "row_id").rowsBetween(
         Window.unboundedPreceding, 0)
     return (
         sized.withColumn("through", F.sum("size").over(in_range))
         .join(ranges, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
-        .select("doc_id", "source", "size", (F.col("earlier") + F.col("through") - F.col("size")).alias("before"))
+        .select("row_id", "doc_id", "source", "size", (F.col("earlier") + F.col("through") - F.col("size")).alias("before"))
     )
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, repeats: int = 1) -> DataFrame:
-    """One row per document and repeat, in the order of the mix.
+    """One row per row of ``docs`` and repeat, in the order of the mix.
 
-    Columns: doc_id, copy (from 0), size, source, source_size, target, finish (virtual
+    Columns: row_id (a number for each row of ``docs``), doc_id, copy (from 0), size, source, source_size, target, finish (virtual
     time) and taken: the words of this copy that are in the mix.  That is all or
     none, except for the copy that a source is serving when the budget is used up,
     whose first words are taken.  The order depends only on ``doc_id``, so reruns
-    agree; rows of the same ``doc_id`` stand together.  A document without words has
-    size 0 and takes nothing.
+    agree; rows of the same ``doc_id`` stand together, each a document of its own, and
+    those without an id are ordered by their text.  A document without words has size 0
+    and takes nothing.
     """
+    return _mix(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row_id")), weights, budget, repeats)
+
+
+def _mix(docs: DataFrame, weights: Sequence[float], budget: float, repeats: int) -> DataFrame:
+    """The mix of ``docs``, whose rows have a ``row_id``."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _positions(docs).checkpoint()
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -98,14 +106,15 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], budget: float = 1
     """The documents of the mix in its order, with the columns of ``docs``.
 
     A document taken more than once has a row for each time.  One that the end of
-    the budget cuts keeps its first words, with the white space before each.
+    the budget cuts keeps its first words, with the white space before each.  Rows
+    with a repeated or null ``doc_id`` are documents like any other.
     """
-    taken = mix_sources(docs, weights, budget, repeats).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), "size", "taken", "finish", "copy")
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word with the white space before it
+    rows = numbered(docs)
+    taken = _mix(rows.select("row_id", "doc.doc_id", "doc.source", "doc.text"), weights, budget, repeats).where("taken > 0").select(
+        "row_id", "size", "taken", "finish", "copy")
+    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word with the white space before it
     text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), ""))
     return (
-        docs.join(taken, F.col("doc_id") == F.col("_id"))
-        .withColumn("text", text.otherwise(F.col("text")))
-        .orderBy("finish", "doc_id", "copy").select(*docs.columns)
+        rows.join(taken, "row_id").orderBy("finish", "doc.doc_id", "row_id", "copy")
+        .select(F.col("doc").withField("text", text.otherwise(F.col("doc.text"))).alias("doc")).select("doc.*")
     )

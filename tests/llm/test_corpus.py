@@ -93,6 +93,14 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(docs.limit(0), (1,)).count() == 0 and mixing.mixed_documents(docs.where("text = ''"), (1,)).count() == 0
 
 
+def test_mix_takes_rows_without_an_id_and_repeated_ones_once_each(spark):
+    rows = [(None, f"n{i} a b", "en", "x", 6) for i in range(9)] + [(7, "same c d", "en", "x", 8)] * 5 + [(7, "other e", "en", "x", 7), (8, "f", "en", "y", 1)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for repeats in (1, 2):
+        found = mixing.mixed_documents(docs, (1,), repeats, repeats).collect()
+        assert Counter(map(tuple, found)) == Counter(rows * repeats)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
