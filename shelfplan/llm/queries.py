@@ -58,7 +58,7 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the sources by weight."""
     mix = mixing.mix_sources(_table(spark, sf_dir, "documents"), WEIGHTS, BUDGET, REPEATS)
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return mix.groupBy("row_id", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken")).drop("row_id")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

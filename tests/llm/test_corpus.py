@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfplan.llm import interpolation, mixing, packing, warc
+from shelfplan.llm import interpolation, mixing, packing, queries, warc
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \t\n", "One", "A  b\n\n c ", "é\xa0x <|endoftext|> it's", "q" * 70_000, "w " * 5_000]
@@ -101,6 +101,13 @@ def test_mix_takes_rows_without_an_id_and_repeated_ones_once_each(spark):
         assert Counter(map(tuple, found)) == Counter(rows * repeats)
 
 
+def test_source_mix_has_a_row_for_each_row_of_the_table(spark, scratch_dir):
+    rows = [(None, "a b", "en", "x", 3), (None, "c d", "en", "x", 3)] + [(7, "e f", "en", "x", 3)] * 3
+    spark.createDataFrame(rows, DOCS).write.parquet(scratch_dir + "/documents.parquet")
+    found = queries.source_mix(spark, scratch_dir).collect()
+    assert len(found) == len(rows) and all(r.taken <= 2 * r.size for r in found)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
