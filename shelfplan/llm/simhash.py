@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfplan.llm.components import connected_components
+from shelfplan.llm.rows import numbered
 from shelfplan.llm.words import words
 from shelfplan.session import ensure_checkpoint_dir
 
@@ -163,6 +164,21 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "d
 
 
 def keep_one(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """The documents without those linked to a document of a smaller ``doc_id``; rows without an id stay."""
-    copies = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each group of near duplicates, with the columns of ``docs``.
+
+    That is the row with the smallest ``doc_id``; rows without an id come last, and
+    ties are settled by a hash of the row.  Repeated ids don't link different texts.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = numbered(docs)
+    prints = fingerprints(rows.select("row_id", "doc.text"), shingle, "row_id").withColumnRenamed("doc_id", "row_id").checkpoint()
+    classes = prints.select("fingerprint", F.col("fingerprint").alias("doc_id")).distinct().checkpoint()
+    groups = connected_components(near_links(classes, radius))
+    grouped = prints.join(groups, prints.fingerprint == groups.node, "left").select(
+        "row_id", F.coalesce("component", "fingerprint").alias("component"))
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", F.xxhash64("doc"), "row_id")
+    kept = (
+        rows.select("row_id", order.alias("order")).join(grouped, "row_id")
+        .groupBy("component").agg(F.min("order").alias("order")).select("order.row_id")
+    )
+    return rows.join(kept, "row_id", "left_semi").select("doc.*")

@@ -58,6 +58,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicates(docs.limit(0), 4, 4).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    rows = [(3, "a b c d e"), (3, "a b c d e"), (None, "a b c d e"), (None, "v w x y z"), (None, "v w x y z"), (3, "k l m n o"), (9, "k l m n o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, simhash.keep_one(docs, 4, 4).collect()), key=str)
+    assert found == [(3, "a b c d e"), (3, "k l m n o"), (None, "v w x y z")]
+
+
 def test_tiles_hold_together_what_is_near():
     rng = np.random.default_rng(7)
     centres = rng.integers(0, 2**63, 30, np.uint64)
