@@ -10,63 +10,21 @@ sequence of a task need be far from full.
 
 from __future__ import annotations
 
-import base64
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfplan.llm.tokens import encoder
+
 SHARD = 32 << 20
-VOCABULARY = "byte_bpe_50k.tiktoken"
-#: How the byte-level vocabulary splits a text before merging bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_KNOWN_WORDS = 500_000
 _SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
-class Encoder(dict):
-    """Token ids of texts as little-endian 32-bit numbers; remembers the ids of words met before.
-
-    The vocabulary never merges across the space before a word, so a text's ids are
-    those of its words one after another.  That fails only where white space meets
-    white space; such a text is encoded as a whole.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        """``word`` stands after a space, or begins with the line break that it stands after."""
-        text = word[1:] if word[:1] == "\n" else word
-        if not text or text[0].isspace() or text[-1].isspace():
-            return None
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(word if word[0] == "\n" else " " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.replace("\n", " \n").split(" ")
-        if not first or first[0].isspace() or first[-1].isspace():
-            return self.whole(text)
-        try:
-            return self.whole(first) + b"".join(map(self.__getitem__, rest))
-        except TypeError:  # white space beside white space
-            return self.whole(text)
-
-
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item: longest first, each into the bin that it fills best."""
     place, used = np.empty(len(sizes), np.int64), 0
@@ -171,11 +129,8 @@ def pack_documents(docs: DataFrame, capacity: int, end_id: int, vocabulary: str
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = None, np.uint32(end_id).tobytes()
-        found = []
-        for batch in batches:
-            encoder = encoder or Encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-            found += [(d.as_py(), encoder.encode(t.as_py()) + end) for d, t in zip(*batch.columns)]
+        encode, end = encoder(vocabulary).encode, np.uint32(end_id).tobytes()
+        found = [(d.as_py(), encode(t.as_py()) + end) for batch in batches for d, t in zip(*batch.columns)]
         found.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))  # a task that runs again packs alike
         pieces = [
             (doc, n, start, ids[4 * start:4 * stop])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfplan.llm import (
-    extract, interpolation, mixing, neighbours, packing, quality, simhash, urls, vector_groups, warc,
+    extract, interpolation, mixing, neighbours, packing, phrases, quality, simhash, token_files, urls, vector_groups, warc,
 )
 from shelfplan.session import ensure_checkpoint_dir, work_dir
 
@@ -103,3 +103,17 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _fold(F.col("doc_id")) == 1
     scores = interpolation.score_texts(_table(spark, sf_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of every document to binary files, and look each document up by its id."""
+    docs = _table(spark, sf_dir, "documents")
+    folder = f"{work_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_documents(docs, folder, END_ID)
+    return token_files.read_documents(spark, folder, docs).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 most strongly bound phrases of each language, of two to five words and a hundred occurrences."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"), least=100, top=2000)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfplan.llm import interpolation, mixing, packing, queries, warc
+from shelfplan.llm import tokens as tokens_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [None, "", " \t\n", "One", "A  b\n\n c ", "é\xa0x <|endoftext|> it's", "q" * 70_000, "w " * 5_000]
@@ -110,14 +111,12 @@ def test_source_mix_has_a_row_for_each_row_of_the_table(spark, scratch_dir):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer):
-    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
-    for text in [t or "" for t in ODD] + ["a\nb", "\n a", "a \nb", " a", "a ", "x　y z", "日本 語\x00 \x85z", "a\r\n\tb 1,2!!\n"]:
+    encoder = tokens_of.encoder()
+    for text in [t or "" for t in ODD] + ["a\nb", "\n a", "a \nb", " a", "a ", "x　y z", "日本 語\x00 \x85z", "a\r\n\tb 1,2!!\n", "\n\n  a \n\n b\u2028\x1c c  <|endoftext|>  x<|endoftext|>\n"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
