@@ -2,6 +2,8 @@
 
 * ``weekly_forecast_job`` forecasts a plan week and replaces that week's
   stored sales_plan rows within the product and store scope.
+* ``self_tuning_forecast_job`` does the same with the weekday statistic that
+  served each pair best in recent weeks.
 * ``daily_shipment_job`` computes the day's shipments and replaces the stored
   load_plan rows of the shipment date within the scope.
 * ``forecast_backfill_job`` recomputes many plan weeks in a few passes; a
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfplan import schemas
 from shelfplan.functions.dates import instant_lit, parse_date, plan_days, weekly_starts
-from shelfplan.operators import forecast, latest, shipments
+from shelfplan.operators import forecast, latest, shipments, tuning
 from shelfplan.operators.filters import filter_scope
 from shelfplan.sources import store
 
@@ -48,6 +50,15 @@ def weekly_forecast_job(spark: SparkSession, sale: DataFrame, plan_store: str, f
                               week_dates(first_plan_day), product_id=product_id, branch_id=branch_id)
 
 
+def self_tuning_forecast_job(spark: SparkSession, sale: DataFrame, plan_store: str, first_plan_day: object,
+                             run_time: object = None) -> DataFrame:
+    """Forecast the week from ``first_plan_day`` by each pair's best method and store it; returns the computed rows."""
+    rows = store.stage(tuning.self_tuning_forecast(latest.valid_rows(sale, "sale", keep=()), first_plan_day), spark, "tuned")
+    store.replace_rows(spark, plan_store, _stamp(rows.drop("method"), run_time), schemas.SALES_PLAN, "sale_plan_date",
+                       week_dates(first_plan_day))
+    return rows
+
+
 def daily_shipment_job(spark: SparkSession, tables: dict[str, DataFrame], load_store: str, first_day: object,
                        day_count: int = 3, product_id: int | None = None, branch_id: int | None = None,
                        lead_days: int = 1, run_time: object = None, stock_table: str | None = None) -> DataFrame:

@@ -24,16 +24,25 @@ from shelfplan.operators import (
     audits,
     dimensions,
     forecast,
+    intermittent,
     latest,
     learned,
     openings,
     quality,
+    reconcile,
     replay,
     reports,
+    safety,
+    seasonality,
+    shifts,
     shipments,
+    sold_out,
+    spelling,
     stats,
     stock,
+    transfers,
 )
+from shelfplan.operators import store_groups as grouping
 from shelfplan.plans import ingest, jobs
 from shelfplan.session import work_dir
 from shelfplan.sources import store
@@ -482,3 +491,55 @@ def replenishment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost sales and surplus stock per pair, had the planning rules run since the first full history window."""
     return replay.replenishment_replay(_valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
                                        _t(spark, data_dir, "box_type"), "2023-02-09", LAST_HISTORY_DAY)
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers between stores before the deliveries from 2024-12-26, for three days of planned sales."""
+    return transfers.stock_transfer_plan(_valid(spark, data_dir, "sales_plan"), latest.kept_snapshots(_t(spark, data_dir, "remain")),
+                                         _valid(spark, data_dir, "sale"), FIRST_DAY, DAY_COUNT)
+
+
+def sold_out_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per product, store and weekday had shelves never been empty, over the whole history."""
+    return sold_out.sold_out_demand(_valid(spark, data_dir, "sale"), latest.kept_snapshots(_t(spark, data_dir, "remain")))
+
+
+def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra units with which three-day deliveries would have met sales in 95% of cases since July 2024."""
+    return safety.safety_stock(_valid(spark, data_dir, "sale"), BACKTEST_WEEKS, 95, DAY_COUNT)
+
+
+def intermittent_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily forecast from 2024-12-26 for pairs that sell now and then."""
+    return intermittent.intermittent_forecast(_valid(spark, data_dir, "sale"), PLAN_DAY)
+
+
+def demand_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting changes in the sales level of each pair over the whole history."""
+    return shifts.demand_shift_alerts(_valid(spark, data_dir, "sale"))
+
+
+def self_tuning_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the plan week from 2024-12-26, each pair forecast by its best method, in a copy of the stored plans."""
+    path = _plan_copy(spark, data_dir, "sales_plan")
+    return jobs.self_tuning_forecast_job(spark, _t(spark, data_dir, "sale"), path, PLAN_DAY, run_time=RUN_TIME).drop("dw")
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan week from 2024-12-26, adding up to the weekly sales of every product and every store."""
+    return reconcile.reconciled_forecast(_valid(spark, data_dir, "sale"), PLAN_DAY)
+
+
+def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, month and trend effects in each product's daily sales over the whole history."""
+    return seasonality.calendar_effects(_valid(spark, data_dir, "sale"))
+
+
+def store_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most five groups of stores with similar weekday profiles."""
+    return grouping.store_groups(_valid(spark, data_dir, "sale"), 5)
+
+
+def misspelt_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and store names that differ by one or two characters."""
+    return spelling.misspelt_names({name: _t(spark, data_dir, name) for name in ("product", "branch")})
