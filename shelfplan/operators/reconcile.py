@@ -18,7 +18,7 @@ from shelfplan.operators.forecast import HISTORY_DAYS, history_window, week_days
 from shelfplan.session import ensure_checkpoint_dir
 
 PAIR = ["product_id", "branch_id"]
-_TURNS = 3
+_TURNS = 4
 
 
 def _total(values: Column) -> Column:
@@ -32,7 +32,7 @@ def _product_factors(pairs: DataFrame, stores: DataFrame) -> DataFrame:
         "by_product", F.sum("total").over(product) / F.sum(F.col("planned") * F.col("by_store")).over(product))
 
 
-def fit_factors(pairs: DataFrame, tolerance: float = 1e-6, most_rounds: int = 100) -> DataFrame:
+def fit_factors(pairs: DataFrame, tolerance: float = 1e-5, most_rounds: int = 100) -> DataFrame:
     """``pairs`` (product_id, branch_id, planned > 0, total > 0) with factors ``by_product`` and ``by_store``.
 
     planned * by_product * by_store adds up to the sum of ``total`` for every product, and

@@ -27,8 +27,9 @@ def _excess(count: Column, mean: Column) -> Column:
     """(value, slope) of E[X | X >= count] - mean for a Poisson variable with ``mean`` > 0.
 
     That is count / S with S = P(X >= count) / P(X = count), a sum of positive terms, each
-    mean / (count + j) times the one before.
+    mean / (count + j) times the one before.  Twelve deviations below the mean it is 0.
     """
+    far = mean - count > F.sqrt(mean) * 12 + 12
     terms = F.sequence(F.lit(1), (F.greatest(F.lit(0.0), mean - count) * 2 + F.sqrt(mean) * 8 + 20).cast("int"))
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"), F.lit(0.0).alias("slope"))
 
@@ -36,8 +37,9 @@ def _excess(count: Column, mean: Column) -> Column:
         term = state["term"] * mean / (count + j)
         return F.struct(term.alias("term"), (state["sum"] + term).alias("sum"), (state["slope"] + term * j).alias("slope"))
 
-    return F.aggregate(terms, start, add, lambda s: F.struct(
+    near = F.aggregate(terms, start, add, lambda s: F.struct(
         (count / s["sum"]).alias("value"), (-count / s["sum"] * (s["slope"] / s["sum"]) / mean).alias("slope")))
+    return F.when(far, F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("slope"))).otherwise(near)
 
 
 def likeliest_mean(normal_days: Column, normal_units: Column, sold_out: Column) -> Column:
