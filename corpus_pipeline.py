@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, sf_dir), works on all documents that the stage before
 it kept, and returns a DataFrame.  ``run`` writes each result as Parquet and reads
 it again, so a stage is computed once and a lost executor costs one stage at most.
+``docs`` must be read straight from Parquet files: a row's place there tells it apart.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return simhash.keep_one(docs, queries.SHINGLE, queries.RADIUS)
+    return simhash.keep_one(docs, queries.SHINGLE, queries.RADIUS, stored=True)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut off or leave out documents so that each source comes near its target."""
-    mixed = mixing.mixed_documents(docs, queries.WEIGHTS, queries.BUDGET, queries.REPEATS)
+    mixed = mixing.mixed_documents(docs, queries.WEIGHTS, queries.BUDGET, queries.REPEATS, stored=True)
     return mixed.withColumn("n_chars", F.least("n_chars", F.char_length("text").cast("long")))
 
 
