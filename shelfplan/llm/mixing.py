@@ -102,14 +102,16 @@ def _mix(docs: DataFrame, weights: Sequence[float], budget: float, repeats: int)
     )
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, repeats: int = 1) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float], budget: float = 1.0, repeats: int = 1,
+                    stored: bool = False) -> DataFrame:
     """The documents of the mix in its order, with the columns of ``docs``.
 
     A document taken more than once has a row for each time.  One that the end of
     the budget cuts keeps its first words, with the white space before each.  Rows
-    with a repeated or null ``doc_id`` are documents like any other.
+    with a repeated or null ``doc_id`` are documents like any other.  ``stored`` says
+    that ``docs`` is read straight from Parquet files, which saves a copy.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, stored)
     taken = _mix(rows.select("row_id", "doc.doc_id", "doc.source", "doc.text"), weights, budget, repeats).where("taken > 0").select(
         "row_id", "size", "taken", "finish", "copy")
     pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word with the white space before it

@@ -58,15 +58,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint): the signed 64-bit fingerprint of each whole text."""
+    """(doc_id, fingerprint): the signed 64-bit fingerprint of each whole text; ids are whole numbers or texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], names=["doc_id", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    kind = "string" if dict(docs.dtypes)[id_col] == "string" else "long"
+    rows = docs.select(F.col(id_col).cast(kind).alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"doc_id {kind}, fingerprint long")
 
 
 def spanning_links(i: np.ndarray, j: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,14 +164,15 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, id_col: str = "d
     return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+def keep_one(docs: DataFrame, shingle: int, radius: int, stored: bool = False) -> DataFrame:
     """One row of each group of near duplicates, with the columns of ``docs``.
 
     That is the row with the smallest ``doc_id``; rows without an id come last, and
     ties are settled by a hash of the row.  Repeated ids don't link different texts.
+    ``stored`` says that ``docs`` is read straight from Parquet files, which saves a copy.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = numbered(docs)
+    rows = numbered(docs, stored)
     prints = fingerprints(rows.select("row_id", "doc.text"), shingle, "row_id").withColumnRenamed("doc_id", "row_id").checkpoint()
     classes = prints.select("fingerprint", F.col("fingerprint").alias("doc_id")).distinct().checkpoint()
     groups = connected_components(near_links(classes, radius))
