@@ -149,6 +149,16 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """The documents that score at least ``threshold``, learning from all marks; rows without an id stay."""
-    bad = score_quality(docs, learn_quality(docs, labels)).where(F.col("score") < threshold)
-    return docs.join(bad.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The rows of ``docs`` whose text scores at least ``threshold``, learning from all marks.
+
+    Each row is judged by its own text, so repeated and null ids make no difference.
+    """
+    model = learn_quality(docs, labels)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([statistics(t.as_py()) for t in batch.column(at)]).reshape(-1, len(STATISTICS))
+            yield batch.filter(pa.array(model.score(x) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
