@@ -17,7 +17,7 @@ from shelfplan.llm.components import connected_components
 
 #: (host, path prefix, verdict)
 Rule = tuple[str, str, str]
-_TAG = r"""(?is)<(?:link|meta)\b(?:[^>"']|"[^"]*"|'[^']*')*>"""
+_TAG = r"""(?is)<(?:link|meta)\b[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
 
 
 def url_host(url: Column) -> Column:
