@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.llm.components import connected_components
 from shelfplan.llm.simhash import spanning_links
-from shelfplan.llm.vectors import comparable, matrix, unit
+from shelfplan.llm.vectors import by_length, comparable, matrix, unit
 from shelfplan.session import ensure_checkpoint_dir
 
 LIST, STRETCH, ORDERS = 8, 512, 6
@@ -179,17 +179,8 @@ def _link_counts(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataF
     return pairs.mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4) -> DataFrame:
-    """(vec_id, n_links, component_id): the near duplicates of each vector among those of its label.
-
-    Two vectors are linked if their labels are equal and not null and their cosine, in
-    double precision, is at least ``threshold``.  ``component_id`` is the smallest id
-    reachable by links.  A vector that can't be compared (see ``comparable``) or has
-    no label has no links and is its own component.
-    """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = comparable(rows).where("label is not null and vec_id is not null")
+def _near_of_one_length(usable: DataFrame, threshold: float, rounds: int) -> DataFrame:
+    """The rows of ``near_vectors`` for comparable vectors of one length."""
     classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +213,26 @@ def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4) -> DataF
         groups = connected_components(groups.toDF("id", "other").unionByName(joins), "id", "other").checkpoint()
     counted = nodes.join(_link_counts(nodes, groups, threshold), "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    member = usable.join(classes.select(F.col("label").alias("l"), F.col("embedding").alias("e"), "id"),
-                         (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e"))).select("vec_id", "id").join(counted, "id")
+    return usable.join(classes.select(F.col("label").alias("l"), F.col("embedding").alias("e"), "id"),
+                         (F.col("label") == F.col("l")) & (F.col("embedding") == F.col("e"))).select("vec_id", "id").join(counted, "id").select(
+        "vec_id", "n_links", "component_id").distinct()
+
+
+def near_vectors(vectors: DataFrame, threshold: float, rounds: int = 4) -> DataFrame:
+    """(vec_id, n_links, component_id): the near duplicates of each vector among those of its label.
+
+    Two vectors are linked if their labels are equal and not null, their lengths agree, and
+    their cosine, in double precision, is at least ``threshold``.  ``component_id`` is the
+    smallest id reachable by links.  A vector that can't be compared (see ``comparable``)
+    or has no label has no links and is its own component.
+    """
+    ensure_checkpoint_dir(vectors.sparkSession)
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = comparable(rows).where("label is not null and vec_id is not null")
+    members = [_near_of_one_length(part, threshold, rounds) for part in by_length(usable)]
+    if not members:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (
-        rows.select("vec_id").join(member.select("vec_id", "n_links", "component_id").distinct(), "vec_id", "left")
+        rows.select("vec_id").join(reduce(DataFrame.unionByName, members), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     )

@@ -1,4 +1,4 @@
-"""Embedding vectors that can be compared: one length, finite components, not all zero."""
+"""Embedding vectors that can be compared: finite components, not all zero."""
 
 from __future__ import annotations
 
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 def comparable(vectors: DataFrame) -> DataFrame:
     """The rows of ``vectors`` whose ``embedding`` can take part in a comparison.
 
-    Left out are null and zero vectors, those with a null or non-finite component,
-    and those of another length than most.
+    Left out are null and zero vectors, and those with a null or non-finite component.
     """
-    usual = vectors.where("embedding is not null and size(embedding) > 0").agg(F.mode(F.size("embedding"), True)).first()[0]
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.where(
-        (F.size("embedding") == F.lit(usual or 0)) & ~bad & F.exists("embedding", lambda x: x != 0))
+    return vectors.where(F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
+
+
+def by_length(vectors: DataFrame) -> list[DataFrame]:
+    """``vectors`` apart by the length of ``embedding``, one table for each model that made them."""
+    lengths = [row[0] for row in vectors.select(F.size("embedding")).distinct().collect()]
+    return [vectors.where(F.size("embedding") == length) for length in sorted(lengths)]
 
 
 def matrix(column: pa.Array, width: int | None = None) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Quality scores, url verdicts and main text. All rows are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from shelfplan.llm import extract, quality, urls
 
@@ -23,7 +24,15 @@ def test_quality_learns_and_scores_odd_texts(spark):
     assert len(scores) == 304 and all(0 <= s <= 1 for s in scores.values())
     assert all((scores[i] >= 0.5) == (i % 3 != 0) for i in range(200, 300))
     kept = {r.doc_id for r in quality.keep_good(docs, marks, 0.3).collect()}
-    assert None in kept and {i for i in range(300) if i % 3} <= kept and not any(i % 3 == 0 for i in kept if i and i < 300)
+    assert {i for i in range(300) if i % 3} <= kept and not any(i % 3 == 0 for i in kept if i and i < 300)
+
+
+def test_quality_filter_judges_rows_not_ids(spark):
+    rows = [(i // 2 if i < 100 else None, good(i) if i % 2 else junk(i), "x") for i in range(200)]
+    learnt = [(1000 + i, junk(i) if i % 2 else good(i), "x") for i in range(200)]
+    marks = spark.createDataFrame([(1000 + i, 1 - i % 2) for i in range(200)], "doc_id long, quality int")
+    kept = quality.keep_good(spark.createDataFrame(rows + learnt, DOCS), marks, 0.3).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([r for i, r in enumerate(rows) if i % 2] + learnt[::2], key=str)
 
 
 def test_quality_without_marks_or_documents(spark):
@@ -49,6 +58,14 @@ def test_flat_trees_reach_the_leaf_of_each_row():
         assert np.isclose(model.score(row[None])[0], 1 / (1 + np.exp(-total)))
 
 
+@pytest.mark.parametrize("inside", ["x" * 1_000_000, 'a="b>c" ' * 100_000, "a='>' " * 100_000, '"' + "y" * 1_000_000 + '"', "' " * 99_999])
+def test_links_after_very_long_tags_are_found(spark, inside):
+    html = f'<link {inside}> <p> <link rel="canonical" title="a > b" href="http://bad.org/en/7">'
+    pages = spark.createDataFrame([(1, "http://free.org/1", html), (2, "http://free.org/2", None)], "page_id int, url string, html string")
+    verdicts = {r.page_id: r.verdict for r in urls.judge_urls(pages, urls.page_links(pages), RULES).collect()}
+    assert verdicts == {1: "block", 2: "allow"}
+
+
 RULES = [("com", "/", "allow"), ("bad.org", "/en/", "block"), ("www.bad.org", "/en/", "allow"), ("net", "/x/", "block")]
 
 

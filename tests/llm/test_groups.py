@@ -133,3 +133,33 @@ def test_nearest_vectors_recall_and_order(spark):
     assert hits >= 0.9 * 10 * len(range(0, usable, 5))
     assert len({r.query_id for r in found}) == len(range(0, usable, 5))
     assert neighbours.nearest(table.limit(0), table, k=3).count() == 0
+
+
+def test_vectors_of_another_length_are_searched_apart(spark):
+    rng = np.random.default_rng(17)
+    sizes = [8] * 300 + [5] * 90
+    x = [rng.normal(size=size) for size in sizes]
+    x[310:320] = [v * 3 for v in x[300:310]]
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)] * 2, "vec_id long, embedding array<double>, label int")
+    want = {}
+    for i, v in enumerate(x):
+        near = [j for j, w in enumerate(x) if len(w) == len(v) and v @ w >= 0.93 * np.linalg.norm(v) * np.linalg.norm(w)]
+        want[i] = near
+    once = table.distinct()
+    links = {r.vec_id: r.n_links for r in vector_groups.near_vectors(once, 0.93).collect()}
+    assert links == {i: len(near) - 1 for i, near in want.items()} and all(links[i] for i in range(300, 320))
+    found = neighbours.nearest(once, table.where("vec_id % 10 = 5"), k=20).collect()  # each query twice
+    assert len(found) == 20 * 39 and all(sizes[r.query_id] == sizes[r.vec_id] for r in found)
+
+
+def test_recall_does_not_suffer_from_uneven_lengths(spark):
+    rng = np.random.default_rng(19)
+    x = rng.normal(size=(6000, 24)) * np.exp(rng.normal(size=6000))[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(x)], "vec_id long, embedding array<double>, values string")
+    found = neighbours.nearest(table, table.where("vec_id % 60 = 0"), k=20).collect()
+    hits = 0
+    for query in range(0, 6000, 60):
+        scores = x @ x[query]
+        scores[query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.95 * 20 * 100
