@@ -6,15 +6,16 @@ words is a prefix of the windows that start with it, so Spark's ROLLUP over the
 columns sums the windows into the counts of all shorter phrases, down to the number of
 words in a language.
 
-A phrase can't be frequent unless each pair of neighbouring words in it is.  Two passes
-before the count find the frequent words and pairs, by 64-bit hashes, and keep them in a
-bitmap of fixed size.  A window ends before a pair that is not in the bitmap.  Chance hits
-in the bitmap only make windows longer, so the counts of frequent phrases stay exact.
+A phrase can't be frequent unless all shorter phrases in it are.  Passes before the count
+find the frequent phrases of one to four words, one length after the other, by hashes in a
+table of fixed size.  A window ends where no frequent phrase can go on.  Chance hits in the
+table only make windows longer, so the counts of frequent phrases stay exact.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +26,14 @@ from pyspark.sql import functions as F
 
 LONGEST = 5
 NO_LANGUAGE = "und"
-_BITS = 27
+_BITS, _RANGE = 28, 16  # size of the hash table, and of the ranges that are summed apart
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BREAK = b"\xff"  # never part of a UTF-8 text
 _BREAKS = b".,;:!?\n\v\f\r"
 _TRANSLATE = bytes.maketrans(string.ascii_uppercase.encode() + _BREAKS, string.ascii_lowercase.encode() + _BREAK * len(_BREAKS))
 _PART = 4 << 20
 _KNOWN_WORDS = 1_000_000
+_WAITING = 8 << 20
 
 
 class _Hashes(dict):
@@ -77,51 +79,95 @@ def _salted(langs: list[str], lang: np.ndarray, hashes: np.ndarray) -> np.ndarra
     return hashes * salt[lang]
 
 
-def _pairs(keys: np.ndarray) -> np.ndarray:
-    """A key for each token and the next one; 0 where either is a break or has been left out."""
-    after = np.append(keys[1:], np.uint64(0))
-    return np.where((keys != 0) & (after != 0), (keys ^ (after >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) ^ after * np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0))
+def _next(values: np.ndarray, step: int = 1) -> np.ndarray:
+    """The value ``step`` tokens later, 0 at the end."""
+    return np.append(values[step:], np.zeros(min(step, len(values)), values.dtype))
 
 
-def _known(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = (keys >> np.uint64(64 - _BITS)).astype(np.int64)
-    return (keys != 0) & ((bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+def _may_be_frequent(keys: np.ndarray, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Whether a frequent phrase of 1, 2, ... words may start at each token, and the table places of the longest.
 
+    ``tables`` holds a bitmap of frequent phrases for each length but the longest, whose
+    phrases only have frequent parts.
+    """
+    code, possible = keys, keys != 0
+    starts = []
+    for length, table in enumerate(tables, 1):
+        at = (code >> np.uint64(64 - _BITS)).astype(np.int64)
+        often = possible & ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+        starts.append(often)
+        possible = often & _next(often)
+        code = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + _next(keys, length) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return [*starts, possible], (code >> np.uint64(64 - _BITS)).astype(np.uint32)
 
-def _frequent(docs: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A bitmap of the words that occur ``least`` times in a language, or, with that bitmap given, of the pairs.
 
-    Its size is 16 MB, whatever the size of ``docs``.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, lang, _, hashes in _parts(batches):
-            keys = _salted(langs, lang, hashes)
-            if words is not None:
-                keys = _pairs(np.where(_known(words, keys), keys, np.uint64(0)))
-            keys, counts = np.unique(keys[keys != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(table), np.uint8) for table in tables]
 
-    often = docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("key", 64 - _BITS) + 1
-    found = often.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bitmap = np.zeros(1 << (_BITS - 3), np.uint8)
-    for bucket, bits in found.collect():  # at most 4096 rows of 4 KB
-        bitmap[(bucket - 1) * 4096:bucket * 4096] = np.frombuffer(bits, np.uint8)
-    return bitmap
 
+def _frequent(docs: DataFrame, least: int, tables: list[bytes]) -> bytes:
+    """A bitmap of the phrases that occur ``least`` times, one word longer than those of the last of ``tables``.
 
-def _windows(hashes: np.ndarray, follows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    Tasks count places of the hash table, not phrases, and send 3 bytes for each place and
+    some million words.  The bitmap has 32 MB, whatever the size of ``docs``, and much less as it
+    is returned, compressed, since few places are frequent.
+    """
+    def ranges(places: np.ndarray) -> pa.RecordBatch:
+        places, counts = np.unique(places, return_counts=True)
+        number, first = np.unique(places >> _RANGE, return_index=True)
+        parts = zip(first.tolist(), [*first[1:].tolist(), len(places)])
+        low, counts = (places & ((1 << _RANGE) - 1)).astype("<u2"), np.minimum(counts, least).astype("<u4")
+        packed = [(low[i:j].tobytes(), counts[i:j].astype("u1" if least < 256 else "<u4").tobytes()) for i, j in parts]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(number.astype(np.int32)), *[pa.array([row[i] for row in packed], pa.binary()) for i in (0, 1)]], names=["part", "places", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, known = [], 0, _unpacked(tables)
+        for langs, lang, _, hashes in _parts(batches):
+            starts, places = _may_be_frequent(_salted(langs, lang, hashes), known)
+            waiting.append(places[starts[-1]])
+            size += len(waiting[-1])
+            if size >= _WAITING:
+                yield ranges(np.concatenate(waiting))
+                waiting, size = [], 0
+        if size:
+            yield ranges(np.concatenate(waiting))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def row() -> pa.RecordBatch:
+            bits = zlib.compress(np.packbits(sums >= least, bitorder="little").tobytes(), 1)
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+        current, sums = None, np.zeros(1 << _RANGE, np.int64)
+        for batch in batches:
+            for part, places, counts in zip(*batch.columns):
+                if part.as_py() != current:
+                    if current is not None:
+                        yield row()
+                    current = part.as_py()
+                    sums[:] = 0
+                sums[np.frombuffer(places.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "u1" if least < 256 else "<u4")
+        if current is not None:
+            yield row()
+
+    counted = docs.mapInArrow(count, "part int, places binary, counts binary").repartition("part").sortWithinPartitions("part")
+    bitmap = np.zeros((1 << (_BITS - _RANGE), 1 << (_RANGE - 3)), np.uint8)
+    for part, bits in counted.mapInArrow(add, "part int, bits binary").collect():  # at most 4096 rows of 8 KB
+        bitmap[part] = np.frombuffer(zlib.decompress(bits), np.uint8)
+    return zlib.compress(bitmap.tobytes(), 1)
+
+
+def _windows(keys: np.ndarray, starts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     """(position, count, length) of the distinct windows of each length.
 
-    ``hashes`` is 0 for words that start no window; ``follows`` tells whether a token and
-    the next may stand in one window.
+    ``starts`` tells for each length which tokens start a window of at least that length.
     """
-    at = np.flatnonzero(hashes)
-    code = np.unique(hashes, return_inverse=True)[1].astype(np.int64)
+    code = np.unique(keys, return_inverse=True)[1].astype(np.int64)
     width = int(code.max(initial=0)) + 1
+    at = np.flatnonzero(starts[0])
     key = code[at]
     for length in range(1, LONGEST + 1):
-        more = follows[at + length - 1] if length < LONGEST else np.zeros(len(at), bool)
+        more = starts[length][at] if length < LONGEST else np.zeros(len(at), bool)
         _, first, counts = np.unique(key[~more], return_index=True, return_counts=True)
         yield at[~more][first], counts, length
         at = at[more]
@@ -136,20 +182,22 @@ def longest_windows(docs: DataFrame, least: int) -> DataFrame:
     Words after the end of a window are empty.  A word that occurs fewer than ``least``
     times starts an empty window, so every word counts in one.
     """
-    words = _frequent(docs, least)
-    pairs = _frequent(docs, least, words)
+    tables: list[bytes] = []
+    for _ in range(1, LONGEST):
+        tables.append(_frequent(docs, least, tables))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _unpacked(tables)
         for langs, lang, found, hashes in _parts(batches):
             keys = _salted(langs, lang, hashes)
-            rare = (hashes != 0) & ~_known(words, keys)
-            keys[rare] = 0
+            starts, _ = _may_be_frequent(keys, known)
+            rare = (keys != 0) & ~starts[0]
             columns, counts = [[] for _ in range(LONGEST + 1)], []
             for name, n in enumerate(np.bincount(lang[rare], minlength=len(langs)).tolist()):
                 for column, value in zip(columns, [langs[name]] + [b""] * LONGEST):
                     column.append(value)
                 counts.append(n)
-            for at, times, length in _windows(keys, _known(pairs, _pairs(keys))):
+            for at, times, length in _windows(keys, starts):
                 columns[0] += [langs[i] for i in lang[at].tolist()]
                 for i in range(LONGEST):
                     columns[i + 1] += [found[p + i] for p in at.tolist()] if i < length else [b""] * len(at)
