@@ -5,9 +5,9 @@ column (``sale_plan_date=2024-12-26/...``).  A job replaces the rows of the
 dates it owns within its scope and keeps every other row:
 
 1. read the stored rows of the affected dates and keep those outside the scope;
-2. union the new rows and materialise the result in the shared work folder
+2. union the new rows and write the result once to the shared work folder
    (``spark.checkpoint.dir``), which cuts the lineage to the table being
-   replaced;
+   replaced; a column tells the new rows, which the job returns;
 3. overwrite the affected date partitions from that copy with dynamic
    partition overwrite, so other dates are never touched;
 4. give an affected date left without rows an empty partition, so the old
@@ -124,23 +124,27 @@ def _overwrite(spark: SparkSession, folder: str, path: str, date_col: str, schem
             _empty(spark, data_schema).write.mode("overwrite").parquet(f"{path}/{date_col}={day.isoformat()}")
 
 
+def _put_in_place(spark: SparkSession, folder: str, path: str, date_col: str, schema: StructType, dates: list[_dt.date]) -> None:
+    """Overwrite ``dates`` of ``path`` from the copy in ``folder``, on record in the table's folder until it is complete."""
+    record = f"{path}/_overwrite-{uuid.uuid4().hex}"
+    _write_note(spark, record, json.dumps({"folder": folder, "dates": [day.isoformat() for day in dates]}))
+    _overwrite(spark, folder, path, date_col, schema, dates)
+    fs, hpath = _file_system(spark, record)
+    fs.delete(hpath, False)
+
+
 def write_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, schema: StructType,
                      dates: Iterable[_dt.date] = ()) -> None:
     """Make the partitions ``dates`` of ``path``, and those of every date in ``rows``, hold exactly ``rows``.
 
-    The rows are first copied to the work folder, and the overwrite is recorded in the
-    table's folder until it is complete; then the copy is deleted.
+    The rows are first copied to the work folder; once they are in place, the copy is deleted.
     """
     folder = _new_folder(spark, "overwrite")
     rows.select(*schema.fieldNames()).write.mode("error").parquet(folder)
     copied = spark.read.schema(schema).parquet(folder).select(date_col).distinct().collect()  # one value per date
     dates = sorted(set(dates) | {r[0] for r in copied})
     if dates:
-        record = f"{path}/_overwrite-{uuid.uuid4().hex}"
-        _write_note(spark, record, json.dumps({"folder": folder, "dates": [day.isoformat() for day in dates]}))
-        _overwrite(spark, folder, path, date_col, schema, dates)
-        fs, hpath = _file_system(spark, record)
-        fs.delete(hpath, False)
+        _put_in_place(spark, folder, path, date_col, schema, dates)
     fs, hpath = _file_system(spark, folder)
     fs.delete(hpath, True)
 
@@ -175,9 +179,7 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
     """
     dates = sorted(set(dates))
     finish_overwrites(spark, path, schema, date_col)
-    new_staged = stage(new_rows.select(*schema.fieldNames()), spark, "new")
-    if not new_staged.where(~F.col(date_col).isin(dates)).isEmpty():
-        raise ValueError(f"new rows fall outside the dates {dates[0]}..{dates[-1]} of this run")
+    final = new_rows.select(*schema.fieldNames(), F.lit(True).alias("_new"))
     if store_exists(spark, path):
         stored = read_store(spark, path, schema, date_col).where(F.col(date_col).isin(dates))
         in_scope = F.lit(True)
@@ -185,16 +187,18 @@ def replace_rows(spark: SparkSession, path: str, new_rows: DataFrame, schema: St
             in_scope = in_scope & (F.col("product_id") == F.lit(int(product_id)))
         if branch_id is not None:
             in_scope = in_scope & (F.col("branch_id") == F.lit(int(branch_id)))
-        outside = stored.where(~in_scope)
-        inside = stored.where(in_scope)
+        kept = stored.where(~in_scope)
         if scope is not None:
             pairs = scope.select("product_id", "branch_id").distinct()
-            outside = outside.unionByName(inside.join(pairs, ["product_id", "branch_id"], "left_anti"))
-        final = outside.unionByName(new_staged)
-    else:
-        final = new_staged
-    write_partitions(spark, final, path, date_col, schema, dates)
-    return new_staged
+            kept = kept.unionByName(stored.where(in_scope).join(pairs, ["product_id", "branch_id"], "left_anti"))
+        final = final.unionByName(kept.withColumn("_new", F.lit(False)))
+    folder = _new_folder(spark, "replace")
+    final.write.mode("error").parquet(folder)
+    written = spark.read.schema(final.schema).parquet(folder).where("_new").drop("_new")
+    if not written.where(~F.col(date_col).isin(dates)).isEmpty():
+        raise ValueError(f"new rows fall outside the dates {dates[0]}..{dates[-1]} of this run")
+    _put_in_place(spark, folder, path, date_col, schema, dates)
+    return written
 
 
 def rewrite_all(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, date_col: str) -> None:
