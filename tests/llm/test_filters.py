@@ -116,6 +116,41 @@ def test_main_text_by_surge_and_dive_where_nothing_is_marked():
     assert extract.main_text(None) == extract.main_text("") == extract.main_text("<!-- open") == ""
 
 
+def test_main_text_within_a_form_around_the_page():
+    long = "plain sentence " * 10
+    search = f"<form><label>Find</label><p>{long}</p><input name=q><button>Go</button></form>"
+    body = f"<nav><a href=/>Home</a></nav><h1>Tea</h1><p>{long}</p><label>Your name</label><select><option>One</select>"
+    assert extract.main_text(f"{search}<form id=all>{body}</form>") == f"Tea\n\n{long.strip()}"
+    assert extract.main_text(f"<form><article><p>{long}</p></article></form>{search}") == long.strip()
+
+
+def test_main_text_keeps_lists_of_links_within_the_article():
+    long = "plain sentence " * 10
+    sources = "".join(f"<li><a href=/{i}>Source {i}</a></li>" for i in range(6))
+    page = f"<ul>{sources}</ul><article><p>{long}</p><ul>{sources}</ul><p>The end</p></article><ul>{sources}</ul>"
+    assert extract.main_text(page) == "\n\n".join([long.strip(), *(f"Source {i}" for i in range(6)), "The end"])
+
+
+def test_main_text_of_an_article_shorter_than_the_adverts():
+    advert = "<div class=ad>" + "buy this " * 30 + "</div>" + "<div><a href=x>a link somewhere</a></div>" * 5
+    assert extract.main_text(f"{advert}<article><p>Tiny.</p></article>{advert}") == "Tiny."
+    assert extract.main_text(f"<head><title>T</title><body><embed src=x>{advert}<p>Tiny.</p>") == "Tiny."
+
+
+def test_spans_begin_at_a_surge_and_end_at_a_dive():
+    assert extract.text_spans([0, 5, 0, 0, 0, 90, 0, 10, 0, 0, 0, 7], 80) == [(5, 8)]
+    assert extract.text_spans([0, 5, 0, 0, 0, 3], 80) == [(1, 2)]
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        lengths = (rng.integers(0, 60, 30) * (rng.random(30) < 0.4)).tolist()
+        sums = [sum(lengths[i:i + extract.WINDOW]) for i in range(30)]
+        surge, inside, chosen = min(80, max(sums)), False, set()
+        for i in range(30):
+            inside = sums[i] > 0 if inside else lengths[i] > 0 and sums[i] >= surge
+            chosen |= {i} if inside else set()
+        assert chosen == {i for start, end in extract.text_spans(lengths, 80) for i in range(start, end)}
+
+
 def test_extract_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, None), (1, None, None), (2, "u", "<p>" + "x " * 300_000)], "page_id int, url string, html string")
     found = sorted((r.page_id, len(r.text)) for r in extract.extract_text(pages.withColumn("text", pages.url)).collect())
