@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfplan.llm import (
     extract, interpolation, mixing, neighbours, packing, phrases, quality, simhash, token_files, urls, vector_groups, warc,
 )
-from shelfplan.session import ensure_checkpoint_dir, work_dir
+from shelfplan.session import work_dir
 
 #: A document is good from this score on.
 GOOD = 0.3
@@ -69,16 +69,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to web archives, read them back, and report what they hold."""
-    ensure_checkpoint_dir(spark)
     folder = f"{work_dir(spark)}/archives-{uuid.uuid4().hex}"
     warc.write_archives(_table(spark, sf_dir, "pages"), folder, date="2024-12-29T00:00:00Z")
-    found = warc.read_payloads(spark, folder).drop("payload").checkpoint()
-    sizes = found.where("kind = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.first("payload_bytes").alias("stored_bytes"))
-    page, refers_to = (F.regexp_extract(name, "^<urn:page:(.*)>$", 1).try_cast("long") for name in ("record_id", "refers_to"))
-    return found.join(sizes, "refers_to", "left").select(
-        page.alias("page_id"), F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"),
-        F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"), refers_to.alias("refers_to"))
+    return warc.read_payloads(spark, folder).select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("kind").alias("record_type"), warc.page_of(F.col("refers_to")).alias("refers_to"), "complete")
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def page_records(record_id: str, url: str | None, payload: bytes, refers_to: str
         "Content-Type": "application/http; msgtype=response",
     }
     if refers_to:
-        yield _record(fields | {"WARC-Refers-To": refers_to, "WARC-Profile": _SAME_PAYLOAD}, head + b"\r\n")
+        size = b"Content-Length: %d\r\n\r\n" % len(payload)
+        yield _record(fields | {"WARC-Refers-To": refers_to, "WARC-Profile": _SAME_PAYLOAD}, head + size)
         return
     block = head + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload, 8192)
     parts = [block[at:at + segment] for at in range(0, len(block), segment)]
@@ -97,9 +98,14 @@ def page_records(record_id: str, url: str | None, payload: bytes, refers_to: str
         }, part)
 
 
-def record_name(page_id: Column) -> Column:
-    """The record id of a page."""
-    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
+def record_name(page_id: Column, url: Column, payload: Column) -> Column:
+    """The record id of a page: its ``page_id``, then checksums that keep pages of the same id apart."""
+    return F.format_string("<urn:page:%s:%s:%x>", F.coalesce(page_id.cast("string"), F.lit("none")), F.sha1(payload), F.xxhash64(url))
+
+
+def page_of(record_id: Column) -> Column:
+    """The ``page_id`` in a record id, null if the page has none."""
+    return F.regexp_extract(record_id, "^<urn:page:([^:]*):", 1).try_cast("long")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, segment: int = 16384, least_revisit: int = 0) -> None:
@@ -107,20 +113,18 @@ def write_archives(pages: DataFrame, folder: str, date: str, segment: int = 1638
 
     The payload is the html in UTF-8; a null html is an empty payload.  Of the pages
     with equal payloads of at least ``least_revisit`` bytes, the one with the smallest
-    ``page_id`` is stored and the others refer to it.  Each archive holds at most 4096
-    records, which bounds its size.
+    ``page_id`` is stored and the others refer to it; rows that share this ``page_id``
+    are all stored.  Each archive holds at most 4096 records, which bounds its size.
     """
-    rows = pages.select(
-        F.col("page_id").cast("long").alias("page_id"), "url",
-        F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
-    sums = rows.select("page_id", F.sha1("payload").alias("sum"), F.length("payload").alias("size"))
-    first = sums.where(F.col("size") >= least_revisit).groupBy("sum").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).withColumn(
+        "id", record_name(F.col("page_id"), F.col("url"), F.col("payload")))
+    sums = rows.select("page_id", "id", F.sha1("payload").alias("sum"), F.length("payload").alias("size"))
+    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "id"))).alias("first")
+    first = sums.where(F.col("size") >= least_revisit).groupBy("sum").agg(first, F.count("*").alias("n"))
     first = first.where("n > 1 and first is not null").select("sum", "first")
-    rows = (
-        rows.withColumn("sum", F.sha1("payload")).join(first, "sum", "left")
-        .select(record_name(F.col("page_id")).alias("id"), "url", "payload",
-                F.when(F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id")), record_name(F.col("first"))).alias("refers_to"))
-    )
+    refers_to = F.when(F.col("first").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id")), F.col("first.id"))
+    rows = rows.withColumn("sum", F.sha1("payload")).join(first, "sum", "left").select("id", "url", "payload", refers_to.alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,12 +177,14 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(run, schema)
 
 
-def _payload(blocks: list[bytes], total: int | None) -> tuple[bytes | None, bool]:
+def _payload(blocks: list[bytes], total: int | None) -> tuple[bytes | None, bool, int | None]:
+    """The payload of a record, whether it is whole, and the length that its header tells."""
     block = b"".join(blocks)
     head, _, body = block.partition(b"\r\n\r\n")
+    told = re.search(rb"(?im)^content-length:\s*(\d+)", head)
     if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", head):
         body = unchunked(body)
-    return body, body is not None and total in (None, len(block))
+    return body, body is not None and total in (None, len(block)), told and int(told[1])
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +192,8 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
     Segmented records are put together.  ``complete`` is false if a segment is
     missing, the total length differs, the chunked framing is broken, or the payload
-    does not have the digest in the header.  A revisit has no payload of its own.
+    does not have the digest in the header.  A revisit has no payload of its own, only
+    the digest and size of the payload it stands for.
     """
     records = read_records(spark, folder)
     own = ["kind", "record_id", "target_uri", "refers_to", "digest"]
@@ -211,15 +218,15 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                payload, complete = _payload(row.pop("blocks"), row.pop("total_length"))
+                payload, complete, size = _payload(row.pop("blocks"), row.pop("total_length"))
                 digest = (row["digest"] or "").removeprefix("sha1:") or None
                 if row["kind"] == "revisit":
                     payload = None
                 elif payload is not None:
                     complete &= digest in (None, found := payload_digest(payload))
-                    digest = found
+                    digest, size = found, len(payload)
                 rows.append(row | {"digest": digest, "payload": payload, "complete": complete and row.pop("joined"),
-                                   "payload_bytes": None if payload is None else len(payload)})
+                                   "payload_bytes": size})
             names = [("kind", pa.string()), ("record_id", pa.string()), ("target_uri", pa.string()),
                      ("refers_to", pa.string()), ("digest", pa.string()), ("payload_bytes", pa.int64()),
                      ("payload", pa.binary()), ("complete", pa.bool_())]

@@ -159,18 +159,34 @@ def test_archives_round_trip(spark, scratch_dir):
     found = warc.read_payloads(spark, scratch_dir + "/all").collect()
     assert len(found) == len(pages) and all(r.complete for r in found)
     stored = {r.record_id: bytes(r.payload) for r in found if r.kind == "response"}
-    for page_id, _, html in pages:
-        name = f"<urn:page:{'none' if page_id is None else page_id}>"
-        row = next(r for r in found if r.record_id == name)
-        payload = (html or "").encode()
-        assert stored[row.refers_to or name] == payload and row.digest == warc.payload_digest(payload)
-        assert (row.refers_to is not None) == (page_id in (5, 2))
+    told = Counter((r.record_id.split(":")[2], stored[r.refers_to or r.record_id], r.digest, r.payload_bytes, r.kind) for r in found)
+    payloads = [("none" if page_id is None else str(page_id), (html or "").encode()) for page_id, _, html in pages]
+    assert told == Counter((page_id, payload, warc.payload_digest(payload), len(payload), "revisit" if page_id in ("5", "2") else "response")
+                           for page_id, payload in payloads)
     warc.write_archives(table, scratch_dir + "/some", "2024-01-01T00:00:00Z", least_revisit=5)
     assert warc.read_payloads(spark, scratch_dir + "/some").where("kind = 'revisit'").count() == 0
     warc.write_archives(table.limit(0), scratch_dir + "/none", "2024-01-01T00:00:00Z")
     assert warc.read_payloads(spark, scratch_dir + "/none").count() == 0
 
 
+def test_archived_pages_equal_a_plain_computation(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+    html = [None, "", "short", "é" * 30_000, "x" * 50_000, "y" * 16_384]
+    pages = [(int(i), f"u{int(u)}", html[int(h)]) for i, u, h in zip(rng.integers(0, 25, 60), rng.integers(0, 3, 60), rng.integers(0, 6, 60))]
+    pages += [(None, "u", "x" * 50_000), (None, "v", "x" * 50_000), (None, "u", "z" * 40_000), (None, "u", "w" * 40_000)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(scratch_dir + "/pages.parquet")
+    smallest = {}
+    for page_id, _, text in pages:
+        if page_id is not None:
+            smallest[text or ""] = min(page_id, smallest.get(text or "", page_id))
+    want = Counter()
+    for page_id, _, text in pages:
+        first, payload = smallest.get(text or ""), (text or "").encode()
+        again = first is not None and first != page_id
+        want[page_id, len(payload), warc.payload_digest(payload), "revisit" if again else "response", first if again else None, True] += 1
+    assert Counter(map(tuple, queries.archived_pages(spark, scratch_dir).collect())) == want
+
+
 def test_broken_framing_and_missing_segments_are_told(spark, scratch_dir):
     data = b"".join(record + b"\r\n\r\n" for record in list(warc.page_records("<urn:page:1>", "u", b"x" * 9000, None, "d", 4000))[:-1])
     with open(scratch_dir + "/cut.warc", "wb") as file:
