@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfplan.functions.boxes import ceil_div
@@ -67,25 +67,24 @@ def weekday_sales_pivot(valid_sale: DataFrame) -> DataFrame:
 def moving_average_sales(valid_sale: DataFrame, start: object, end: object) -> DataFrame:
     """Trailing 7- and 28-day mean daily units per pair for each day of ``start``..``end``.
 
-    Each sale row on day d contributes to the days X in [d, d + 27] within the
-    range, so the result is one explode and one grouped sum; calendar days
-    without a row count as zero.
+    Calendar days without a row count as zero.  Each sale row stands for its own day and
+    the days up to the next row that still have it within 28 days; an average is then
+    the difference of two running totals.
     """
     first, last = parse_date(start), parse_date(end)
-    rows = valid_sale.where(_between("sale_date", first - _dt.timedelta(days=27), last))
-    span_start = F.greatest(F.col("sale_date"), F.lit(first))
-    span_end = F.least(F.date_add(F.col("sale_date"), 27), F.lit(last))
-    spread = rows.where(span_start <= span_end).select(
-        *PAIR, F.col("sale_date").alias("_day"), F.coalesce(_units(), F.lit(0).cast("long")).alias("_u"),
-        F.explode(F.sequence(span_start, span_end)).alias("sale_date"),
-    )
-    recent = F.datediff(F.col("sale_date"), F.col("_day")) < 7
-    grouped = spread.groupBy(*PAIR, "sale_date").agg(
-        F.sum(F.when(recent, F.col("_u")).otherwise(0)).alias("_s7"), F.sum("_u").alias("_s28")
-    )
-    return grouped.select(
-        *PAIR, "sale_date", (F.col("_s7") / 7.0).alias("avg_7d"), (F.col("_s28") / 28.0).alias("avg_28d")
-    )
+    in_order = Window.partitionBy(*PAIR).orderBy("sale_date")
+    rows = valid_sale.where(_between("sale_date", first - _dt.timedelta(days=27), last)).select(
+        *PAIR, F.col("sale_date").alias("_sold"), F.coalesce(_units(), F.lit(0).cast("long")).alias("_units"))
+    following = F.lead("_sold", 1, last + _dt.timedelta(days=1)).over(Window.partitionBy(*PAIR).orderBy("_sold"))
+    until = F.least(F.date_sub(following, 1), F.date_add("_sold", 27))
+    days = rows.withColumn("_until", until).withColumn("sale_date", F.explode(F.sequence("_sold", "_until")))
+    units = F.when(F.col("sale_date") == F.col("_sold"), F.col("_units")).otherwise(0)
+    totals = days.withColumn("_total", F.sum(units).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def average(length: int) -> Column:
+        return (F.col("_total") - F.lag("_total", length, 0).over(in_order)) / float(length)
+
+    return totals.select(*PAIR, "sale_date", average(7).alias("avg_7d"), average(28).alias("avg_28d")).where(F.col("sale_date") >= F.lit(first))
 
 
 def zero_sale_share(valid_sale: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ valid row in the window is planned for all seven days.
 The work is one grouped aggregation per pair with seven conditional sums and
 counts (map-side partial aggregation shrinks it before the shuffle), followed
 by a seven-row expansion; there is no join and no product-by-store cross
-product.  Several plan weeks are computed in the same single pass by tagging
-each sale row with the weeks whose window contains it.
+product.  Several plan weeks are computed in one pass over rows that hold a week each.
 """
 
 from __future__ import annotations
@@ -23,8 +22,10 @@ from pyspark.sql import functions as F
 from shelfplan.functions.boxes import truncated_mean
 from shelfplan.functions.dates import iso_weekday, parse_date
 from shelfplan.operators.filters import filter_scope
+from shelfplan.operators.past_weeks import mean_before, past_weeks
 
 HISTORY_DAYS = 35
+HISTORY_WEEKS = HISTORY_DAYS // 7
 PAIR = ["product_id", "branch_id"]
 
 
@@ -32,11 +33,10 @@ def _nonzero(count: Column) -> Column:
     return count.isNotNull() & (count != 0)
 
 
-def weekday_aggregates(day: Column, count: Column, condition: Column | None = None,
-                       with_range: bool = False) -> list[Column]:
+def weekday_aggregates(day: Column, count: Column, with_range: bool = False) -> list[Column]:
     """Per ISO weekday d: s{d} = sum, n{d} = count (and lo{d}, hi{d}) of non-zero counts."""
     weekday = iso_weekday(day)
-    keep = _nonzero(count) if condition is None else (condition & _nonzero(count))
+    keep = _nonzero(count)
     aggs = []
     for d in range(1, 8):
         hit = keep & (weekday == d)
@@ -116,78 +116,23 @@ def forecast_band(valid_sale: DataFrame, first_plan_day: object, history_days: i
     )
 
 
-def _weeks_containing(day: Column, week_starts: Sequence[_dt.date], history_days: int) -> Column:
-    """Week starts F with F - history_days <= day < F."""
-    starts = F.array(*[F.lit(w) for w in week_starts])
-    return F.filter(starts, lambda f: (day >= F.date_sub(f, history_days)) & (day < f))
+def multi_week_forecast(valid_sale: DataFrame, week_starts: Sequence[_dt.date]) -> DataFrame:
+    """Forecast rows for several plan weeks, each from its own 35 days of history."""
+    means = F.array(*[mean_before(day, HISTORY_WEEKS) for day in range(7)])
+    days = past_weeks(valid_sale, week_starts, HISTORY_WEEKS).select("plan_week_start", *PAIR, F.posexplode(means).alias("_day", "sale_plan_count"))
+    date = F.date_add("plan_week_start", F.col("_day"))
+    return days.select("plan_week_start", *PAIR, date.alias("sale_plan_date"), iso_weekday(date).alias("dw"), "sale_plan_count")
 
 
-def _week_of(day: Column, week_starts: Sequence[_dt.date]) -> Column:
-    """Week starts F with F <= day <= F + 6."""
-    starts = F.array(*[F.lit(w) for w in week_starts])
-    return F.filter(starts, lambda f: (day >= f) & (day <= F.date_add(f, 6)))
-
-
-def multi_week_profiles(valid_sale: DataFrame, week_starts: Sequence[_dt.date], history_days: int = HISTORY_DAYS,
-                        with_actuals: bool = False) -> DataFrame:
-    """Per (plan_week_start, pair) weekday aggregates of that week's own history window.
-
-    Each sale row is tagged with every week whose window holds it (five for a
-    35-day window), so all weeks come out of one aggregation.  With
-    ``with_actuals`` the row is also tagged with the week it falls in, giving
-    a0..a6, the pair's valid sales on each day of that week.
-    """
-    starts = sorted(set(week_starts))
-    lo = starts[0] - _dt.timedelta(days=history_days)
-    hi = starts[-1] + _dt.timedelta(days=6 if with_actuals else -1)
-    rows = valid_sale.where((F.col("sale_date") >= F.lit(lo)) & (F.col("sale_date") <= F.lit(hi)))
-    day = F.col("sale_date")
-    tags = F.transform(_weeks_containing(day, starts, history_days), lambda f: F.struct(f.alias("w"), F.lit(True).alias("h")))
-    if with_actuals:
-        acts = F.transform(_week_of(day, starts), lambda f: F.struct(f.alias("w"), F.lit(False).alias("h")))
-        tags = F.concat(tags, acts)
-    tagged = rows.select(*PAIR, "sale_date", "sale_count", F.explode(tags).alias("_t")).select(
-        *PAIR, "sale_date", "sale_count", F.col("_t.w").alias("plan_week_start"), F.col("_t.h").alias("_hist")
-    )
-    hist = F.col("_hist")
-    aggs = [F.max(hist.cast("int")).alias("_in_window")]
-    aggs += weekday_aggregates(day, F.col("sale_count"), condition=hist)
-    if with_actuals:
-        offset = F.datediff(day, F.col("plan_week_start"))
-        for i in range(7):
-            aggs.append(F.sum(F.when(~hist & (offset == i), F.col("sale_count").cast("long"))).alias(f"a{i}"))
-    grouped = tagged.groupBy("plan_week_start", *PAIR).agg(*aggs)
-    return grouped.where(F.col("_in_window") == 1).drop("_in_window")
-
-
-def multi_week_forecast(valid_sale: DataFrame, week_starts: Sequence[_dt.date],
-                        history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Forecast rows for several plan weeks, each from its own history window."""
-    profiles = multi_week_profiles(valid_sale, week_starts, history_days)
-    days = profiles.select(
-        "plan_week_start", *PAIR, weekday_means().alias("_means"),
-        F.explode(week_days(F.col("plan_week_start"))).alias("sale_plan_date"),
-    )
-    dw = iso_weekday(F.col("sale_plan_date"))
-    return days.select(
-        "plan_week_start", *PAIR, "sale_plan_date", dw.alias("dw"),
-        _by_weekday(F.col("_means"), dw).cast("int").alias("sale_plan_count"),
-    )
-
-
-def forecast_backtest(valid_sale: DataFrame, week_starts: Sequence[_dt.date],
-                      history_days: int = HISTORY_DAYS) -> DataFrame:
+def forecast_backtest(valid_sale: DataFrame, week_starts: Sequence[_dt.date]) -> DataFrame:
     """Week-by-week error of the weekday-mean forecast against valid sales."""
-    profiles = multi_week_profiles(valid_sale, week_starts, history_days, with_actuals=True)
-    start = F.col("plan_week_start")
-    means = weekday_means()
-    preds = [_by_weekday(means, iso_weekday(F.date_add(start, i))) for i in range(7)]
-    acts = [F.coalesce(F.col(f"a{i}"), F.lit(0)) for i in range(7)]
-    per_pair = profiles.select(
+    pairs = [(mean_before(day, HISTORY_WEEKS), F.coalesce(F.col("counts")[day], F.lit(0))) for day in range(7)]
+    zero = F.lit(0).cast("long")
+    per_pair = past_weeks(valid_sale, week_starts, HISTORY_WEEKS).select(
         "plan_week_start",
-        sum(preds[1:], preds[0]).alias("_planned"),
-        sum(acts[1:], acts[0]).alias("_actual"),
-        sum([F.abs(p - a) for p, a in zip(preds, acts)][1:], F.abs(preds[0] - acts[0])).alias("_abs"),
+        sum((planned for planned, _ in pairs), zero).alias("_planned"),
+        sum((actual for _, actual in pairs), zero).alias("_actual"),
+        sum((F.abs(planned - actual) for planned, actual in pairs), zero).alias("_abs"),
     )
     weekly = per_pair.groupBy("plan_week_start").agg(
         F.count(F.lit(1)).alias("series"),

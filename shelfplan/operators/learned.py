@@ -25,8 +25,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfplan.functions.boxes import truncated_mean
-from shelfplan.functions.dates import iso_weekday, parse_date
+from shelfplan.functions.dates import parse_date
+from shelfplan.operators.past_weeks import counts_before, mean_before, past_weeks, total
 
 HISTORY_DAYS = 35
 PAIR = ["product_id", "branch_id"]
@@ -40,74 +40,20 @@ def candidate_blends() -> list[tuple[float, ...]]:
     return [w + (scale,) for w in weights for scale in (0.8, 0.9, 1.0)]
 
 
-def _week_features(valid_sale: DataFrame, week_starts: list[_dt.date], with_actuals: bool) -> DataFrame:
-    """Per (week, pair, plan day): the four features and, if asked, the actual."""
-    lo = week_starts[0] - _dt.timedelta(days=HISTORY_DAYS)
-    hi = week_starts[-1] + _dt.timedelta(days=6) if with_actuals else week_starts[-1] - _dt.timedelta(days=1)
-    rows = valid_sale.where((F.col("sale_date") >= F.lit(lo)) & (F.col("sale_date") <= F.lit(hi))).select(
-        *PAIR, "sale_date", F.col("sale_count").cast("long").alias("_c")
-    )
-    starts = F.array(*[F.lit(w) for w in week_starts])
-    day = F.col("sale_date")
-    hist = F.transform(
-        F.filter(starts, lambda f: (day >= F.date_sub(f, HISTORY_DAYS)) & (day < f)),
-        lambda f: F.struct(f.alias("w"), F.lit(True).alias("h")),
-    )
-    tags = hist
-    if with_actuals:
-        acts = F.transform(
-            F.filter(starts, lambda f: (day >= f) & (day <= F.date_add(f, 6))),
-            lambda f: F.struct(f.alias("w"), F.lit(False).alias("h")),
-        )
-        tags = F.concat(hist, acts)
-    tagged = rows.select("*", F.explode(tags).alias("_t")).select(
-        *PAIR, "sale_date", "_c", F.col("_t.w").alias("week"), F.col("_t.h").alias("_hist")
-    )
-    h = F.col("_hist")
-    weekday = iso_weekday(day)
-    count = F.coalesce(F.col("_c"), F.lit(0).cast("long"))
-    nonzero = F.col("_c").isNotNull() & (F.col("_c") != 0)
-    aggs = [F.max(h.cast("int")).alias("_in_window")]
-    for d in range(1, 8):
-        on_day = h & (weekday == d)
-        aggs += [
-            F.sum(F.when(on_day & nonzero, F.col("_c"))).alias(f"s{d}"),
-            F.count(F.when(on_day & nonzero, 1)).alias(f"n{d}"),
-            F.sum(F.when(on_day, count)).alias(f"z{d}"),
-            # At most five same-weekday days lie in a 35-day window.
-            F.collect_list(F.when(on_day, count)).alias(f"v{d}"),
-        ]
-    recent = h & (F.datediff(F.col("week"), day) <= 14)
-    aggs.append(F.sum(F.when(recent, count)).alias("_r14"))
-    if with_actuals:
-        offset = F.datediff(day, F.col("week"))
-        aggs += [F.sum(F.when(~h & (offset == i), count)).alias(f"a{i}") for i in range(7)]
-    grouped = tagged.groupBy("week", *PAIR).agg(*aggs).where(F.col("_in_window") == 1)
-
-    weeks_per_window = HISTORY_DAYS // 7
-
-    def median(values: Column) -> Column:
-        padded = F.concat(values, F.array_repeat(F.lit(0).cast("long"), weeks_per_window - F.size(values)))
-        return F.element_at(F.sort_array(padded), weeks_per_window // 2 + 1).cast("double")
-
-    per_day = []
-    for i in range(7):
-        d = iso_weekday(F.date_add(F.col("week"), i))
-        base = F.array(*[F.coalesce(truncated_mean(F.col(f"s{k}"), F.col(f"n{k}")), F.lit(0)) for k in range(1, 8)])
-        med = F.array(*[median(F.col(f"v{k}")) for k in range(1, 8)])
-        mean0 = F.array(*[F.coalesce(F.col(f"z{k}"), F.lit(0)) / weeks_per_window for k in range(1, 8)])
-        fields = [
-            F.lit(i).alias("i"),
-            F.element_at(base, d).cast("double").alias("base"),
-            F.element_at(med, d).alias("median"),
-            F.element_at(mean0, d).cast("double").alias("mean0"),
-            (F.coalesce(F.col("_r14"), F.lit(0)) / 14.0).alias("recent"),
-        ]
-        if with_actuals:
-            fields.append(F.coalesce(F.col(f"a{i}"), F.lit(0)).cast("double").alias("actual"))
-        per_day.append(F.struct(*fields))
-    days = grouped.select("week", *PAIR, F.explode(F.array(*per_day)).alias("_d"))
-    return days.select("week", *PAIR, F.date_add(F.col("week"), F.col("_d.i")).alias("sale_plan_date"), "_d.*").drop("i")
+def _week_features(valid_sale: DataFrame, week_starts: list[_dt.date]) -> DataFrame:
+    """Per (week, pair, plan day): the four features and the actual count."""
+    weeks = HISTORY_DAYS // 7
+    fortnight = total([F.col(f"before{k}")[day] for k in (1, 2) for day in range(7)])
+    days = []
+    for day in range(7):
+        counts = counts_before(day, weeks)
+        median = F.sort_array(F.array(*[F.coalesce(count, F.lit(0)) for count in counts]))[weeks // 2]
+        days.append(F.struct(
+            F.lit(day).alias("day"), mean_before(day, weeks).cast("double").alias("base"), median.cast("double").alias("median"),
+            (total(counts) / weeks).alias("mean0"), F.coalesce(F.col("counts")[day], F.lit(0)).cast("double").alias("actual")))
+    rows = past_weeks(valid_sale, week_starts, weeks).select(
+        F.col("plan_week_start").alias("week"), *PAIR, (fortnight / 14.0).alias("recent"), F.explode(F.array(*days)).alias("_d"))
+    return rows.select("week", *PAIR, F.date_add("week", F.col("_d.day")).alias("sale_plan_date"), "recent", "_d.*").drop("day")
 
 
 def _prediction(blend: tuple[float, ...]) -> Column:
@@ -139,19 +85,12 @@ def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple
 
     By default every week with a full history window is used for fitting.
 
-    Features of the training weeks and of the plan week come out of one pass
-    over the history, which is staged in the shared work folder; fitting and
-    predicting then read that copy.
+    The features of all training weeks come out of one pass over the history; those
+    of the plan week need only the 35 days before it.
     """
-    from shelfplan.sources.store import stage
-
     day = parse_date(first_plan_day)
     history = valid_sale.where(F.col("sale_date") < F.lit(day))
-    if blend is not None:
-        features = _week_features(history, [day], with_actuals=False)
-        return features.select(*PAIR, "sale_plan_date", _prediction(blend).alias("predicted_count"))
-    weeks = [*_training_weeks(history, day, train_weeks), day]
-    features = stage(_week_features(history, weeks, with_actuals=True), valid_sale.sparkSession, "learned-features")
-    chosen = _best_blend(features.where(F.col("week") < F.lit(day)))
-    target = features.where(F.col("week") == F.lit(day))
-    return target.select(*PAIR, "sale_plan_date", _prediction(chosen).alias("predicted_count"))
+    if blend is None:
+        weeks = _training_weeks(history, day, train_weeks)
+        blend = _best_blend(_week_features(history, weeks)) if weeks else candidate_blends()[0]
+    return _week_features(history, [day]).select(*PAIR, "sale_plan_date", _prediction(blend).alias("predicted_count"))
