@@ -66,3 +66,42 @@ def test_sales_ingest_survives_a_stop(spark, scratch_dir, feed, monkeypatch):
     stopped_then_run_again(monkeypatch, store, "_overwrite", run)
     rows = store.read_store(spark, f"{scratch_dir}/sale", schemas.SALE, "sale_date").collect()
     assert sorted((r["branch_id"], r["sale_date"].day, r["sale_count"]) for r in rows) == [(1, 1, 6), (1, 8, 3), (2, 1, 0)]
+
+
+def test_stock_estimate_survives_a_stop(spark, scratch_dir, feed, monkeypatch):
+    def counted(rows):
+        spark.createDataFrame(rows, schemas.REMAIN).write.mode("append").parquet(f"{scratch_dir}/counts")
+
+    def run():
+        feeds.stock_estimate_stream(spark, f"{scratch_dir}/counts", f"{scratch_dir}/feed", f"{scratch_dir}/stock",
+                                    f"{scratch_dir}/checkpoint", dt.date(2024, 1, 8))
+
+    def result():
+        return sorted(map(tuple, feeds.stock_estimate_result(spark, f"{scratch_dir}/stock").collect()))
+
+    before = dt.date(2023, 12, 31)
+    feed(FIRST)
+    counted([(1, 1, before, 20, at(1)), (1, 2, before, 30, at(1))])
+    run()
+    assert result() == [(1, 1, before, 16), (1, 2, before, 21)]
+    feed(SECOND)
+    counted([(1, 2, dt.date(2024, 1, 5), 8, at(6))])
+    stopped_then_run_again(monkeypatch, feeds, "stock_on_hand", run)
+    assert result() == [(1, 1, before, 11), (1, 2, dt.date(2024, 1, 5), 8)]
+
+
+def test_daily_units_survive_a_stop_while_days_are_written(spark, scratch_dir, feed, monkeypatch):
+    def run():
+        feeds.daily_units_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/accepted", f"{scratch_dir}/units", f"{scratch_dir}/checkpoint")
+
+    def result():
+        return sorted(map(tuple, feeds.daily_units_result(spark, f"{scratch_dir}/units").collect()))
+
+    feed(FIRST)
+    run()
+    assert not store.store_exists(spark, f"{scratch_dir}/units")  # Monday may still change
+    feed(SECOND)
+    stopped_then_run_again(monkeypatch, store, "_overwrite", run)
+    assert result() == [(1, MONDAY, 6, 2)]
+    feeds.close_remaining_days(spark, f"{scratch_dir}/accepted", f"{scratch_dir}/units", f"{scratch_dir}/checkpoint")
+    assert result() == [(1, MONDAY, 6, 2), (1, dt.date(2024, 1, 8), 3, 1)]
