@@ -102,6 +102,15 @@ def test_mix_takes_rows_without_an_id_and_repeated_ones_once_each(spark):
         assert Counter(map(tuple, found)) == Counter(rows * repeats)
 
 
+def test_mix_keeps_columns_named_like_its_own(spark):
+    names = ["row_id", "size", "target", "taken", "finish", "copy", "source_size", "doc", "s", "range", "place", "content"]
+    rows = [(i, f"t{i} a b", "x" if i % 3 else None, *[f"{name}{i}" for name in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    found = mixing.mixed_documents(docs, (1,), 1, 1)
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == sorted(rows)
+    assert mixing.mix_sources(docs, (1,), 1, 1).where("taken = size and size = 3").count() == 12
+
+
 def test_source_mix_has_a_row_for_each_row_of_the_table(spark, scratch_dir):
     rows = [(None, "a b", "en", "x", 3), (None, "c d", "en", "x", 3)] + [(7, "e f", "en", "x", 3)] * 3
     spark.createDataFrame(rows, DOCS).write.parquet(scratch_dir + "/documents.parquet")
