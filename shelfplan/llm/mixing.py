@@ -4,11 +4,13 @@ Each source is a queue of its documents in shuffled order, and all queues are se
 at once, each at a speed in proportion to its target.  A document's virtual finish
 time is the number of its source's words up to its end, divided by the source's
 target.  Sorted by that time, the documents are a mix in which every part has about
-the target proportions; at time 1 the budget is used up, and the mix ends there.
+the target proportions.  Running totals over that one order tell where the words of
+the whole budget are used up, and the mix ends there.
 
 Everything is Spark's own functions.  The running totals of a source are taken over
 4096 ranges of the shuffled order, and then inside each range, so a source that
-holds most of the rows is spread over as many tasks as there are ranges.
+holds most of the rows is spread over as many tasks as there are ranges.  Those of the
+mix are taken over slices of virtual time, which hold about the same number of words.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from shelfplan.llm.words import WORD
 from shelfplan.session import ensure_checkpoint_dir
 
 _RANGES_BITS = 12
+#: Slices of the virtual time from 0 to 1, in which the budget is used up.
+_SLICES = 4096
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, repeats: int) -> DataFrame:
@@ -83,22 +87,48 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], budget: float = 1.0,
     those without an id are ordered by their text.  A document without words has size 0
     and takes nothing.
     """
-    return _mix(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row_id")), weights, budget, repeats)
+    mix = _mix(docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row_id")), weights, budget, repeats)
+    return _copies(mix).orderBy("finish", "source", "doc_id", "copy")
+
+
+def _copies(mix: DataFrame) -> DataFrame:
+    """One row per row and copy of ``mix``, whose parts come together again; partitioned by ``row_id``."""
+    whole = [name for name in mix.columns if name not in ("done", "words", "taken")]
+    return mix.repartition("row_id").groupBy(*whole).agg(F.sum("taken").alias("taken"))
 
 
 def _mix(docs: DataFrame, weights: Sequence[float], budget: float, repeats: int) -> DataFrame:
-    """The mix of ``docs``, whose rows have a ``row_id``."""
+    """The mix of ``docs``, whose rows have a ``row_id``, cut where the words of all targets are used up.
+
+    Time 1 finds each source in the middle of a document.  That one has two rows: the
+    words ``done`` by then, and the rest.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = _positions(docs).checkpoint()
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, budget, repeats).withColumnRenamed("source", "s")
+    targets = source_targets(totals, weights, budget, repeats).withColumnRenamed("source", "s").checkpoint()
     begin: Column = F.col("before") + F.col("copy") * F.col("source_size")
-    return (
+    due = F.floor("target") - begin
+    # Sources without any words have no time of their own; their rows are spread over the whole mix.
+    anywhere = F.shiftrightunsigned(F.xxhash64("row_id"), 11) / F.lit(float(1 << 53))
+    parts = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
         .withColumn("finish", F.when(F.col("target") > 0, (begin + F.col("size")) / F.col("target")).otherwise(0.0))
-        .withColumn("taken", F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - begin)))
-        .drop("before").orderBy("finish", "source", "doc_id", "copy")
+        .withColumn("end", F.explode(F.when((due > 0) & (due < F.col("size")), F.array(due, "size")).otherwise(F.array("size"))))
+        .withColumn("words", F.when((due > 0) & (due < F.col("end")), F.col("end") - due).otherwise(F.col("end")))
+        .withColumn("done", F.when(F.col("target") > 0, (begin + F.col("end")) / F.col("target")).otherwise(anywhere))
+        .withColumn("slice", F.floor(F.col("done") * _SLICES)).drop("before", "end")
+    )
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = parts.where(F.col("slice") <= _SLICES).groupBy("slice").agg(F.sum("words").alias("slice_words")).select(
+        "slice", F.coalesce(F.sum("slice_words").over(earlier), F.lit(0)).alias("earlier"))
+    total = targets.agg(F.coalesce(F.sum(F.floor("target")), F.lit(0))).first()[0]
+    in_slice = Window.partitionBy("slice").orderBy("done", "source", "doc_id", "copy", "row_id").rowsBetween(Window.unboundedPreceding, 0)
+    left = F.lit(total) - F.col("earlier") - (F.sum("words").over(in_slice) - F.col("words"))
+    return (
+        parts.repartitionByRange("slice").join(F.broadcast(slices), "slice", "left")  # at most 4097 rows
+        .withColumn("taken", F.greatest(F.lit(0), F.least("words", F.coalesce(left, F.lit(0))))).drop("slice", "earlier")
     )
 
 
@@ -112,8 +142,8 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], budget: float = 1
     that ``docs`` is read straight from Parquet files, which saves a copy.
     """
     rows = numbered(docs, stored)
-    taken = _mix(rows.select("row_id", "doc.doc_id", "doc.source", "doc.text"), weights, budget, repeats).where("taken > 0").select(
-        "row_id", "size", "taken", "finish", "copy")
+    mix = _mix(rows.select("row_id", "doc.doc_id", "doc.source", "doc.text"), weights, budget, repeats)
+    taken = _copies(mix.where("taken > 0").select("row_id", "size", "taken", "finish", "copy"))
     pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word with the white space before it
     text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), ""))
     return (

@@ -111,6 +111,26 @@ def test_mix_keeps_columns_named_like_its_own(spark):
     assert mixing.mix_sources(docs, (1,), 1, 1).where("taken = size and size = 3").count() == 12
 
 
+def test_mix_is_one_order_by_finish_time_cut_where_the_budget_ends(spark):
+    rows, docs = documents(spark)
+    docs = docs.unionByName(spark.createDataFrame([(1000, "a b c d", "en", "even", 7), (1001, " ", "en", "blank", 1)], DOCS))
+    mix = mixing.mix_sources(docs, (5, 2, 1), 1.5, 2)
+    total = sum(int(t) for t in {r.source: r.target for r in mix.select("source", "target").distinct().collect()}.values())
+    got = [r for r in mix.collect() if r.size]
+    assert sum(r.taken for r in got) == total
+    assert all(r.taken == r.size for r in got if r.finish <= 1)
+    late = [r for r in got if r.finish > 1 and r.taken]
+    assert len(late) == len({r.source for r in late}) and all(r.taken < r.size for r in late)
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(slice" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_mix_cuts_a_document_in_the_middle(spark):
+    rows = [(1, "a b", "en", "x", 3), (2, "c d", "en", "y", 3)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, DOCS), (1,), 0.5, 1)
+    assert [(r.source, r.taken) for r in mix.collect()] == [("x", 1), ("y", 1)]
+
+
 def test_source_mix_has_a_row_for_each_row_of_the_table(spark, scratch_dir):
     rows = [(None, "a b", "en", "x", 3), (None, "c d", "en", "x", 3)] + [(7, "e f", "en", "x", 3)] * 3
     spark.createDataFrame(rows, DOCS).write.parquet(scratch_dir + "/documents.parquet")
