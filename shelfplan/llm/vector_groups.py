@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count
 
@@ -48,39 +48,38 @@ def _best(near: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     return row[kept], column.ravel()[kept]
 
 
-def first_neighbours(nodes: DataFrame, seed: int, threshold: float) -> DataFrame:
-    """Neighbours from one random order: by label, then by the sides of random planes that a vector is on.
+def first_neighbours(nodes: DataFrame, seeds: Sequence[int], threshold: float) -> DataFrame:
+    """Neighbours from one random order for each seed: by label, then by the sides of random planes that a vector is on.
 
-    Besides each node's best of its stretch, there are links that hold together what
-    is above the threshold there, however many that are.
+    All orders are laid end to end and sorted together.  Besides each node's best of its
+    stretch, there are links that hold together what is above the threshold there, however
+    many that are.
     """
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = matrix(batch.column(2))
-                planes = np.random.default_rng(seed).normal(size=(x.shape[1], 16))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((x @ planes > 0) @ (1 << np.arange(16)))],
-                                                 names=["id", "label", "vector", "sides"])
+                for seed in seeds:
+                    planes = np.random.default_rng(seed).normal(size=(x.shape[1], 16))
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.columns, pa.array(np.full(len(x), seed)), pa.array((x @ planes > 0) @ (1 << np.arange(16)))],
+                        names=["id", "label", "vector", "seed", "sides"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, STRETCH):
                 part = batch.slice(at, STRETCH)
                 ids, labels, x = part.column(0).to_numpy(), part.column(1).to_numpy(), matrix(part.column(2))
-                near = np.where(labels[:, None] == labels[None, :], x @ x.T, -2)
-                np.fill_diagonal(near, -2)
+                # Where one order ends and the next begins, a node can meet itself.
+                near = np.where((labels[:, None] == labels) & (ids[:, None] != ids), x @ x.T, -2)
                 i, j = _best(near, LIST)
                 a, b = spanning_links(*np.nonzero(near >= threshold), len(ids))
                 i, j = np.concatenate((i, a)), np.concatenate((j, b))
                 yield _edges(ids[i], ids[j], np.maximum(near[i, j], np.where(np.arange(len(i)) >= len(i) - len(a), threshold, -2)))
 
-    order = nodes.select("id", "label", "vector").mapInArrow(sides, "id long, label long, vector array<double>, sides long")
-    return order.repartitionByRange("label", "sides", "id").sortWithinPartitions("label", "sides", "id").drop("sides").mapInArrow(run, _EDGE)
-
-
-def _ordered(nodes: DataFrame, seeds: Iterable[int], threshold: float) -> DataFrame:
-    """Neighbours from one random order for each seed."""
-    return reduce(DataFrame.unionByName, [first_neighbours(nodes, seed, threshold) for seed in seeds])
+    order = ["seed", "label", "sides", "id"]
+    placed = nodes.select("id", "label", "vector").mapInArrow(sides, "id long, label long, vector array<double>, seed long, sides long")
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("seed", "sides").mapInArrow(run, _EDGE)
 
 
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -92,23 +91,24 @@ def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
-    """The nearest ``LIST`` neighbours of each node."""
+    """The nearest ``LIST`` neighbours of each node; ``fresh`` marks those that were new in every row of ``edges``."""
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("near"), "other"))
-    return edges.groupBy("id", "other").agg(F.max("near").alias("near")).withColumn("place", place).where(F.col("place") <= LIST).drop("place")
+    pairs = edges.repartition("id").groupBy("id", "other").agg(F.max("near").alias("near"), F.min("fresh").alias("fresh"))
+    return pairs.withColumn("place", place).where(F.col("place") <= LIST).drop("place")
 
 
 def introduce(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
-    """Pairs nearer than the last on a node's list, found among the neighbours of each host.
+    """Pairs nearer than the last on a node's list, found among the neighbours of each host; a pair can come several times.
 
     A host with very many neighbours seats them at several tables of about ``_HOSTED``,
     other ones each time.
     """
     last = graph.groupBy("id").agg(F.when(F.count("*") >= LIST, F.min("near")).otherwise(-2.0).alias("last"))
     guests = graph.select(F.col("id").alias("host"), F.col("other").alias("id")).unionByName(
-        graph.select(F.col("other").alias("host"), "id")).distinct()
+        graph.select(F.col("other").alias("host"), "id"))
     tables = guests.groupBy("host").agg(F.ceil(F.count("*") / _HOSTED).alias("tables"))
     seated = (
-        guests.join(tables, "host").join(nodes.select("id", "vector"), "id").join(last, "id", "left")
+        guests.join(tables, "host").join(nodes.select("id", "vector").join(last, "id", "left"), "id")
         .groupBy("host", F.pmod(F.xxhash64("id", F.lit(seed)), "tables").alias("table"))
         .agg(F.collect_list(F.struct("id", F.coalesce("last", F.lit(-2.0)).alias("last"), "vector")).alias("guests"))
         .select(F.col("guests.id").alias("ids"), F.col("guests.last").alias("last"), F.flatten("guests.vector").alias("values"))
@@ -119,8 +119,10 @@ def introduce(graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
             out = []
             for row in range(batch.num_rows):
                 ids, last, values = (column[row].values.to_numpy() for column in batch.columns)
+                x = values.reshape(len(ids), -1)
+                ids, first = np.unique(ids, return_index=True)  # a host and a guest may name each other
                 if len(ids) > 1:
-                    x = values.reshape(len(ids), -1)
+                    x, last = x[first], last[first]
                     near = x @ x.T
                     np.fill_diagonal(near, -2)
                     i, j = np.nonzero(near > last[:, None] + 1e-12)
@@ -193,20 +195,20 @@ def _near_of_one_length(usable: DataFrame, threshold: float, rounds: int) -> Dat
     labels = F.xxhash64("label").alias("label")  # labels of any type, as numbers
     nodes = classes.select("id", labels, "copies", "embedding").mapInArrow(
         scaled, "id long, label long, copies long, vector array<double>").checkpoint()
-    found = _ordered(nodes, range(ORDERS), threshold).checkpoint()
+    found = first_neighbours(nodes, range(ORDERS), threshold).checkpoint()
     links = found.where(F.col("near") >= threshold)
-    graph = _shortened(found).checkpoint()
+    graph = _shortened(found.withColumn("fresh", F.lit(True))).checkpoint()
     for turn in range(rounds):
-        better = introduce(graph, nodes, turn).distinct().checkpoint()
+        better = introduce(graph, nodes, turn).checkpoint()
         links = links.unionByName(better.where(F.col("near") >= threshold))
-        changed = better.select("id").distinct().count()
-        graph = _shortened(graph.unionByName(better)).checkpoint()
-        if changed <= 0.01 * nodes.count():
+        graph = _shortened(graph.withColumn("fresh", F.lit(False)).unionByName(better.withColumn("fresh", F.lit(True)))).checkpoint()
+        changed = graph.agg(F.count_if("fresh"), F.count("*")).first()
+        if changed[0] <= 0.01 * changed[1]:
             break
     groups = connected_components(links, "id", "other").checkpoint()
     for again in count(1):
         orders = range(again * CHECKED, (again + 1) * CHECKED)
-        found = _ordered(nodes, orders, threshold).where(F.col("near") >= threshold)
+        found = first_neighbours(nodes, orders, threshold).where(F.col("near") >= threshold)
         joins = _between(found, groups).unionByName(_missed(nodes, groups, threshold, again).select("id", "other")).checkpoint()
         if joins.isEmpty():
             break
