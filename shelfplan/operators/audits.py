@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfplan.functions.dates import iso_weekday, month_start, utc_date
 from shelfplan.functions.text import normalize_name
+from shelfplan.sources.tables import spread_by
 
 PAIR = ["product_id", "branch_id"]
 
@@ -38,7 +39,7 @@ def sales_duplicate_audit(sale: DataFrame) -> DataFrame:
     Rows are partitioned by key once, which serves all three levels.
     """
     key = PAIR + ["sale_date"]
-    copies = sale.repartition(*key).groupBy(*sale.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = spread_by(sale, *key).groupBy(*sale.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_count = copies.groupBy(*key, "sale_count").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),

@@ -67,6 +67,37 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+TASK_BYTES = 8 << 20  # stored bytes; about a million sale rows
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """About how many bytes the files that ``df`` reads take, from the sizes of at most 64 of them."""
+    files = sorted(df.inputFiles())
+    some = files[::len(files) // 64 + 1]
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)) for name in some]
+    sizes = [int(path.getFileSystem(conf).getFileStatus(path).getLen()) for path in paths]
+    return sum(sizes) * len(files) // max(1, len(some))
+
+
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` partitioned by ``columns``, in tasks whose memory doesn't grow with the table.
+
+    Adaptive execution merges partitions by their compressed size, and sale rows take some
+    fifty times as much in memory.  A table with more than ``TASK_BYTES`` for each core
+    therefore gets a fixed number of partitions: the session's, or four, sixteen, ... times as
+    many.  Tables of like size get the same number, so joining them takes no further shuffle.
+    """
+    tasks = stored_bytes(df) / TASK_BYTES
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*columns)
+    number = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while number < tasks:
+        number *= 4
+    return df.repartition(number, *columns)
+
+
 def preview_rows(table: DataFrame, n: int = 8) -> DataFrame:
     """The first ``n`` rows in ascending order of all columns, nulls first."""
     return table.orderBy(*[table[c].asc_nulls_first() for c in table.columns]).limit(int(n))
