@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfplan.schemas import FACTS
+from shelfplan.sources.tables import spread_by
 
 PAIR = ("product_id", "branch_id")
 
@@ -25,7 +26,7 @@ def latest_rows(df: DataFrame, key: Sequence[str], version: str, count: str) ->
     order = [F.col(version).desc_nulls_last(), F.col(count).desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in rest]
     if set(PAIR) < set(key):
-        df = df.repartition(*PAIR)
+        df = spread_by(df, *PAIR)
     window = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
 

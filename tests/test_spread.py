@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from shelfplan import schemas
-from shelfplan.operators import audits
+from shelfplan.operators import audits, safety
+from shelfplan.operators.latest import valid_sale
 from shelfplan.sources import tables
 
 WEEK = dt.date(2024, 8, 1)
@@ -25,6 +26,7 @@ def sale(spark, scratch_dir, monkeypatch):
 
 STEPS = {
     "duplicate audit": audits.sales_duplicate_audit,
+    "safety stock": lambda sale: safety.safety_stock(valid_sale(sale), [WEEK]),
 }
 
 
