@@ -44,16 +44,16 @@ def _week_features(valid_sale: DataFrame, week_starts: list[_dt.date]) -> DataFr
     """Per (week, pair, plan day): the four features and the actual count."""
     weeks = HISTORY_DAYS // 7
     fortnight = total([F.col(f"before{k}")[day] for k in (1, 2) for day in range(7)])
-    days = []
-    for day in range(7):
-        counts = counts_before(day, weeks)
-        median = F.sort_array(F.array(*[F.coalesce(count, F.lit(0)) for count in counts]))[weeks // 2]
-        days.append(F.struct(
-            F.lit(day).alias("day"), mean_before(day, weeks).cast("double").alias("base"), median.cast("double").alias("median"),
-            (total(counts) / weeks).alias("mean0"), F.coalesce(F.col("counts")[day], F.lit(0)).cast("double").alias("actual")))
-    rows = past_weeks(valid_sale, week_starts, weeks).select(
-        F.col("plan_week_start").alias("week"), *PAIR, (fortnight / 14.0).alias("recent"), F.explode(F.array(*days)).alias("_d"))
-    return rows.select("week", *PAIR, F.date_add("week", F.col("_d.day")).alias("sale_plan_date"), "recent", "_d.*").drop("day")
+    # The features are written once, for a day that is a column: seven copies of them make a
+    # method that the JVM refuses to compile.
+    days = past_weeks(valid_sale, week_starts, weeks).withColumn("recent", fortnight / 14.0).withColumn("_day", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    day = F.col("_day")
+    counts = counts_before(day, weeks)
+    median = F.sort_array(F.array(*[F.coalesce(count, F.lit(0)) for count in counts]))[weeks // 2]
+    return days.select(
+        F.col("plan_week_start").alias("week"), *PAIR, F.date_add("plan_week_start", day).alias("sale_plan_date"), "recent",
+        mean_before(day, weeks).cast("double").alias("base"), median.cast("double").alias("median"),
+        (total(counts) / weeks).alias("mean0"), F.coalesce(F.col("counts")[day], F.lit(0)).cast("double").alias("actual"))
 
 
 def _prediction(blend: tuple[float, ...]) -> Column:
@@ -71,19 +71,20 @@ def _best_blend(train: DataFrame) -> tuple[float, ...]:
     return blends[min(range(len(blends)), key=scores.__getitem__)]
 
 
-def _training_weeks(history: DataFrame, day: _dt.date, train_weeks: int | None) -> list[_dt.date]:
+def _training_weeks(sale: DataFrame, day: _dt.date, train_weeks: int | None) -> list[_dt.date]:
     """Starts of the weeks before ``day`` that have a full history window, oldest first."""
-    first = history.agg(F.min("sale_date")).first()[0] or day
+    first = sale.where(F.col("sale_date") < F.lit(day)).agg(F.min("sale_date")).first()[0] or day
     full = max(0, ((day - first).days - HISTORY_DAYS) // 7)
     count = full if train_weeks is None else min(train_weeks, full)
     return [day - _dt.timedelta(days=7 * k) for k in range(count, 0, -1)]
 
 
 def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple[float, ...] | None = None,
-                     train_weeks: int | None = None) -> DataFrame:
+                     train_weeks: int | None = None, sale: DataFrame | None = None) -> DataFrame:
     """Predicted daily units for the seven days from ``first_plan_day``; fitted if no blend is given.
 
-    By default every week with a full history window is used for fitting.
+    By default every week with a full history window is used for fitting.  With the stored
+    ``sale`` rows, the first day of the history is read from them, without picking valid rows.
 
     The features of all training weeks come out of one pass over the history; those
     of the plan week need only the 35 days before it.
@@ -91,6 +92,6 @@ def learned_forecast(valid_sale: DataFrame, first_plan_day: object, blend: tuple
     day = parse_date(first_plan_day)
     history = valid_sale.where(F.col("sale_date") < F.lit(day))
     if blend is None:
-        weeks = _training_weeks(history, day, train_weeks)
+        weeks = _training_weeks(valid_sale if sale is None else sale, day, train_weeks)
         blend = _best_blend(_week_features(history, weeks)) if weeks else candidate_blends()[0]
     return _week_features(history, [day]).select(*PAIR, "sale_plan_date", _prediction(blend).alias("predicted_count"))

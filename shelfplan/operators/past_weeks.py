@@ -45,7 +45,7 @@ def past_weeks(valid_sale: DataFrame, week_starts: Sequence[_dt.date], weeks: in
         F.col("plan_week_start").isin(starts) & F.coalesce(*[f"before{k}" for k in range(1, weeks + 1)]).isNotNull())
 
 
-def counts_before(day: int, weeks: int) -> list[Column]:
+def counts_before(day: int | Column, weeks: int) -> list[Column]:
     """The counts on plan day ``day`` (from 0) in each of the weeks before, latest first."""
     return [F.col(f"before{k}")[day] for k in range(1, weeks + 1)]
 
@@ -55,7 +55,7 @@ def total(counts: list[Column]) -> Column:
     return sum((F.coalesce(count, F.lit(0)) for count in counts), F.lit(0).cast("long"))
 
 
-def mean_before(day: int, weeks: int) -> Column:
+def mean_before(day: int | Column, weeks: int) -> Column:
     """The weekly forecast for plan day ``day``: truncated mean of its non-zero counts, 0 without any."""
     counts = counts_before(day, weeks)
     sold = sum((F.when(count != 0, 1).otherwise(0) for count in counts), F.lit(0))

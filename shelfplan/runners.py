@@ -349,7 +349,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learned.learned_forecast(_valid(spark, data_dir, "sale"), "2024-12-19")
+    return learned.learned_forecast(_valid(spark, data_dir, "sale"), "2024-12-19", sale=_t(spark, data_dir, "sale"))
 
 
 def ingest_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:

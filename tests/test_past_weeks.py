@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -90,3 +91,20 @@ def test_moving_averages_across_gaps(valid_sale, sales):
     found = analytics.moving_average_sales(valid_sale, first, last).collect()
     assert len(found) == len(want)
     assert {(r.product_id, r.branch_id, r.sale_date): (r.avg_7d, r.avg_28d) for r in found} == want
+
+
+def test_features_of_the_learned_forecast_are_compiled(spark, valid_sale, capsys):
+    """The JVM only interprets methods of more than 8000 bytes, which takes several times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        learned._week_features(valid_sale, [FIRST + dt.timedelta(days=70)]).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_first_day_of_the_learned_forecast_comes_from_stored_rows(valid_sale):
+    day = FIRST + dt.timedelta(days=84)
+    stored = valid_sale.where(f"sale_date >= '{FIRST + dt.timedelta(days=14)}'")
+    assert learned._training_weeks(stored, day, None) == [day - dt.timedelta(days=7 * k) for k in (5, 4, 3, 2, 1)]
