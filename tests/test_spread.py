@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfplan import schemas
-from shelfplan.operators import audits, past_weeks, safety
+from shelfplan.operators import audits, forecast, past_weeks, safety
 from shelfplan.operators.latest import valid_sale
 from shelfplan.sources import tables
 
@@ -28,6 +28,7 @@ STEPS = {
     "duplicate audit": audits.sales_duplicate_audit,
     "safety stock": lambda sale: safety.safety_stock(valid_sale(sale), [WEEK]),
     "backtest": lambda sale: past_weeks.past_weeks(valid_sale(sale), [WEEK], 5),
+    "backfill": lambda sale: forecast.multi_week_forecast(valid_sale(sale), [WEEK]),
 }
 
 
