@@ -21,26 +21,28 @@ from shelfplan.sources.tables import spread_by
 PAIR = ("product_id", "branch_id")
 
 
-def latest_rows(df: DataFrame, key: Sequence[str], version: str, count: str) -> DataFrame:
+def latest_rows(df: DataFrame, key: Sequence[str], version: str, count: str, by: Sequence[str] = PAIR) -> DataFrame:
     rest = [c for c in df.columns if c not in set(key) | {version, count}]
     order = [F.col(version).desc_nulls_last(), F.col(count).desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in rest]
-    if set(PAIR) < set(key):
-        df = spread_by(df, *PAIR)
+    if set(by) < set(key):
+        df = spread_by(df, *by)
     window = Window.partitionBy(*key).orderBy(*order)
     return df.withColumn("_pick", F.row_number().over(window)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def valid_rows(df: DataFrame, table: str, keep: Sequence[str] | None = None) -> DataFrame:
+def valid_rows(df: DataFrame, table: str, keep: Sequence[str] | None = None, by: Sequence[str] = PAIR) -> DataFrame:
     """Valid rows of fact ``table`` (sale, remain, sales_plan or load_plan).
 
     With ``keep``, only the key, load time, count and the ``keep`` columns are
     read, so a query that does not show the other columns does not scan them.
+    The rows come partitioned by the key columns ``by``; with only the product, a join
+    with the catalogue moves none of them again.
     """
     key, version, count = FACTS[table]
     if keep is not None:
         df = df.select(*key, version, count, *[c for c in keep if c not in set(key) | {version, count}])
-    return latest_rows(df, key, version, count)
+    return latest_rows(df, key, version, count, by)
 
 
 def valid_sale(sale: DataFrame) -> DataFrame:

@@ -489,7 +489,8 @@ def new_store_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replenishment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost sales and surplus stock per pair, had the planning rules run since the first full history window."""
-    return replay.replenishment_replay(_valid(spark, data_dir, "sale"), _t(spark, data_dir, "product"),
+    sale = latest.valid_rows(_t(spark, data_dir, "sale"), "sale", keep=(), by=["product_id"])
+    return replay.replenishment_replay(sale, _t(spark, data_dir, "product"),
                                        _t(spark, data_dir, "box_type"), "2023-02-09", LAST_HISTORY_DAY)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from shelfplan import schemas
+from shelfplan import runners, schemas
 from shelfplan.operators import audits, forecast, past_weeks, safety
 from shelfplan.operators.latest import valid_sale
 from shelfplan.sources import tables
@@ -37,3 +37,17 @@ def test_tasks_grow_with_the_table(sale, step):
     result = STEPS[step](sale)
     assert result.rdd.getNumPartitions() >= 30
     assert result.count() > 0
+
+
+def test_replay_moves_sales_once(spark, sale, scratch_dir):
+    """The join with box capacities keeps the tasks that picked the valid rows."""
+    spark.createDataFrame([(p, f"p{p}", 1) for p in range(5)], schemas.PRODUCT).write.parquet(f"{scratch_dir}/product.parquet")
+    spark.createDataFrame([(1, 6)], schemas.BOX_TYPE).write.parquet(f"{scratch_dir}/box_type.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large catalogue
+    try:
+        result = runners.replenishment_replay(spark, scratch_dir)
+        assert result.rdd.getNumPartitions() >= 30
+        assert result.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
