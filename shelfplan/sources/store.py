@@ -35,6 +35,8 @@ from pyspark.sql.types import StructType
 from shelfplan.session import work_dir
 from shelfplan.sources.tables import SchemaMismatch
 
+TASK_ROWS = 2_000_000
+
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -87,12 +89,16 @@ def _clustered_by_date(spark: SparkSession, rows: DataFrame, date_col: str) -> D
 
     Each task then holds a contiguous run of dates, so a date partition is
     written as one file or a few instead of one file per task, while a large
-    date is still split over several tasks by the hash.  No partition count
-    is fixed, so adaptive execution can merge the tasks of a small write.
+    date is still split over several tasks by the hash.  Adaptive execution merges the
+    tasks of a small write; it goes by compressed size, and a task sorts its rows in memory,
+    so a large write gets a task for every ``TASK_ROWS`` rows instead.
     """
     spread = [c for c in ("product_id", "branch_id") if c in rows.columns]
     keys = [F.col(date_col)] + ([F.xxhash64(*spread)] if spread else [])
-    return rows.repartitionByRange(*keys)
+    tasks = rows.count() // TASK_ROWS + 1  # from the footers of stored files
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(tasks, *keys)
 
 
 def _file_system(spark: SparkSession, path: str) -> tuple:

@@ -7,7 +7,7 @@ import pytest
 from shelfplan import runners, schemas
 from shelfplan.operators import audits, forecast, past_weeks, safety
 from shelfplan.operators.latest import valid_sale
-from shelfplan.sources import tables
+from shelfplan.sources import store, tables
 
 WEEK = dt.date(2024, 8, 1)
 
@@ -51,3 +51,8 @@ def test_replay_moves_sales_once(spark, sale, scratch_dir):
         assert result.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_large_overwrites_are_written_in_many_tasks(spark, sale, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 40, raising=False)
+    assert store._clustered_by_date(spark, sale, "sale_date").rdd.getNumPartitions() >= 25
