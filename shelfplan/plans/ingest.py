@@ -54,7 +54,15 @@ def _with_reason(schema: StructType) -> StructType:
 
 
 def merge_latest(spark: SparkSession, path: str, rows: DataFrame, table: str) -> DataFrame:
-    """Upsert ``rows`` into the date-partitioned fact table at ``path``, latest load per key.
+    """Upsert ``rows`` into the date-partitioned fact table at ``path``, latest load per key; returns a copy of them."""
+    store.finish_overwrites(spark, path, schemas.SCHEMAS[table], schemas.FACTS[table][0][-1])
+    staged = store.stage(rows.select(*schemas.SCHEMAS[table].fieldNames()), spark, f"{table}-merge")
+    merge_stored(spark, path, staged, table)
+    return staged
+
+
+def merge_stored(spark: SparkSession, path: str, rows: DataFrame, table: str) -> None:
+    """``merge_latest`` for rows that are read from files as they are, and so need no copy.
 
     Only the dates present in ``rows`` are read and rewritten; the others are
     left as they are.  Merging the same rows twice changes nothing.
@@ -63,16 +71,15 @@ def merge_latest(spark: SparkSession, path: str, rows: DataFrame, table: str) ->
     key, _, _ = schemas.FACTS[table]
     date_col = key[-1]
     store.finish_overwrites(spark, path, schema, date_col)
-    staged = store.stage(rows.select(*schema.fieldNames()), spark, f"{table}-merge")
-    dates = [r[0] for r in staged.select(date_col).distinct().collect()]  # dates touched by this load
+    rows = rows.select(*schema.fieldNames())
+    dates = [r[0] for r in rows.select(date_col).distinct().collect()]  # dates touched by this load
     if not dates:
-        return staged
-    merged = staged
+        return
+    merged = rows
     if store.store_exists(spark, path):
         stored = store.read_store(spark, path, schema, date_col).where(F.col(date_col).isin(dates))
-        merged = stored.unionByName(staged)
+        merged = stored.unionByName(rows)
     store.write_partitions(spark, latest.valid_rows(merged, table), path, date_col, schema, dates)
-    return staged
 
 
 def append_distinct(spark: SparkSession, path: str, rows: DataFrame, schema: StructType, date_col: str) -> None:

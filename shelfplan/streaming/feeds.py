@@ -33,7 +33,7 @@ from shelfplan.functions.dates import MICROS_PER_DAY, parse_date, utc_date
 from shelfplan.operators import latest
 from shelfplan.operators.stats import sales_summary
 from shelfplan.operators.stock import stock_on_hand
-from shelfplan.plans.ingest import merge_latest
+from shelfplan.plans.ingest import merge_stored
 from shelfplan.sources import store
 
 PAIR = ["product_id", "branch_id"]
@@ -97,7 +97,7 @@ def sales_ingest_stream(spark: SparkSession, feed_dir: str, sink_path: str, chec
     stream = read_feed(spark, feed_dir, "sale", files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, sink_path, batch, "sale")
+        merge_stored(spark, sink_path, batch, "sale")
 
     return _run(stream.writeStream.foreachBatch(upsert), checkpoint, available_now)
 

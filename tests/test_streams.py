@@ -56,6 +56,13 @@ def test_weekday_statistics_follow_corrections_and_survive_a_stop(spark, scratch
     assert result() == [(1, 1, 1, 2, 9, 4, 3, 6)]  # store 2 was corrected to no sales
 
 
+def test_sales_ingest_makes_no_copy_of_a_batch(spark, scratch_dir, feed, monkeypatch):
+    monkeypatch.setattr(store, "stage", None)
+    feed(FIRST)
+    feeds.sales_ingest_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/sale", f"{scratch_dir}/checkpoint")
+    assert store.read_store(spark, f"{scratch_dir}/sale", schemas.SALE, "sale_date").count() == 2
+
+
 def test_sales_ingest_survives_a_stop(spark, scratch_dir, feed, monkeypatch):
     def run():
         feeds.sales_ingest_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/sale", f"{scratch_dir}/checkpoint")
