@@ -75,7 +75,8 @@ def _refresh_pairs(path: str, compute: Callable[[DataFrame], DataFrame]) -> Call
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pairs = _log_batch(batch, f"{path}/rows", batch_id).select(*PAIR).distinct()
-        history = _read_log(spark, f"{path}/rows", batch.schema).join(pairs, PAIR, "left_semi")
+        # Hashing the few pairs spares a sort of the whole log.
+        history = _read_log(spark, f"{path}/rows", batch.schema).join(pairs.hint("shuffle_hash"), PAIR, "left_semi")
         _log_batch(pairs.join(compute(history), PAIR, "left"), f"{path}/results", batch_id)
 
     return update
@@ -121,6 +122,20 @@ def weekday_stats_result(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------ stock estimate
 
 
+def since_last_snapshot(rows: DataFrame, through: _dt.date) -> DataFrame:
+    """The rows up to ``through`` that decide the stock on that day: each pair's, from its last snapshot on.
+
+    A pair without a snapshot keeps all its rows, and so does one with an unknown count on or
+    after the day of its last known one, since only its valid rows tell which snapshot is the last.
+    """
+    rows = rows.where(F.col("day") <= F.lit(through))
+    known = F.col("count").isNotNull()
+    last = rows.where(F.col("feed") == "remain").groupBy(*PAIR).agg(
+        F.max(F.when(known, F.col("day"))).alias("since"), F.max(F.when(~known, F.col("day"))).alias("unknown"))
+    last = last.where("unknown is null or unknown < since").drop("unknown")
+    return rows.join(last.hint("shuffle_hash"), PAIR, "left").where("since is null or day >= since").drop("since")
+
+
 def stock_estimate_stream(spark: SparkSession, remain_dir: str, sale_dir: str, path: str, checkpoint: str,
                           as_of: object, files_per_batch: int | None = None, available_now: bool = True):
     """Keep the stock at the end of ``as_of`` per pair under ``path`` while snapshots and sales stream in."""
@@ -137,6 +152,7 @@ def stock_estimate_stream(spark: SparkSession, remain_dir: str, sale_dir: str, p
         return latest.valid_rows(own.select(*PAIR, F.col("day").alias(key[-1]), F.col("count").alias(count), loaded), table)
 
     def stock(rows: DataFrame) -> DataFrame:
+        rows = since_last_snapshot(rows, day)
         kept = valid(rows, "remain").where(F.col("remain_count").isNotNull())
         return stock_on_hand(kept, valid(rows, "sale"), day)
 

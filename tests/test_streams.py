@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from shelfplan import schemas
+from shelfplan.operators import stock
 from shelfplan.sources import store
 from shelfplan.streaming import feeds
 
@@ -97,6 +98,26 @@ def test_stock_estimate_survives_a_stop(spark, scratch_dir, feed, monkeypatch):
     assert result() == [(1, 1, before, 11), (1, 2, dt.date(2024, 1, 5), 8)]
 
 
+def test_stock_estimate_picks_sales_only_from_the_last_snapshot_on(spark, scratch_dir, feed, monkeypatch):
+    picked = []
+
+    def stock_on_hand(kept, sale, day):
+        picked.extend((r["branch_id"], r["sale_date"].day) for r in sale.collect())
+        return stock.stock_on_hand(kept, sale, day)
+
+    before, friday = dt.date(2023, 12, 31), dt.date(2024, 1, 5)
+    feed([*FIRST, (1, 1, dt.date(2024, 1, 8), 1, 3, at(9))])
+    # Store 2's count of Friday was withdrawn, so its last snapshot is the one before.
+    counts = [(1, 1, friday, 20, at(6)), (1, 2, before, 30, at(1)), (1, 2, friday, 8, at(6)), (1, 2, friday, None, at(7))]
+    spark.createDataFrame(counts, schemas.REMAIN).write.parquet(f"{scratch_dir}/counts")
+    monkeypatch.setattr(feeds, "stock_on_hand", stock_on_hand)
+    feeds.stock_estimate_stream(spark, f"{scratch_dir}/counts", f"{scratch_dir}/feed", f"{scratch_dir}/stock",
+                                f"{scratch_dir}/checkpoint", dt.date(2024, 1, 8))
+    assert sorted(picked) == [(1, 8), (2, 1)]
+    result = feeds.stock_estimate_result(spark, f"{scratch_dir}/stock").collect()
+    assert sorted(map(tuple, result)) == [(1, 1, friday, 17), (1, 2, before, 21)]
+
+
 def test_daily_units_survive_a_stop_while_days_are_written(spark, scratch_dir, feed, monkeypatch):
     def run():
         feeds.daily_units_stream(spark, f"{scratch_dir}/feed", f"{scratch_dir}/accepted", f"{scratch_dir}/units", f"{scratch_dir}/checkpoint")
