@@ -1,52 +1,37 @@
 """Phrases whose words stand together more often than chance has it.
 
-Every word of a text starts one window: the word and those after it, up to five, padded
-where the piece of text ends.  Only these longest windows are counted.  A phrase of fewer
-words is a prefix of the windows that start with it, so Spark's ROLLUP over the word
-columns sums the windows into the counts of all shorter phrases, down to the number of
-words in a language.
-
-A phrase can't be frequent unless all shorter phrases in it are.  Passes before the count
-find the frequent phrases of one to four words, one length after the other, by hashes in a
-table of fixed size.  A window ends where no frequent phrase can go on.  Chance hits in the
-table only make windows longer, so the counts of frequent phrases stay exact.
+A phrase can't be frequent unless all shorter phrases in it are.  So one pass over the texts
+counts their words, and one more for each length from two to five counts the phrases whose
+parts, one word shorter, are frequent.  Each phrase is counted once, in the pass of its length.
+
+Frequent words are numbered, and passes count phrases as rows of these numbers, so counts are
+exact.  Which phrases of the length before are frequent is looked up by hash in a bitmap of
+fixed size; a chance hit there only has a phrase counted that turns out to be rare.
 """
 
 from __future__ import annotations
 
 import string
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST = 5
 NO_LANGUAGE = "und"
-_BITS, _RANGE = 28, 16  # size of the hash table, and of the ranges that are summed apart
-_WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
+_BITS, _RANGE = 28, 16  # size of the bitmap, and of the ranges that are summed apart
 _BREAK = b"\xff"  # never part of a UTF-8 text
 _BREAKS = b".,;:!?\n\v\f\r"
 _TRANSLATE = bytes.maketrans(string.ascii_uppercase.encode() + _BREAKS, string.ascii_lowercase.encode() + _BREAK * len(_BREAKS))
-_PART = 4 << 20
-_KNOWN_WORDS = 1_000_000
-_WAITING = 8 << 20
-
-
-class _Hashes(dict):
-    """Hash of each word; 0 stands for the end of a piece."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = value = 0 if word == _BREAK else xxhash.xxh64_intdigest(word) or 1
-        return value
-
-
-_hash_of = _Hashes()
+_KNOWN_WORDS = 500_000
+_PART = 1 << 19
+_WAITING = 4 << 20
 
 
 def tokens(text: str) -> list[bytes]:
@@ -56,27 +41,45 @@ def tokens(text: str) -> list[bytes]:
     return found
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray, list[bytes], np.ndarray]]:
-    """Some texts at a time: languages, the language of each token, the tokens, and their hashes."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(lang, word, f): how often each word occurs; the empty word stands for all words of its language."""
+    def rows(sums: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, counts in sums.items():
+            del counts[_BREAK]
+            counts[b""] = counts.total()
+            words = pa.array(list(counts), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(counts), pa.string()), words, pa.array(list(counts.values()), pa.int64())], names=["lang", "word", "f"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(Counter)
+        for batch in batches:
+            for lang, text in zip(*batch.columns):
+                sums[lang.as_py()].update(tokens(text.as_py()))
+                if sum(map(len, sums.values())) >= _KNOWN_WORDS:
+                    yield from rows(sums)
+                    sums.clear()
+        yield from rows(sums)
+
+    return docs.mapInArrow(count, "lang string, word string, f long").groupBy("lang", "word").agg(F.sum("f").alias("f"))
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], vocabulary: pa.Table) -> Iterator[np.ndarray]:
+    """The tokens of some texts at a time as numbers of ``vocabulary``, from 1; 0 for rare words and breaks."""
+    numbers = defaultdict(dict)
+    for number, (lang, word) in enumerate(zip(*[column.to_pylist() for column in vocabulary.columns]), 1):
+        numbers[lang][word.encode()] = number
+    found, size = [], 0
     for batch in batches:
-        langs, names, words, lengths, size = {}, [], [], [], 0
-        for row, (lang, text) in enumerate(zip(*batch.columns), 1):
-            text = text.as_py()
-            found = tokens(text)
-            names.append(langs.setdefault(lang.as_py(), len(langs)))
-            lengths.append(len(found))
-            words += found
-            size += len(text)
-            if size >= _PART or row == batch.num_rows:
-                hashes = np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
-                yield list(langs), np.repeat(names, lengths), words, hashes
-                langs, names, words, lengths, size = {}, [], [], [], 0
-
-
-def _salted(langs: list[str], lang: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Hashes that also tell languages apart; breaks stay 0."""
-    salt = np.array([xxhash.xxh64_intdigest(name.encode(), 7) | 1 for name in langs], np.uint64)
-    return hashes * salt[lang]
+        for lang, text in zip(*batch.columns):
+            known, words = numbers[lang.as_py()], tokens(text.as_py())
+            found.append(np.fromiter((known.get(word, 0) for word in words), np.uint32, len(words)))
+            size += len(words)
+            if size >= _PART:
+                yield np.concatenate(found)
+                found, size = [], 0
+    if found:
+        yield np.concatenate(found)
 
 
 def _next(values: np.ndarray, step: int = 1) -> np.ndarray:
@@ -84,48 +87,67 @@ def _next(values: np.ndarray, step: int = 1) -> np.ndarray:
     return np.append(values[step:], np.zeros(min(step, len(values)), values.dtype))
 
 
-def _may_be_frequent(keys: np.ndarray, tables: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Whether a frequent phrase of 1, 2, ... words may start at each token, and the table places of the longest.
+def _hashed(code: np.ndarray | np.uint64, word: np.ndarray) -> np.ndarray:
+    """Hash of a phrase from that of the phrase without its last word."""
+    return (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + (word + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _place(code: np.ndarray) -> np.ndarray:
+    return ((code ^ (code << np.uint64(31))) >> np.uint64(64 - _BITS)).astype(np.int64)
+
+
+def _candidates(words: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """The phrases, one word longer than those of the last of ``tables``, whose parts may all be frequent.
 
-    ``tables`` holds a bitmap of frequent phrases for each length but the longest, whose
-    phrases only have frequent parts.
+    ``tables`` holds a bitmap of frequent phrases for each length from two words on.
     """
-    code, possible = keys, keys != 0
-    starts = []
-    for length, table in enumerate(tables, 1):
-        at = (code >> np.uint64(64 - _BITS)).astype(np.int64)
-        often = possible & ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
-        starts.append(often)
-        possible = often & _next(often)
-        code = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + _next(keys, length) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return [*starts, possible], (code >> np.uint64(64 - _BITS)).astype(np.uint32)
+    often, code = words != 0, _hashed(np.uint64(0), words)
+    for length, table in enumerate(tables, 2):
+        code = _hashed(code, _next(words, length - 1))
+        at = _place(code)
+        often = often & _next(often) & ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool)
+    return words[np.flatnonzero(often & _next(often))[:, None] + np.arange(len(tables) + 2)]
 
 
-def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
-    return [np.frombuffer(zlib.decompress(table), np.uint8) for table in tables]
+def _summed(phrases: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``phrases`` and the sums of their ``counts``."""
+    code = phrases[:, 0].astype(np.uint64)
+    for column in range(1, phrases.shape[1]):
+        if column > 1:
+            code = np.unique(code, return_inverse=True)[1].astype(np.uint64)
+        code = (code << np.uint64(32)) | phrases[:, column]
+    _, first, group = np.unique(code, return_index=True, return_inverse=True)
+    sums = np.zeros(len(first), np.int64)
+    np.add.at(sums, group, counts)
+    return phrases[first], sums
 
 
-def _frequent(docs: DataFrame, least: int, tables: list[bytes]) -> bytes:
-    """A bitmap of the phrases that occur ``least`` times, one word longer than those of the last of ``tables``.
+def _places(phrases: np.ndarray) -> np.ndarray:
+    return _place(reduce(_hashed, phrases.T, np.uint64(0)))
 
-    Tasks count places of the hash table, not phrases, and send 3 bytes for each place and
-    some million words.  The bitmap has 32 MB, whatever the size of ``docs``, and much less as it
-    is returned, compressed, since few places are frequent.
+
+def sent_counts(docs: DataFrame, vocabulary: pa.Table, tables: list[bytes]) -> DataFrame:
+    """(part, phrases, counts): what each task counts of the phrases one word longer than those of the last of ``tables``.
+
+    A row holds the phrases of one range of the bitmap, as numbers of ``vocabulary``.  A task
+    sends a phrase once for some million candidates, not once for every text.
     """
-    def ranges(places: np.ndarray) -> pa.RecordBatch:
-        places, counts = np.unique(places, return_counts=True)
-        number, first = np.unique(places >> _RANGE, return_index=True)
-        parts = zip(first.tolist(), [*first[1:].tolist(), len(places)])
-        low, counts = (places & ((1 << _RANGE) - 1)).astype("<u2"), np.minimum(counts, least).astype("<u4")
-        packed = [(low[i:j].tobytes(), counts[i:j].astype("u1" if least < 256 else "<u4").tobytes()) for i, j in parts]
+    def ranges(phrases: np.ndarray) -> pa.RecordBatch:
+        phrases, counts = _summed(phrases, 1)
+        part = _places(phrases) >> _RANGE
+        order = np.argsort(part, kind="stable")
+        phrases, counts = phrases[order], counts[order].astype("<u4")
+        number, first = np.unique(part[order], return_index=True)
+        ends = list(zip(first.tolist(), [*first[1:].tolist(), len(phrases)]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(number.astype(np.int32)), *[pa.array([row[i] for row in packed], pa.binary()) for i in (0, 1)]], names=["part", "places", "counts"])
+            [pa.array(number.astype(np.int32)), *[pa.array([a[i:j].tobytes() for i, j in ends], pa.binary()) for a in (phrases, counts)]],
+            names=["part", "phrases", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, known = [], 0, _unpacked(tables)
-        for langs, lang, _, hashes in _parts(batches):
-            starts, places = _may_be_frequent(_salted(langs, lang, hashes), known)
-            waiting.append(places[starts[-1]])
+        known = [np.frombuffer(zlib.decompress(table), np.uint8) for table in tables]
+        waiting, size = [], 0
+        for words in _numbered(batches, vocabulary):
+            waiting.append(_candidates(words, known))
             size += len(waiting[-1])
             if size >= _WAITING:
                 yield ranges(np.concatenate(waiting))
@@ -133,92 +155,64 @@ def _frequent(docs: DataFrame, least: int, tables: list[bytes]) -> bytes:
         if size:
             yield ranges(np.concatenate(waiting))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def row() -> pa.RecordBatch:
-            bits = zlib.compress(np.packbits(sums >= least, bitorder="little").tobytes(), 1)
-            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+    return docs.mapInArrow(count, "part int, phrases binary, counts binary")
 
-        current, sums = None, np.zeros(1 << _RANGE, np.int64)
-        for batch in batches:
-            for part, places, counts in zip(*batch.columns):
-                if part.as_py() != current:
-                    if current is not None:
-                        yield row()
-                    current = part.as_py()
-                    sums[:] = 0
-                sums[np.frombuffer(places.as_py(), "<u2")] += np.frombuffer(counts.as_py(), "u1" if least < 256 else "<u4")
-        if current is not None:
-            yield row()
-
-    counted = docs.mapInArrow(count, "part int, places binary, counts binary").repartition("part").sortWithinPartitions("part")
+
+def _frequent(docs: DataFrame, least: int, vocabulary: pa.Table, tables: list[bytes]) -> DataFrame:
+    """(part, bits, phrases, counts): the phrases that occur ``least`` times, and their range of the bitmap."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)))
+        for part, group in groupby(rows, key=lambda row: row[0]):
+            phrases, counts = zip(*[(found.as_py(), n.as_py()) for _, found, n in group])
+            phrases, sums = _summed(
+                np.frombuffer(b"".join(phrases), np.uint32).reshape(-1, len(tables) + 2), np.frombuffer(b"".join(counts), "<u4"))
+            phrases, sums = phrases[sums >= least], sums[sums >= least]
+            if len(sums):
+                bits = np.zeros(1 << _RANGE, bool)
+                bits[_places(phrases) & ((1 << _RANGE) - 1)] = True
+                packed = zlib.compress(np.packbits(bits, bitorder="little").tobytes(), 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), *[pa.array([b], pa.binary()) for b in (packed, phrases.tobytes(), sums.tobytes())]],
+                    names=["part", "bits", "phrases", "counts"])
+
+    counted = sent_counts(docs, vocabulary, tables).repartition("part").sortWithinPartitions("part")
+    return counted.mapInArrow(add, "part int, bits binary, phrases binary, counts binary")
+
+
+def _bitmap(frequent: DataFrame) -> bytes:
+    """The ranges of the bitmap in one: 32 MB, whatever the number of texts, and much less compressed."""
     bitmap = np.zeros((1 << (_BITS - _RANGE), 1 << (_RANGE - 3)), np.uint8)
-    for part, bits in counted.mapInArrow(add, "part int, bits binary").collect():  # at most 4096 rows of 8 KB
+    for part, bits in frequent.select("part", "bits").collect():  # at most 4096 rows of 8 KB
         bitmap[part] = np.frombuffer(zlib.decompress(bits), np.uint8)
     return zlib.compress(bitmap.tobytes(), 1)
 
 
-def _windows(keys: np.ndarray, starts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """(position, count, length) of the distinct windows of each length.
-
-    ``starts`` tells for each length which tokens start a window of at least that length.
-    """
-    code = np.unique(keys, return_inverse=True)[1].astype(np.int64)
-    width = int(code.max(initial=0)) + 1
-    at = np.flatnonzero(starts[0])
-    key = code[at]
-    for length in range(1, LONGEST + 1):
-        more = starts[length][at] if length < LONGEST else np.zeros(len(at), bool)
-        _, first, counts = np.unique(key[~more], return_index=True, return_counts=True)
-        yield at[~more][first], counts, length
-        at = at[more]
-        if not len(at):
-            return
-        key = np.unique(key[more], return_inverse=True)[1] * width + code[at + length]
-
-
-def longest_windows(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, w1 to w5, n): the distinct windows of each language and how often each occurs.
-
-    Words after the end of a window are empty.  A word that occurs fewer than ``least``
-    times starts an empty window, so every word counts in one.
-    """
-    tables: list[bytes] = []
-    for _ in range(1, LONGEST):
-        tables.append(_frequent(docs, least, tables))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _unpacked(tables)
-        for langs, lang, found, hashes in _parts(batches):
-            keys = _salted(langs, lang, hashes)
-            starts, _ = _may_be_frequent(keys, known)
-            rare = (keys != 0) & ~starts[0]
-            columns, counts = [[] for _ in range(LONGEST + 1)], []
-            for name, n in enumerate(np.bincount(lang[rare], minlength=len(langs)).tolist()):
-                for column, value in zip(columns, [langs[name]] + [b""] * LONGEST):
-                    column.append(value)
-                counts.append(n)
-            for at, times, length in _windows(keys, starts):
-                columns[0] += [langs[i] for i in lang[at].tolist()]
-                for i in range(LONGEST):
-                    columns[i + 1] += [found[p + i] for p in at.tolist()] if i < length else [b""] * len(at)
-                counts += times.tolist()
-            arrays = [pa.array(columns[0], pa.string()), *[pa.array(c, pa.binary()).cast(pa.string()) for c in columns[1:]]]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(counts, pa.int64())], names=["lang", *_WORDS, "n"])
-
-    schema = ", ".join(f"{name} string" for name in ["lang", *_WORDS]) + ", n long"
-    return docs.mapInArrow(run, schema).groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
-
-
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """(lang, words, f): how often each phrase of one to five words occurs, if at least ``least`` times.
 
     The phrase without words counts all words of its language, however few.
     """
-    summed = F.bit_count(F.grouping_id())  # the columns that a row sums over, from the last word on
-    sums = longest_windows(docs, least).rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), summed.alias("summed"))
-    words = F.slice(F.array(*_WORDS), F.lit(1), F.greatest(F.lit(0), F.lit(LONGEST) - F.col("summed")))
-    phrases = sums.where((F.col("summed") == LONGEST) | ((F.col("summed") < LONGEST) & (F.col("f") >= least)))
-    return phrases.select("lang", words.alias("words"), "f").where(~F.array_contains("words", ""))
+    words = word_counts(docs).where((F.col("word") == "") | (F.col("f") >= least)).checkpoint()
+    vocabulary = words.where("word != ''").select("lang", "word").toArrow()
+    tables, found = [], []
+    for length in range(2, LONGEST + 1):
+        found.append(_frequent(docs, least, vocabulary, tables).checkpoint())
+        if length < LONGEST:
+            tables.append(_bitmap(found[-1]))
+
+    def spelt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, names = [column.combine_chunks() for column in vocabulary.columns]
+        for batch in batches:
+            for phrases, counts in zip(*batch.columns):
+                counts = np.frombuffer(counts.as_py(), np.int64)
+                numbers = np.frombuffer(phrases.as_py(), np.uint32).reshape(len(counts), -1) - 1
+                ends = np.arange(len(counts) + 1, dtype=np.int32) * numbers.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(numbers[:, 0])), pa.ListArray.from_arrays(pa.array(ends), names.take(pa.array(numbers.ravel()))), pa.array(counts)],
+                    names=["lang", "words", "f"])
+
+    phrases = reduce(DataFrame.union, found).select("phrases", "counts").mapInArrow(spelt, "lang string, words array<string>, f long")
+    return words.select("lang", F.when(F.col("word") == "", F.array().cast("array<string>")).otherwise(F.array("word")).alias("words"), "f").union(phrases)
 
 
 def _exact(column: str) -> Column:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,6 +52,15 @@ def test_phrases_equal_plain_counts(spark):
     assert phrases.collocations(docs.limit(0), 4, 50).count() == 0
 
 
+def test_a_task_sends_each_phrase_once(spark):
+    text = " ".join(f"w{i}" for i in range(1000))
+    docs = spark.range(0, 2000, numPartitions=1).select(F.lit("en").alias("lang"), F.lit(text).alias("text"))
+    vocabulary = pa.table({"lang": ["en"] * 1000, "word": [f"w{i}" for i in range(1000)]})
+    sent = phrases.sent_counts(docs, vocabulary, []).select(F.octet_length("counts") / 4).collect()
+    assert sum(n for n, in sent) == 999
+    assert phrases.word_counts(docs).count() == 1001
+
+
 def test_frequent_phrases_need_no_sixty_four_bits(spark):
     ensure_checkpoint_dir(spark)
     counted = spark.createDataFrame([(10**13, 10**13, 10**12 + 1, 10**12 + 3)], "a long, n long, l long, r long")
